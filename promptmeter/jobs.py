@@ -31,10 +31,6 @@ def flat_events(spark: SparkSession, src: str) -> DataFrame:
     return _wh(spark, src).flat
 
 
-def quarantined_log_events(spark: SparkSession, src: str) -> DataFrame:
-    return _wh(spark, src).rejects
-
-
 def users_table(spark: SparkSession, src: str) -> DataFrame:
     return _wh(spark, src).users
 
@@ -102,8 +98,7 @@ def request_kpis(spark: SparkSession, src: str) -> DataFrame:
 
 
 def error_rate(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return overview.error_rate(wh.api_requests, wh.api_errors)
+    return overview.error_rate(_wh(spark, src).calls)
 
 
 def active_counts(spark: SparkSession, src: str) -> DataFrame:
@@ -129,18 +124,15 @@ def model_stats(spark: SparkSession, src: str) -> DataFrame:
 
 
 def model_error_counts(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return models.model_error_counts(wh.api_requests, wh.api_errors)
+    return models.model_error_counts(_wh(spark, src).calls)
 
 
 def model_scorecard(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return models.model_scorecard(wh.api_requests, wh.api_errors)
+    return models.model_scorecard(_wh(spark, src).calls)
 
 
 def model_rankings(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return models.model_rankings(models.model_scorecard(wh.api_requests, wh.api_errors))
+    return models.model_rankings(models.model_scorecard(_wh(spark, src).calls))
 
 
 def model_unit_economics(spark: SparkSession, src: str) -> DataFrame:
@@ -225,33 +217,27 @@ def cost_by_practice(spark: SparkSession, src: str) -> DataFrame:
 # --- errors ---------------------------------------------------------------------------------
 
 def error_kpis(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.error_kpis(wh.api_requests, wh.api_errors)
+    return errors.error_kpis(_wh(spark, src).calls)
 
 
 def errors_by_status(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.errors_by_status(wh.api_requests, wh.api_errors)
+    return errors.errors_by_status(_wh(spark, src).calls)
 
 
 def errors_by_model(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.errors_by_model(wh.api_requests, wh.api_errors)
+    return errors.errors_by_model(_wh(spark, src).calls)
 
 
 def errors_by_attempt(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.errors_by_attempt(wh.api_requests, wh.api_errors)
+    return errors.errors_by_attempt(_wh(spark, src).calls)
 
 
 def top_error_messages(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.top_error_messages(wh.api_requests, wh.api_errors)
+    return errors.top_error_messages(_wh(spark, src).calls)
 
 
 def error_status_share(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return errors.error_status_share(wh.api_requests, wh.api_errors)
+    return errors.error_status_share(_wh(spark, src).calls)
 
 
 # --- trends and forecasts -------------------------------------------------------------------
@@ -345,3 +331,46 @@ def session_version_changes(spark: SparkSession, src: str) -> DataFrame:
 
 def pseudonymous_user_ids(spark: SparkSession, src: str) -> DataFrame:
     return tables.pseudonymous_user_ids(_wh(spark, src).employees)
+
+
+# --- ingest, exports and sessions -------------------------------------------------------------
+
+def telemetry_etl(spark: SparkSession, src: str) -> DataFrame:
+    """Full batch ingest into a fresh warehouse folder; returns rows written per table."""
+    from promptmeter.plans.etl import run_etl
+    wh = _wh(spark, src)
+    return run_etl(spark, wh.batches, wh.employees, session.work_dir(spark, "telemetry_etl"))
+
+
+def quarantined_log_events(spark: SparkSession, src: str) -> DataFrame:
+    """The reject set, written to its own folder and returned as read back."""
+    from promptmeter.sources import write_table
+    wh = _wh(spark, src)
+    path = session.work_dir(spark, "rejects")
+    write_table(wh.rejects, path)
+    return spark.read.parquet(path)
+
+
+def encode_messages(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.operators import encode
+    return encode.encode_messages(_wh(spark, src).flat)
+
+
+def pack_log_batches(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.operators import encode
+    return encode.pack_log_batches(encode.distinct_log_events(_wh(spark, src).log_events))
+
+
+def export_log_batches(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.plans import export
+    return export.export_log_batches(spark, _wh(spark, src).flat, session.work_dir(spark, "export_log_batches"))
+
+
+def export_employees(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.plans import export
+    return export.export_employees(spark, _wh(spark, src).employees, session.work_dir(spark, "export_employees"))
+
+
+def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.operators.sessionize import gap_sessions as sessions
+    return sessions(_wh(spark, src).events)

@@ -54,16 +54,12 @@ def event_time(text: Column) -> Column:
     return F.date_trunc("millisecond", text.try_cast("timestamp"))
 
 
-def parse_log_events(log_events: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
-    """Parse each message once; add ``_m`` (the parsed message), ``event_ts`` and ``reject_reason``.
+def _decode(message: Column) -> Column:
+    return F.from_json(message, schemas.MESSAGE,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
 
-    ``reject_reason`` is NULL for well-formed events, ``malformed_message``
-    when the text is not a JSON object, else ``bad_timestamp`` when
-    ``event.timestamp`` is present but not a time.
-    """
-    m = F.from_json("message", schemas.MESSAGE,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    parsed = log_events.withColumn("_m", m)
+
+def _classify(parsed: DataFrame) -> DataFrame:
     ts_text = F.col("_m.attributes").getItem("event.timestamp")
     malformed = F.col("_m").isNull() | F.col(f"_m.{schemas.CORRUPT_FIELD}").isNotNull()
     ts = event_time(ts_text)
@@ -74,7 +70,32 @@ def parse_log_events(log_events: DataFrame, prefix: str = BODY_PREFIX) -> DataFr
                         .when(ts_text.isNotNull() & ts.isNull(), F.lit(BAD_TIMESTAMP))))
 
 
-def _flat_projection(prefix: str) -> list[Column]:
+def parse_batches(batches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unnest and decode in one generator: ``explode_log_events`` + ``parse_log_events`` fused.
+
+    The JSON decode sits inside the generator's input, so each message is
+    decoded exactly once; a decode in a projection would be copied into every
+    pushed-down filter that reads a parsed field.
+    """
+    rows = F.transform("logEvents", lambda e: F.struct(
+        e["id"].alias("log_id"), F.timestamp_millis(e["timestamp"]).alias("log_ts"),
+        e["message"].alias("message"), _decode(e["message"]).alias("_m")))
+    return _classify(batches.select(*keep, F.inline(rows)))
+
+
+def parse_log_events(log_events: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
+    """Parse each message once; add ``_m`` (the parsed message), ``event_ts`` and ``reject_reason``.
+
+    ``reject_reason`` is NULL for well-formed events, ``malformed_message``
+    when the text is not a JSON object, else ``bad_timestamp`` when
+    ``event.timestamp`` is present but not a time.
+    """
+    others = [c for c in log_events.columns]
+    one = F.array(F.struct(_decode(F.col("message")).alias("_m")))
+    return _classify(log_events.select(*others, F.inline(one)))
+
+
+def flat_projection(prefix: str = BODY_PREFIX) -> list[Column]:
     attrs = F.col("_m.attributes")
     return [
         F.col("log_id"),
@@ -91,6 +112,17 @@ def _flat_projection(prefix: str) -> list[Column]:
     ]
 
 
+def well_formed(parsed: DataFrame, prefix: str = BODY_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat rows of the well-formed events of a parsed frame."""
+    return parsed.where(F.col("reject_reason").isNull()).select(*flat_projection(prefix), *keep)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """``log_id, log_ts, message, reason`` of the events of a parsed frame that are not well-formed."""
+    return (parsed.where(F.col("reject_reason").isNotNull())
+            .select("log_id", "log_ts", "message", F.col("reject_reason").alias("reason")))
+
+
 def flat_events(log_events: DataFrame, prefix: str = BODY_PREFIX,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Every well-formed log event as one typed flat row, copies kept, unknown kinds kept.
@@ -99,29 +131,21 @@ def flat_events(log_events: DataFrame, prefix: str = BODY_PREFIX,
     the input): shared attributes as text, event time and UTC day, scope, and
     the raw attribute and resource maps exactly as delivered.
     """
-    parsed = parse_log_events(log_events, prefix)
-    return (parsed.where(F.col("reject_reason").isNull())
-            .select(*_flat_projection(prefix), *keep))
+    return well_formed(parse_log_events(log_events, prefix), prefix, keep)
+
+
+def flat_from_batches(batches: DataFrame, prefix: str = BODY_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``flat_events`` straight from log batches, decoding each message once."""
+    return well_formed(parse_batches(batches, keep), prefix, keep)
 
 
 def quarantine(log_events: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
     """The reject set: ``log_id, log_ts, message, reason`` for every log event that is not well-formed."""
-    parsed = parse_log_events(log_events, prefix)
-    return (parsed.where(F.col("reject_reason").isNotNull())
-            .select("log_id", "log_ts", "message", F.col("reject_reason").alias("reason")))
+    return rejected(parse_log_events(log_events, prefix))
 
 
-def split_parsed(log_events: DataFrame, prefix: str = BODY_PREFIX) -> tuple[DataFrame, DataFrame]:
-    """Parse once and return ``(flat, rejects)`` from the same parsed frame.
-
-    Callers that write both sides should persist or checkpoint the parsed
-    frame first (the ETL does) so the JSON is decoded a single time.
-    """
-    parsed = parse_log_events(log_events, prefix)
-    flat = parsed.where(F.col("reject_reason").isNull()).select(*_flat_projection(prefix))
-    rejects = (parsed.where(F.col("reject_reason").isNotNull())
-               .select("log_id", "log_ts", "message", F.col("reject_reason").alias("reason")))
-    return flat, rejects
+def quarantine_batches(batches: DataFrame) -> DataFrame:
+    return rejected(parse_batches(batches))
 
 
 def kind_of(body: Column, prefix: str = BODY_PREFIX) -> Column:

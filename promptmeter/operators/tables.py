@@ -161,3 +161,39 @@ KIND_TABLES = {
 def pseudonymous_user_ids(employees: DataFrame) -> DataFrame:
     """Directory rows plus ``user_id``: unsalted SHA-256 hex of the email bytes as stored."""
     return employees.select(*schemas.EMPLOYEE_COLUMNS, F.sha2(F.col("email"), 256).alias("user_id"))
+
+
+CALL_COLUMNS = ("log_id", "kind", "model", "input_tokens", "output_tokens", "cache_read_tokens",
+                "cache_creation_tokens", "cost_usd", "duration_ms", "error", "status_code", "attempt")
+
+
+def build_calls(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
+    """Requests and errors in one frame from a single scan, with a ``kind`` column.
+
+    Request-only columns are NULL on errors and error-only columns NULL on
+    requests, so metrics that combine the two (error rates, scorecards) need
+    one pass and one aggregate instead of two scans and a join.
+    """
+    req, err = body_of(config.API_REQUEST, prefix), body_of(config.API_ERROR, prefix)
+    is_req = F.col("body") == F.lit(req)
+    is_err = F.col("body") == F.lit(err)
+    calls = flat.where(F.col("body").isin(req, err))
+    return calls.select(
+        "log_id",
+        F.when(is_req, F.lit(config.API_REQUEST)).otherwise(F.lit(config.API_ERROR)).alias("kind"),
+        attr("model").alias("model"),
+        *[F.when(is_req, count_value(attr(c))).alias(c) for c in
+          ("input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens")],
+        F.when(is_req, cost_value(attr("cost_usd"))).alias("cost_usd"),
+        count_value(attr("duration_ms")).alias("duration_ms"),
+        F.when(is_err, attr("error")).alias("error"),
+        F.when(is_err, attr("status_code")).alias("status_code"),
+        F.when(is_err, count_value(attr("attempt")).try_cast("int")).alias("attempt"),
+    )
+
+
+def calls_from_tables(requests: DataFrame, errors: DataFrame) -> DataFrame:
+    """``build_calls`` over stored ``api_requests`` and ``api_errors`` tables."""
+    r = requests.withColumn("kind", F.lit(config.API_REQUEST))
+    e = errors.withColumn("kind", F.lit(config.API_ERROR))
+    return r.unionByName(e, allowMissingColumns=True).select(*CALL_COLUMNS)

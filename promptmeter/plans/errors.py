@@ -1,7 +1,8 @@
 """Errors tab: failed model calls by status, model, attempt and message.
 
 All queries here take errors of the selected models (models seen in
-requests), every delivered copy counted.
+requests), every delivered copy counted, from the combined calls frame so
+requests and errors are read in one pass.
 """
 
 from __future__ import annotations
@@ -13,44 +14,46 @@ from pyspark.sql import functions as F
 
 from promptmeter.config import STATUS_MEANINGS, TOP_ERROR_MESSAGES
 from promptmeter.functions import rounded_ratio
-from promptmeter.operators.filters import DEFAULT, Filters, errors_in_models, requests_in_models
+from promptmeter.operators.calls import per_model_counts, selected_errors_by
+from promptmeter.operators.filters import DEFAULT, Filters
 from promptmeter.plans.models import model_error_counts
 
 
-def error_kpis(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def error_kpis(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """One row: errors, distinct affected models and the error rate per hundred requests."""
-    err = errors_in_models(errors, requests, f).agg(
-        F.count(F.lit(1)).alias("total_errors"), F.count_distinct("model").alias("affected_models"))
-    req = requests_in_models(requests, f).agg(F.count(F.lit(1)).alias("requests"))
-    return err.crossJoin(req).select(
+    tot = per_model_counts(calls, f).agg(
+        F.coalesce(F.sum("errors"), F.lit(0)).cast("bigint").alias("total_errors"),
+        F.count_if(F.col("errors") > 0).alias("affected_models"),
+        F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests"))
+    return tot.select(
         "total_errors", "affected_models",
         rounded_ratio(F.col("total_errors") * 100, F.greatest(F.col("requests"), F.lit(1)), 2).alias("error_rate"))
 
 
-def errors_by_status(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def _errors_by(calls: DataFrame, key: str, f: Filters, alias: str | None = None) -> DataFrame:
+    per = selected_errors_by(calls, [key], f)
+    return per.groupBy(F.col(key).alias(alias or key)).agg(F.sum("errors").cast("bigint").alias("n"))
+
+
+def errors_by_status(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """Errors per status text (``undefined`` included), most frequent first."""
-    return (errors_in_models(errors, requests, f).groupBy("status_code")
-            .agg(F.count(F.lit(1)).alias("n"))
+    return (_errors_by(calls, "status_code", f)
             .orderBy(F.col("n").desc(), F.col("status_code").asc_nulls_first()))
 
 
-def errors_by_model(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
-    return (model_error_counts(requests, errors, f)
+def errors_by_model(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+    return (model_error_counts(calls, f)
             .orderBy(F.col("errors").desc(), F.col("model").asc()))
 
 
-def errors_by_attempt(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def errors_by_attempt(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """Errors per retry attempt number, in numeric order, NULL first."""
-    return (errors_in_models(errors, requests, f).groupBy("attempt")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("attempt").asc_nulls_first()))
+    return _errors_by(calls, "attempt", f).orderBy(F.col("attempt").asc_nulls_first())
 
 
-def top_error_messages(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT,
-                       top: int = TOP_ERROR_MESSAGES) -> DataFrame:
+def top_error_messages(calls: DataFrame, f: Filters = DEFAULT, top: int = TOP_ERROR_MESSAGES) -> DataFrame:
     """The ``top`` most frequent exact error texts (whole texts, never truncated)."""
-    return (errors_in_models(errors, requests, f).groupBy(F.col("error").alias("error_msg"))
-            .agg(F.count(F.lit(1)).alias("n"))
+    return (_errors_by(calls, "error", f, "error_msg")
             .orderBy(F.col("n").desc(), F.col("error_msg").asc_nulls_first()).limit(top))
 
 
@@ -60,9 +63,9 @@ def status_meaning(code):
     return F.when(code.isNotNull(), F.try_element_at(lookup, code))
 
 
-def error_status_share(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def error_status_share(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """``errors_by_status`` with each code's meaning and share of all errors."""
-    by = errors_by_status(requests, errors, f)
+    by = _errors_by(calls, "status_code", f)
     total = F.sum("n").over(Window.partitionBy())
     return by.select(
         "status_code", status_meaning(F.col("status_code")).alias("meaning"), "n",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmeter.functions import COST_SUM_TYPE, ieq, round_half_up, rounded_ratio
-from promptmeter.operators.filters import DEFAULT, Filters, errors_in_models, events_in_range, requests_in_models
+from promptmeter.operators.calls import per_model_counts
+from promptmeter.operators.filters import DEFAULT, Filters, events_in_range, requests_in_models
 
 
 def request_kpis(requests: DataFrame, f: Filters = DEFAULT) -> DataFrame:
@@ -39,17 +40,9 @@ def request_kpis(requests: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     )
 
 
-def _model_counts(requests: DataFrame, errors: DataFrame, f: Filters) -> DataFrame:
-    """Per model: requests and errors in the model filter (one small aggregate per side)."""
-    req = requests_in_models(requests, f).groupBy("model").agg(F.count(F.lit(1)).alias("requests"))
-    err = (errors_in_models(errors, requests, f)
-           .groupBy("model").agg(F.count(F.lit(1)).alias("errors")))
-    return req.join(err, "model", "left").fillna(0, subset=["errors"])
-
-
-def error_rate(requests: DataFrame, errors: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def error_rate(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """One row: errors and requests of the selected models and ``100 * errors / max(requests, 1)``."""
-    tot = _model_counts(requests, errors, f).agg(
+    tot = per_model_counts(calls, f).agg(
         F.coalesce(F.sum("errors"), F.lit(0)).cast("bigint").alias("errors"),
         F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests"),
     )

@@ -60,8 +60,7 @@ def duplicate_deliveries(batches: DataFrame) -> DataFrame:
 
 def batch_day_mismatches(batches: DataFrame) -> DataFrame:
     """Log events whose UTC day differs from their batch's stamped date, with the difference in days."""
-    le = ingest.explode_log_events(batches, keep=("year", "month", "day"))
-    flat = ingest.flat_events(le, keep=("year", "month", "day"))
+    flat = ingest.flat_from_batches(batches, keep=("year", "month", "day"))
     ev = flat.where(F.col("event_ts").isNotNull()).select(
         "log_id", F.make_date("year", "month", "day").alias("batch_day"), F.col("event_date").alias("event_day"))
     return (ev.where(F.col("event_day") != F.col("batch_day"))

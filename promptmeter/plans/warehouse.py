@@ -75,11 +75,11 @@ class Warehouse:
     def flat(self) -> DataFrame:
         if self.batches is None:
             raise ValueError("flat events need raw log batches")
-        return ingest.flat_events(self.log_events, self.prefix)
+        return ingest.flat_from_batches(self.batches, self.prefix)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return ingest.quarantine(self.log_events, self.prefix)
+        return ingest.quarantine_batches(self.batches)
 
     def _table(self, name: str, build) -> DataFrame:
         return self._stored(name) if self.stored else build()
@@ -120,6 +120,13 @@ class Warehouse:
     def api_errors(self) -> DataFrame:
         return self._table("api_errors", lambda: tables.build_api_errors(self.flat, self.prefix))
 
+    @cached_property
+    def calls(self) -> DataFrame:
+        """Requests and errors together (see ``tables.build_calls``)."""
+        if self.stored:
+            return tables.calls_from_tables(self.api_requests, self.api_errors)
+        return tables.build_calls(self.flat, self.prefix)
+
     @cached_property
     def request_facts(self) -> DataFrame:
         """Requests with the user and day of their event: ``log_id, user_id, event_date`` + request columns.

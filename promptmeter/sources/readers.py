@@ -54,6 +54,7 @@ def read_employees(spark: SparkSession, path: str, fmt: str | None = None) -> Da
         df = (spark.read.schema(schemas.EMPLOYEE)
               .option("header", True).option("encoding", "UTF-8")
               .option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST").csv(path))
     else:
         df = spark.read.schema(schemas.EMPLOYEE).format(kind).load(path)

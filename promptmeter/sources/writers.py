@@ -41,6 +41,7 @@ def write_employees_csv(employees: DataFrame, path: str) -> None:
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("nullValue", None).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -48,5 +49,6 @@ def read_back_employees_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(schemas.EMPLOYEE).option("header", True)
             .option("encoding", "UTF-8").option("multiLine", True)
             .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path)
             .select(*[F.col(c) for c in schemas.EMPLOYEE_COLUMNS]))
