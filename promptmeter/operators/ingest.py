@@ -70,14 +70,33 @@ def _classify(parsed: DataFrame) -> DataFrame:
                         .when(ts_text.isNotNull() & ts.isNull(), F.lit(BAD_TIMESTAMP))))
 
 
-def parse_batches(batches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def may_have_body(message: Column, bodies: tuple[str, ...]) -> Column:
+    """A cheap text test that is true for every message whose body is one of ``bodies``.
+
+    A JSON string equal to a body either contains it literally or uses a
+    ``\\u`` escape somewhere, so keeping messages that contain a body or a
+    ``\\u`` never drops a match; it only skips decoding the rest.
+    """
+    test = F.lit(False)
+    for b in (*bodies, "\\u"):
+        test = test | message.contains(b)
+    return test
+
+
+def parse_batches(batches: DataFrame, keep: tuple[str, ...] = (),
+                  bodies: tuple[str, ...] | None = None) -> DataFrame:
     """Unnest and decode in one generator: ``explode_log_events`` + ``parse_log_events`` fused.
 
     The JSON decode sits inside the generator's input, so each message is
     decoded exactly once; a decode in a projection would be copied into every
-    pushed-down filter that reads a parsed field.
+    pushed-down filter that reads a parsed field. With ``bodies``, log events
+    that cannot have one of those bodies are skipped before decoding (callers
+    still filter on the decoded body).
     """
-    rows = F.transform("logEvents", lambda e: F.struct(
+    events = F.col("logEvents")
+    if bodies:
+        events = F.filter(events, lambda e: may_have_body(e["message"], bodies))
+    rows = F.transform(events, lambda e: F.struct(
         e["id"].alias("log_id"), F.timestamp_millis(e["timestamp"]).alias("log_ts"),
         e["message"].alias("message"), _decode(e["message"]).alias("_m")))
     return _classify(batches.select(*keep, F.inline(rows)))
@@ -134,9 +153,18 @@ def flat_events(log_events: DataFrame, prefix: str = BODY_PREFIX,
     return well_formed(parse_log_events(log_events, prefix), prefix, keep)
 
 
-def flat_from_batches(batches: DataFrame, prefix: str = BODY_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``flat_events`` straight from log batches, decoding each message once."""
-    return well_formed(parse_batches(batches, keep), prefix, keep)
+def flat_from_batches(batches: DataFrame, prefix: str = BODY_PREFIX, keep: tuple[str, ...] = (),
+                      kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """``flat_events`` straight from log batches, decoding each message once.
+
+    With ``kinds``, only events of those kinds are returned, and messages
+    that cannot be of those kinds are never decoded.
+    """
+    bodies = tuple(body_of(k, prefix) for k in kinds) if kinds else None
+    flat = well_formed(parse_batches(batches, keep, bodies), prefix, keep)
+    if bodies:
+        flat = flat.where(F.col("body").isin(*bodies))
+    return flat
 
 
 def quarantine(log_events: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:

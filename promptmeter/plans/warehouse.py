@@ -77,6 +77,12 @@ class Warehouse:
             raise ValueError("flat events need raw log batches")
         return ingest.flat_from_batches(self.batches, self.prefix)
 
+    def flat_of(self, *kinds: str) -> DataFrame:
+        """Well-formed events of the given kinds only; other messages are not decoded."""
+        if self.batches is None:
+            raise ValueError("flat events need raw log batches")
+        return ingest.flat_from_batches(self.batches, self.prefix, kinds=kinds)
+
     @cached_property
     def rejects(self) -> DataFrame:
         return ingest.quarantine_batches(self.batches)
@@ -102,30 +108,30 @@ class Warehouse:
 
     @cached_property
     def user_prompts(self) -> DataFrame:
-        return self._table("user_prompts", lambda: tables.build_user_prompts(self.flat, self.prefix))
+        return self._table("user_prompts", lambda: tables.build_user_prompts(self.flat_of(config.USER_PROMPT), self.prefix))
 
     @cached_property
     def api_requests(self) -> DataFrame:
-        return self._table("api_requests", lambda: tables.build_api_requests(self.flat, self.prefix))
+        return self._table("api_requests", lambda: tables.build_api_requests(self.flat_of(config.API_REQUEST), self.prefix))
 
     @cached_property
     def tool_decisions(self) -> DataFrame:
-        return self._table("tool_decisions", lambda: tables.build_tool_decisions(self.flat, self.prefix))
+        return self._table("tool_decisions", lambda: tables.build_tool_decisions(self.flat_of(config.TOOL_DECISION), self.prefix))
 
     @cached_property
     def tool_results(self) -> DataFrame:
-        return self._table("tool_results", lambda: tables.build_tool_results(self.flat, self.prefix))
+        return self._table("tool_results", lambda: tables.build_tool_results(self.flat_of(config.TOOL_RESULT), self.prefix))
 
     @cached_property
     def api_errors(self) -> DataFrame:
-        return self._table("api_errors", lambda: tables.build_api_errors(self.flat, self.prefix))
+        return self._table("api_errors", lambda: tables.build_api_errors(self.flat_of(config.API_ERROR), self.prefix))
 
     @cached_property
     def calls(self) -> DataFrame:
         """Requests and errors together (see ``tables.build_calls``)."""
         if self.stored:
             return tables.calls_from_tables(self.api_requests, self.api_errors)
-        return tables.build_calls(self.flat, self.prefix)
+        return tables.build_calls(self.flat_of(config.API_REQUEST, config.API_ERROR), self.prefix)
 
     @cached_property
     def request_facts(self) -> DataFrame:
@@ -137,4 +143,5 @@ class Warehouse:
         if self.stored:
             ev = self.events.select("log_id", "user_id", "event_date").dropDuplicates(["log_id"])
             return self.api_requests.join(ev, "log_id", "left")
-        return tables.build_api_requests(self.flat, self.prefix, carry=("user_id", "event_date"))
+        return tables.build_api_requests(self.flat_of(config.API_REQUEST), self.prefix,
+                                         carry=("user_id", "event_date"))

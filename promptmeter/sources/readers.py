@@ -68,3 +68,4 @@ def read_tool_groups(spark: SparkSession, path: str, fmt: str | None = None) ->
     if kind == "csv":
         return reader.option("header", True).csv(path)
     return reader.format(kind).load(path).select("tool_name", "tool_group")
+
