@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptmeter import session
+from promptmeter import config, session
 from promptmeter.operators import filters as flt
 from promptmeter.operators import tables
 from promptmeter.plans import errors, models, overview, quality, tools, trends, usage, users
@@ -374,3 +374,84 @@ def export_employees(spark: SparkSession, src: str) -> DataFrame:
 def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
     from promptmeter.operators.sessionize import gap_sessions as sessions
     return sessions(_wh(spark, src).events)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream_into(spark: SparkSession, src: str, derived: tuple[str, ...], job: str,
+                 employees: DataFrame | None = None, max_files_per_trigger: int | None = None):
+    from promptmeter.streaming import source
+    from promptmeter.streaming.warehouse import IncrementalWarehouse, run
+    session.prepare(spark)
+    root = session.work_dir(spark, job)
+    wh = IncrementalWarehouse(spark, f"{root}/tables", employees=employees, derived=derived)
+    stream = source.read_log_batch_stream(spark, src, max_files_per_trigger=max_files_per_trigger,
+                                          name_glob=LOG_BATCH_FILES)
+    run(spark, stream, wh, f"{root}/checkpoint")
+    return wh
+
+
+# The log batch files of a source folder, read as a stream as they land.
+LOG_BATCH_FILES = "log_batches*.parquet"
+
+
+def incremental_ingest(spark: SparkSession, src: str) -> DataFrame:
+    """Stream the feed into an incremental warehouse; returns the merged events table."""
+    from promptmeter.sources import read_employees, source_path
+    emp = read_employees(spark, source_path(src, "employees"))
+    return _stream_into(spark, src, ("users",), "incremental_ingest", emp).events()
+
+
+def streaming_daily_activity(spark: SparkSession, src: str) -> DataFrame:
+    wh = _stream_into(spark, src, ("daily_activity",), "streaming_daily_activity")
+    return wh.result("daily_activity").select("day", "events", "active_users", "active_sessions").orderBy("day")
+
+
+def streaming_model_cost_windows(spark: SparkSession, src: str) -> DataFrame:
+    wh = _stream_into(spark, src, ("model_cost_windows",), "streaming_model_cost_windows")
+    return (wh.result("model_cost_windows")
+            .select("model", "window_start", "window_end", "requests", "cost_usd")
+            .orderBy("model", "window_start"))
+
+
+def streaming_error_rate_windows(spark: SparkSession, src: str) -> DataFrame:
+    wh = _stream_into(spark, src, ("error_rate_windows",), "streaming_error_rate_windows")
+    return (wh.result("error_rate_windows").select("window_start", "requests", "errors", "error_rate_pct")
+            .orderBy("window_start"))
+
+
+def streaming_gap_sessions(spark: SparkSession, src: str) -> DataFrame:
+    wh = _stream_into(spark, src, ("gap_sessions",), "streaming_gap_sessions")
+    return (wh.result("gap_sessions").select("user_id", "start_ts", "end_ts", "events", "client_sessions")
+            .orderBy("user_id", "start_ts"))
+
+
+# --- warehouse maintenance and reports over stored tables ---------------------------------
+
+def users_merge(spark: SparkSession, src: str) -> DataFrame:
+    """Build the users table by merging four increments of the feed into an initially empty table."""
+    from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
+    wh = _wh(spark, src)
+    table = UsersTable(spark, session.work_dir(spark, "users_merge"))
+    merge_increments(spark, table, increments(wh.batches, 4))
+    return table.users(wh.employees)
+
+
+# The dashboard filter state stored by the snapshot job: all days, all models, all practices.
+SNAPSHOT_FILTERS = flt.DEFAULT
+
+
+def dashboard_snapshot(spark: SparkSession, src: str) -> DataFrame:
+    """Ingest into a fresh warehouse, then store every dashboard statement's result for one filter state."""
+    from promptmeter.plans.etl import run_etl
+    from promptmeter.plans.snapshot import dashboard_snapshot as snapshot
+    wh = _wh(spark, src)
+    root = session.work_dir(spark, "dashboard_snapshot")
+    run_etl(spark, wh.batches, wh.employees, f"{root}/warehouse")
+    stored = Warehouse.read(spark, f"{root}/warehouse", employees=wh.employees)
+    return snapshot(stored, SNAPSHOT_FILTERS, f"{root}/snapshot")
+
+
+def retry_outcomes(spark: SparkSession, src: str) -> DataFrame:
+    from promptmeter.plans.retries import retry_outcomes as outcomes
+    return outcomes(_wh(spark, src).flat_of(config.API_REQUEST, config.API_ERROR, config.USER_PROMPT))

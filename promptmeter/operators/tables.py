@@ -49,6 +49,27 @@ def first_email(flat: DataFrame) -> DataFrame:
             .agg(F.min_by("user_email", order).alias("user_email")))
 
 
+def first_email_state(flat: DataFrame) -> DataFrame:
+    """Per user: earliest email with its ordering key ``k`` (NULL time last, then time, then log id).
+
+    The state merges associatively: ``merge_first_email_states`` of two
+    states equals the state of their union, so increments can arrive in any
+    order, and merging an increment twice changes nothing.
+    """
+    key = F.struct(F.col("event_ts").isNull().alias("k_null"), F.col("event_ts").alias("k_ts"),
+                   F.col("log_id").alias("k_log"))
+    return (flat.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.min_by("user_email", key).alias("user_email"), F.min(key).alias("k")))
+
+
+def merge_first_email_states(*states: DataFrame) -> DataFrame:
+    merged = states[0]
+    for s in states[1:]:
+        merged = merged.unionByName(s)
+    return merged.groupBy("user_id").agg(F.min_by("user_email", F.col("k")).alias("user_email"),
+                                         F.min("k").alias("k"))
+
+
 def enrich_users(first: DataFrame, employees: DataFrame) -> DataFrame:
     """Left-join first emails to the directory on exact email; repeated directory emails fan out."""
     emp = employees.select(
@@ -167,7 +188,7 @@ CALL_COLUMNS = ("log_id", "kind", "model", "input_tokens", "output_tokens", "cac
                 "cache_creation_tokens", "cost_usd", "duration_ms", "error", "status_code", "attempt")
 
 
-def build_calls(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
+def build_calls(flat: DataFrame, prefix: str = config.BODY_PREFIX, carry: tuple[str, ...] = ()) -> DataFrame:
     """Requests and errors in one frame from a single scan, with a ``kind`` column.
 
     Request-only columns are NULL on errors and error-only columns NULL on
@@ -179,7 +200,7 @@ def build_calls(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
     is_err = F.col("body") == F.lit(err)
     calls = flat.where(F.col("body").isin(req, err))
     return calls.select(
-        "log_id",
+        "log_id", *carry,
         F.when(is_req, F.lit(config.API_REQUEST)).otherwise(F.lit(config.API_ERROR)).alias("kind"),
         attr("model").alias("model"),
         *[F.when(is_req, count_value(attr(c))).alias(c) for c in
