@@ -13,6 +13,15 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
+# Queries whose result is defined as another query's result: streaming and
+# merging jobs must end where the batch query on the whole input does.
+SAME_AS = {
+    "incremental_ingest": "events_table",
+    "streaming_daily_activity": "daily_activity",
+    "streaming_gap_sessions": "gap_sessions",
+    "users_merge": "users_table",
+}
+
 
 @cache
 def _text(name: str) -> str:
@@ -20,13 +29,12 @@ def _text(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
+    own = {p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_")}
+    return sorted(own | set(SAME_AS))
 
 
 def load(name: str) -> str:
     """The complete statement for query ``name``."""
-    body = _text(name).strip()
+    body = _text(SAME_AS.get(name, name)).strip()
     base = _text("_telemetry").strip()
-    if body.startswith(","):
-        return f"WITH {base}\n{body}"
     return f"WITH {base}\n{body}"
