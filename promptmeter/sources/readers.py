@@ -51,16 +51,29 @@ def read_employees(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     """
     kind = _format_of(path, fmt)
     if kind == "csv":
-        df = (spark.read.schema(schemas.EMPLOYEE)
-              .option("header", True).option("encoding", "UTF-8")
-              .option("multiLine", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST").csv(path))
-    else:
-        df = spark.read.schema(schemas.EMPLOYEE).format(kind).load(path)
+        return read_employees_csv(spark, path)
+    df = spark.read.schema(schemas.EMPLOYEE).format(kind).load(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in schemas.EMPLOYEE_COLUMNS])
 
 
+# Marks a quoted empty field while reading, so it can be told apart from an empty (NULL) field.
+_EMPTY = "\u0000empty\u0000"
+
+
+def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Directory CSV with a header, all text: ``,,`` is NULL and ``,"",`` is empty text.
+
+    Spaces around values are kept and quoted fields may span lines.
+    """
+    df = (spark.read.schema(schemas.EMPLOYEE).option("header", True)
+          .option("encoding", "UTF-8").option("multiLine", True)
+          .option("quote", '"').option("escape", '"').option("emptyValue", _EMPTY)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(*[F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+                       for c in schemas.EMPLOYEE_COLUMNS])
+
+
 def read_tool_groups(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The caller-defined tool → group table."""
     kind = _format_of(path, fmt)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmeter import schemas
+from promptmeter.sources.readers import read_employees_csv
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -45,10 +46,4 @@ def write_employees_csv(employees: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_back_employees_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(schemas.EMPLOYEE).option("header", True)
-            .option("encoding", "UTF-8").option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST").csv(path)
-            .select(*[F.col(c) for c in schemas.EMPLOYEE_COLUMNS]))
+read_back_employees_csv = read_employees_csv

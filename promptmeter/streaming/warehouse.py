@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +61,16 @@ class IncrementalWarehouse:
     # -- reading ---------------------------------------------------------------------------
 
     def _read(self, name: str) -> DataFrame | None:
+        """The stored table, or None when nothing has been written to it yet."""
         p = self.path(name)
-        return self.spark.read.parquet(p) if storage.exists(self.spark, p) else None
+        if not storage.exists(self.spark, p):
+            return None
+        try:
+            return self.spark.read.parquet(p)
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
 
     def events(self) -> DataFrame:
         df = self._read("events")
