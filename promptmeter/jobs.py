@@ -143,6 +143,10 @@ def model_family_share(spark: SparkSession, src: str) -> DataFrame:
     return models.model_family_share(_wh(spark, src).api_requests)
 
 
+def cache_efficiency(spark: SparkSession, src: str) -> DataFrame:
+    return models.cache_efficiency(_wh(spark, src).api_requests)
+
+
 def approx_latency_percentiles(spark: SparkSession, src: str) -> DataFrame:
     return models.approx_latency_percentiles(_wh(spark, src).api_requests)
 

@@ -115,9 +115,19 @@ def build_resources(flat: DataFrame, keys: list[str] | None = None) -> DataFrame
     ).distinct()
 
 
-def build_events(flat: DataFrame) -> DataFrame:
-    """Distinct (log id, session, user, time, name, version) rows with their UTC day."""
-    return flat.select(*schemas.EVENT_COLUMNS).distinct()
+def build_events(flat: DataFrame, day_spread: int | None = None) -> DataFrame:
+    """Distinct (log id, session, user, time, name, version) rows with their UTC day.
+
+    With ``day_spread``, rows come out clustered by day, each day over about
+    that many hash buckets of the log id, ready for a write partitioned by
+    day. The bucket is a function of the log id, so it can join the distinct
+    keys and the one shuffle serves both the distinct and the clustering.
+    """
+    ev = flat.select(*schemas.EVENT_COLUMNS)
+    if day_spread is None:
+        return ev.distinct()
+    salted = ev.withColumn("_salt", F.pmod(F.xxhash64("log_id"), F.lit(day_spread)))
+    return salted.repartition("event_date", "_salt").distinct().drop("_salt")
 
 
 def build_user_prompts(flat: DataFrame, prefix: str = config.BODY_PREFIX,

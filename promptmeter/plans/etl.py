@@ -65,7 +65,7 @@ def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, target: str,
-            strict: bool = False, prefix: str = config.BODY_PREFIX) -> DataFrame:
+            strict: bool = False, prefix: str = config.BODY_PREFIX, day_spread: int = 64) -> DataFrame:
     """Write the nine tables and the rejects under ``target``; return ``table, rows`` as written."""
     session.prepare(spark)
     parsed = parse_once(spark, batches, prefix)
@@ -80,7 +80,9 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
     built = build_all(flat, employees, prefix)
     counts = []
     for name in TABLE_ORDER:
-        part = ("event_date",) if name == "events" else ()
-        counts.append((name, _write_counted(built[name], f"{root}/{name}", part)))
+        df, part = built[name], ()
+        if name == "events":
+            df, part = tables.build_events(flat, day_spread), ("event_date",)
+        counts.append((name, _write_counted(df, f"{root}/{name}", part)))
     counts.append((REJECTS, _write_counted(rejects, f"{root}/{REJECTS}")))
     return spark.createDataFrame(counts, "table string, rows bigint")
