@@ -49,6 +49,32 @@ def linear_forecast(series: DataFrame, keys: list[str], day: str = "day", value:
         F.greatest(pred, F.lit(0.0)).alias("forecast"))
 
 
+def actual_and_forecast(series: DataFrame, keys: list[str], day: str = "day", value: str = "value",
+                        horizon: int = FORECAST_HORIZON, min_points: int = FORECAST_MIN_POINTS) -> DataFrame:
+    """``keys..., day, value, kind``: each actual point, then the forecast line of series long enough.
+
+    The line starts with the last actual point and continues with the
+    ``horizon`` floored forecasts. The fit runs as window aggregates over each
+    series (one row per day), so the series is computed once and every output
+    row comes from one pass over it.
+    """
+    s = _with_x(series, keys, day)
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    y, x = F.col(value).cast("double"), F.col("_x")
+    s = s.select(*keys, F.col(day).alias("_day"), y.alias("_y"), x,
+                 F.regr_slope(y, x).over(w).alias("_a"), F.regr_intercept(y, x).over(w).alias("_b"),
+                 F.count(F.lit(1)).over(w).alias("_n"), F.max(F.col(day)).over(w).alias("_last"))
+    actual = F.array(F.struct(F.col("_day").alias("day"), F.col("_y").alias("value"), F.lit("actual").alias("kind")))
+    line = F.transform(F.sequence(F.lit(0), F.lit(horizon)), lambda h: F.struct(
+        F.date_add(F.col("_day"), h).alias("day"),
+        F.when(h == 0, F.col("_y")).otherwise(
+            F.greatest(F.col("_a") * (F.col("_x") + h) + F.col("_b"), F.lit(0.0))).alias("value"),
+        F.lit("forecast").alias("kind")))
+    with_line = (F.col("_day") == F.col("_last")) & (F.col("_n") >= min_points)
+    rows = F.when(with_line, F.concat(actual, line)).otherwise(actual)
+    return s.select(*keys, F.inline(rows))
+
+
 def forecast_summary(forecast: DataFrame) -> DataFrame:
     """Tiles for one forecast series: truncated total, mean, day-last minus day-first, direction."""
     agg = forecast.agg(

@@ -176,10 +176,5 @@ def quarantine_batches(batches: DataFrame) -> DataFrame:
     return rejected(parse_batches(batches))
 
 
-def kind_of(body: Column, prefix: str = BODY_PREFIX) -> Column:
-    """The event kind: ``body`` without its prefix; NULL when the prefix is missing."""
-    return F.when(body.startswith(prefix), F.substring(body, len(prefix) + 1, 1 << 20))
-
-
 def body_of(kind: str, prefix: str = BODY_PREFIX) -> str:
     return f"{prefix}{kind}"

@@ -26,11 +26,13 @@ def daily_activity(events: DataFrame, f: Filters = DEFAULT) -> DataFrame:
         .orderBy("day"))
 
 
-def approx_daily_active_users(events: DataFrame, f: Filters = DEFAULT, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, f: Filters = DEFAULT, rsd: float = 0.0125) -> DataFrame:
     """Per day: exact events, HyperLogLog++ estimates of distinct users and sessions.
 
     Sketches merge map-side, so the estimate costs one small shuffle however
-    many events a day holds; ``rsd`` is the relative standard deviation.
+    many events a day holds. ``rsd`` 0.0125 selects 2^13 registers (about
+    1.2% standard error), which keeps a 5% error bound beyond four standard
+    deviations; small counts are estimated almost exactly.
     """
     return (events_in_range(events, f).groupBy(F.col("event_date").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -58,14 +60,7 @@ def forecast_summary(events: DataFrame, f: Filters = DEFAULT) -> DataFrame:
 def actual_and_forecast(events: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """Per metric: actual daily values, then a forecast line anchored at the last actual point."""
     series = _metric_series(daily_activity(events, f))
-    fcst = fc.linear_forecast(series, ["metric"])
-    actual = series.select("metric", "day", "value", F.lit("actual").alias("kind"))
-    has_fc = fcst.select("metric").distinct()
-    anchor = (series.groupBy("metric").agg(F.max("day").alias("day"), F.max_by("value", "day").alias("value"))
-              .join(has_fc, "metric", "left_semi")
-              .select("metric", "day", "value", F.lit("forecast").alias("kind")))
-    fc_rows = fcst.select("metric", "day", F.col("forecast").alias("value"), F.lit("forecast").alias("kind"))
-    return actual.unionByName(anchor).unionByName(fc_rows).orderBy("metric", "kind", "day")
+    return fc.actual_and_forecast(series, ["metric"]).orderBy("metric", "kind", "day")
 
 
 def daily_requests(events: DataFrame, f: Filters = DEFAULT) -> DataFrame:

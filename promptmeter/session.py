@@ -8,7 +8,6 @@ that folder, never under a machine-local temporary directory on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` under the shared checkpoint folder; new on every call."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/promptmeter/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path behind ``path`` when it is on the local filesystem, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
