@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter import config, session
+from promptmeter.operators import encode
 from promptmeter.operators import filters as flt
 from promptmeter.operators import tables
-from promptmeter.plans import errors, models, overview, quality, tools, trends, usage, users
+from promptmeter.operators.sessionize import gap_sessions as sessionize_by_gap
+from promptmeter.plans import errors, export, models, overview, quality, tools, trends, usage, users
+from promptmeter.plans.etl import run_etl
+from promptmeter.plans.retries import retry_outcomes as link_retries
+from promptmeter.plans.snapshot import dashboard_snapshot as store_snapshot
+from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
 from promptmeter.plans.warehouse import Warehouse
+from promptmeter.sources import read_employees, source_path, write_table
+from promptmeter.streaming import source as stream_source
+from promptmeter.streaming.warehouse import IncrementalWarehouse, run as run_stream
 
 
 def _wh(spark: SparkSession, src: str) -> Warehouse:
@@ -341,14 +350,12 @@ def pseudonymous_user_ids(spark: SparkSession, src: str) -> DataFrame:
 
 def telemetry_etl(spark: SparkSession, src: str) -> DataFrame:
     """Full batch ingest into a fresh warehouse folder; returns rows written per table."""
-    from promptmeter.plans.etl import run_etl
     wh = _wh(spark, src)
     return run_etl(spark, wh.batches, wh.employees, session.work_dir(spark, "telemetry_etl"))
 
 
 def quarantined_log_events(spark: SparkSession, src: str) -> DataFrame:
     """The reject set, written to its own folder and returned as read back."""
-    from promptmeter.sources import write_table
     wh = _wh(spark, src)
     path = session.work_dir(spark, "rejects")
     write_table(wh.rejects, path)
@@ -356,42 +363,35 @@ def quarantined_log_events(spark: SparkSession, src: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.operators import encode
     return encode.encode_messages(_wh(spark, src).flat)
 
 
 def pack_log_batches(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.operators import encode
     return encode.pack_log_batches(encode.distinct_log_events(_wh(spark, src).log_events))
 
 
 def export_log_batches(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.plans import export
     return export.export_log_batches(spark, _wh(spark, src).flat, session.work_dir(spark, "export_log_batches"))
 
 
 def export_employees(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.plans import export
     return export.export_employees(spark, _wh(spark, src).employees, session.work_dir(spark, "export_employees"))
 
 
 def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.operators.sessionize import gap_sessions as sessions
-    return sessions(_wh(spark, src).events)
+    return sessionize_by_gap(_wh(spark, src).events)
 
 
 # --- streaming ------------------------------------------------------------------------------
 
 def _stream_into(spark: SparkSession, src: str, derived: tuple[str, ...], job: str,
                  employees: DataFrame | None = None, max_files_per_trigger: int | None = None):
-    from promptmeter.streaming import source
-    from promptmeter.streaming.warehouse import IncrementalWarehouse, run
     session.prepare(spark)
     root = session.work_dir(spark, job)
     wh = IncrementalWarehouse(spark, f"{root}/tables", employees=employees, derived=derived)
-    stream = source.read_log_batch_stream(spark, src, max_files_per_trigger=max_files_per_trigger,
+    stream = stream_source.read_log_batch_stream(spark, src, max_files_per_trigger=max_files_per_trigger,
                                           name_glob=LOG_BATCH_FILES)
-    run(spark, stream, wh, f"{root}/checkpoint")
+    run_stream(spark, stream, wh, f"{root}/checkpoint")
     return wh
 
 
@@ -401,7 +401,6 @@ LOG_BATCH_FILES = "log_batches*.parquet"
 
 def incremental_ingest(spark: SparkSession, src: str) -> DataFrame:
     """Stream the feed into an incremental warehouse; returns the merged events table."""
-    from promptmeter.sources import read_employees, source_path
     emp = read_employees(spark, source_path(src, "employees"))
     return _stream_into(spark, src, ("users",), "incremental_ingest", emp).events()
 
@@ -434,7 +433,6 @@ def streaming_gap_sessions(spark: SparkSession, src: str) -> DataFrame:
 
 def users_merge(spark: SparkSession, src: str) -> DataFrame:
     """Build the users table by merging four increments of the feed into an initially empty table."""
-    from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
     wh = _wh(spark, src)
     table = UsersTable(spark, session.work_dir(spark, "users_merge"))
     merge_increments(spark, table, increments(wh.batches, 4))
@@ -447,15 +445,12 @@ SNAPSHOT_FILTERS = flt.DEFAULT
 
 def dashboard_snapshot(spark: SparkSession, src: str) -> DataFrame:
     """Ingest into a fresh warehouse, then store every dashboard statement's result for one filter state."""
-    from promptmeter.plans.etl import run_etl
-    from promptmeter.plans.snapshot import dashboard_snapshot as snapshot
     wh = _wh(spark, src)
     root = session.work_dir(spark, "dashboard_snapshot")
     run_etl(spark, wh.batches, wh.employees, f"{root}/warehouse")
     stored = Warehouse.read(spark, f"{root}/warehouse", employees=wh.employees)
-    return snapshot(stored, SNAPSHOT_FILTERS, f"{root}/snapshot")
+    return store_snapshot(stored, SNAPSHOT_FILTERS, f"{root}/snapshot")
 
 
 def retry_outcomes(spark: SparkSession, src: str) -> DataFrame:
-    from promptmeter.plans.retries import retry_outcomes as outcomes
-    return outcomes(_wh(spark, src).flat_of(config.API_REQUEST, config.API_ERROR, config.USER_PROMPT))
+    return link_retries(_wh(spark, src).flat_of(config.API_REQUEST, config.API_ERROR, config.USER_PROMPT))

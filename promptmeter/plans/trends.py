@@ -6,7 +6,7 @@ day with data. Forecasts fit every metric's line in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptmeter.config import API_ERROR, API_REQUEST
@@ -106,12 +106,19 @@ def hourly_load_profile(events: DataFrame) -> DataFrame:
 
 
 def version_adoption(events: DataFrame) -> DataFrame:
-    """Per day and client version: event rows, distinct users and their share of the day's users."""
+    """Per day and client version: event rows, distinct users and their share of the day's users.
+
+    One roll-up over (day, version) yields both the per-version and the
+    per-day distinct users in a single pass; a window over that aggregate
+    (one row per day and version) puts each day's total beside its versions.
+    """
     ev = events.where(F.col("event_ts").isNotNull())
-    per = ev.groupBy(F.col("event_date").alias("day"), "scope_version").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("active_users"))
-    day_users = ev.groupBy(F.col("event_date").alias("day")).agg(F.count_distinct("user_id").alias("_du"))
-    return (per.join(day_users, "day", "left").select(
+    rolled = ev.rollup(F.col("event_date").alias("day"), "scope_version").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("active_users"),
+        F.grouping_id().alias("_level"))
+    day_users = F.max(F.when(F.col("_level") == 1, F.col("active_users"))).over(Window.partitionBy("day"))
+    per = rolled.where(F.col("_level") != 3).withColumn("_du", day_users).where(F.col("_level") == 0)
+    return (per.select(
         "day", "scope_version", "events", "active_users",
         rounded_ratio(F.col("active_users") * 100, F.col("_du"), 2).alias("user_share_pct"))
         .orderBy("day", F.col("scope_version").asc_nulls_first()))
