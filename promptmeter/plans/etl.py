@@ -1,6 +1,8 @@
 """Batch ingest: raw log batches + directory → nine warehouse tables and a reject set.
 
-The messages are decoded once: the parsed, typed rows are written as a
+Each run is written to its own run folder and published when complete, so
+readers switch from one warehouse to the next atomically. The messages are
+decoded once: the parsed, typed rows are written as a
 staging table under the shared checkpoint folder, which cuts the lineage and
 lets the ten writes read columnar typed rows instead of decoding JSON ten
 times. Row counts come from ``Observation`` metrics collected while each
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from promptmeter import config, schemas, session
 from promptmeter.operators import ingest, tables
-from promptmeter.sources import write_table
+from promptmeter.sources import storage, write_table
 
 TABLE_ORDER = ("users", "sessions", "resources", "events", "user_prompts", "api_requests",
                "tool_decisions", "tool_results", "api_errors")
@@ -43,7 +45,7 @@ def parse_once(spark: SparkSession, batches: DataFrame, prefix: str = config.BOD
         F.when(rejected, F.col("message")).alias("message"),
         "reject_reason")
     path = session.work_dir(spark, "etl-staging")
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -66,7 +68,11 @@ def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, target: str,
             strict: bool = False, prefix: str = config.BODY_PREFIX, day_spread: int = 64) -> DataFrame:
-    """Write the nine tables and the rejects under ``target``; return ``table, rows`` as written."""
+    """Write the nine tables and the rejects as a new run under ``target``; return ``table, rows``.
+
+    The run becomes visible to ``Warehouse.read(target)`` only once all ten
+    tables are written, so a rerun replaces the previous warehouse at once.
+    """
     session.prepare(spark)
     parsed = parse_once(spark, batches, prefix)
     rejects = (parsed.where(F.col("reject_reason").isNotNull())
@@ -76,7 +82,7 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
         if n:
             raise RejectedEventsError(n)
     flat = parsed.where(F.col("reject_reason").isNull()).select(*schemas.FLAT_COLUMNS)
-    root = target.rstrip("/")
+    root = storage.new_run(target)
     built = build_all(flat, employees, prefix)
     counts = []
     for name in TABLE_ORDER:
@@ -85,4 +91,5 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
             df, part = tables.build_events(flat, day_spread), ("event_date",)
         counts.append((name, _write_counted(df, f"{root}/{name}", part)))
     counts.append((REJECTS, _write_counted(rejects, f"{root}/{REJECTS}")))
+    storage.commit_run(spark, root)
     return spark.createDataFrame(counts, "table string, rows bigint")

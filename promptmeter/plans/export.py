@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.operators import encode, ingest
 from promptmeter.sources import (
+    storage,
     read_back_employees_csv,
     read_back_log_batches_jsonl,
     write_employees_csv,
@@ -29,9 +30,14 @@ def batches_for_export(flat: DataFrame) -> DataFrame:
 
 
 def export_log_batches(spark: SparkSession, flat: DataFrame, path: str, verify: bool = True) -> DataFrame:
-    """Write batches under ``path`` (replacing it) and return them as read back."""
-    write_log_batches_jsonl(batches_for_export(flat), path)
-    back = read_back_log_batches_jsonl(spark, path)
+    """Write batches as a new run under ``path`` and return them as read back.
+
+    The newest committed run (``storage.latest_run(spark, path)``) is the
+    current export, so a rerun replaces the earlier one for every reader.
+    """
+    out = storage.new_run(path)
+    write_log_batches_jsonl(batches_for_export(flat), out)
+    back = read_back_log_batches_jsonl(spark, out)
     if verify:
         chosen = ingest.flat_events(encode.distinct_log_events(encode.encode_messages(flat)))
         got = ingest.flat_events(ingest.explode_log_events(back))
@@ -39,17 +45,20 @@ def export_log_batches(spark: SparkSession, flat: DataFrame, path: str, verify:
         b = encode.fingerprint(got, encode.flat_content()).collect()[0]
         if tuple(a) != tuple(b):
             raise RoundTripError(f"exported {tuple(a)} but read back {tuple(b)}")
+    storage.commit_run(spark, out)
     return back
 
 
 def export_employees(spark: SparkSession, employees: DataFrame, path: str, verify: bool = True) -> DataFrame:
-    """Write the directory as CSV under ``path`` (replacing it) and return it as read back."""
-    write_employees_csv(employees, path)
-    back = read_back_employees_csv(spark, path)
+    """Write the directory as CSV in a new run under ``path`` and return it as read back."""
+    out = storage.new_run(path)
+    write_employees_csv(employees, out)
+    back = read_back_employees_csv(spark, out)
     if verify:
         cols = [F.col(c) for c in back.columns]
         a = encode.fingerprint(employees, cols).collect()[0]
         b = encode.fingerprint(back, cols).collect()[0]
         if tuple(a) != tuple(b):
             raise RoundTripError(f"exported {tuple(a)} but read back {tuple(b)}")
+    storage.commit_run(spark, out)
     return back

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from promptmeter.operators import filters as flt
 from promptmeter.plans import errors, models, overview, tools, trends, users
 from promptmeter.plans.warehouse import Warehouse
+from promptmeter.sources import storage
 
 Statement = Callable[[Warehouse, flt.Filters], DataFrame]
 
@@ -71,10 +72,12 @@ def statement_rows(name: str, result: DataFrame) -> DataFrame:
 
 
 def dashboard_snapshot(wh: Warehouse, f: flt.Filters, path: str) -> DataFrame:
-    """Write all statement results for filter state ``f`` under ``path``; return them as read back."""
+    """Write all statement results for filter state ``f`` as a new run under ``path``; return them."""
     parts = [statement_rows(name, stmt(wh, f)) for name, stmt in STATEMENTS.items()]
     snap = parts[0]
     for p in parts[1:]:
         snap = snap.unionByName(p)
-    snap.write.mode("overwrite").partitionBy("statement").parquet(path)
-    return wh.spark.read.parquet(path).select("statement", "row_no", "row")
+    out = storage.new_run(path)
+    snap.write.partitionBy("statement").parquet(out)
+    storage.commit_run(wh.spark, out)
+    return wh.spark.read.parquet(out).select("statement", "row_no", "row")

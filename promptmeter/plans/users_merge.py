@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from promptmeter import config
 from promptmeter.operators import ingest, tables
-from promptmeter.streaming import storage
+from promptmeter.sources import storage
 
 
 class UsersTable:
@@ -34,13 +34,17 @@ class UsersTable:
         return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
 
     def merge(self, flat: DataFrame) -> int:
-        """Merge the users seen in ``flat`` into a new version; returns the version number."""
-        v = self.versions()
+        """Merge the users seen in ``flat`` into a new version; returns the version number.
+
+        The new version number is above every existing folder, committed or
+        not, so a merge never writes over anything already there.
+        """
+        taken = [int(n[2:]) for n in storage.child_names(self.spark, self.root) if n.startswith("v=")]
         new = tables.first_email_state(flat)
         cur = self.state()
         merged = new if cur is None else tables.merge_first_email_states(cur, new)
-        version = (v[-1] + 1) if v else 0
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        version = max(taken) + 1 if taken else 0
+        merged.write.parquet(f"{self.root}/v={version}")
         return version
 
     def users(self, employees: DataFrame) -> DataFrame:

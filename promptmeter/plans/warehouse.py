@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from promptmeter import config, schemas
 from promptmeter.operators import ingest, tables
-from promptmeter.sources import read_employees, read_log_batches, read_tool_groups, source_path
+from promptmeter.sources import read_employees, read_log_batches, read_tool_groups, source_path, storage
 
 TABLES = ("users", "sessions", "resources", "events", "user_prompts", "api_requests",
           "tool_decisions", "tool_results", "api_errors")
@@ -47,8 +47,14 @@ class Warehouse:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, employees: DataFrame | None = None,
              tool_groups: DataFrame | None = None) -> "Warehouse":
-        """Tables written by the batch ingest under ``folder``."""
-        return cls(spark, employees=employees, tool_groups=tool_groups, stored=folder)
+        """Tables of the newest committed batch-ingest run under ``folder``.
+
+        A missing or never-committed warehouse is an error.
+        """
+        run = storage.latest_run(spark, folder)
+        if run is None:
+            raise FileNotFoundError(f"no committed warehouse under {folder}")
+        return cls(spark, employees=employees, tool_groups=tool_groups, stored=run)
 
     def _stored(self, name: str) -> DataFrame:
         path = f"{self.stored.rstrip('/')}/{name}"

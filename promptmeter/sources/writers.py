@@ -1,7 +1,8 @@
 """Writers for the warehouse and the two export formats.
 
-Each writer replaces the target folder's earlier content (Spark's overwrite
-mode) and can read its own output back with the matching explicit schema.
+Writers never replace an existing folder: callers write each run into a new
+run folder (see ``storage.new_run``), and each format can be read back with
+its explicit schema.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from promptmeter.sources.readers import read_employees_csv
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a Parquet table, optionally partitioned by the given columns."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table, optionally partitioned by the given columns."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_log_batches_jsonl(batches: DataFrame, path: str) -> None:
-    """Write batches as JSON Lines with the source field names, replacing earlier output."""
+    """Write batches as JSON Lines with the source field names."""
     cols = schemas.LOG_BATCH.fieldNames()
-    (batches.select(*cols).write.mode("overwrite")
+    (batches.select(*cols).write.mode("errorifexists")
      .option("ignoreNullFields", False).json(path))
 
 
@@ -38,7 +39,7 @@ def write_employees_csv(employees: DataFrame, path: str) -> None:
     Fields holding commas, quotes or line breaks are quoted; an empty string
     is written as ``""`` so it reads back as an empty string, not NULL.
     """
-    (employees.select(*schemas.EMPLOYEE_COLUMNS).write.mode("overwrite")
+    (employees.select(*schemas.EMPLOYEE_COLUMNS).write.mode("errorifexists")
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("nullValue", None).option("emptyValue", '""')

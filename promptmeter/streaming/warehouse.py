@@ -31,7 +31,7 @@ from promptmeter import config, schemas
 from promptmeter.functions import COST_SUM_TYPE, rounded_ratio
 from promptmeter.operators import ingest, tables
 from promptmeter.operators.sessionize import gap_sessions
-from promptmeter.streaming import storage
+from promptmeter.sources import storage
 
 KIND_TABLES = tuple(tables.KIND_TABLES)
 DERIVED = ("daily_activity", "model_cost_windows", "error_rate_windows", "gap_sessions")
