@@ -41,16 +41,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Used for one micro-batch's rows or results, which are bounded in size, so
+    rows are clustered by partition value first: one file per partition
+    instead of one per task and partition.
+    """
+    (df.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    w = df.write.mode("append")
+    """Append one micro-batch's rows, clustered by partition value as in ``overwrite_partitions``."""
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        df.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def new_run(root: str) -> str:
