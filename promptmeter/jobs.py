@@ -199,23 +199,19 @@ def approx_tool_latency_percentiles(spark: SparkSession, src: str) -> DataFrame:
 # --- users ----------------------------------------------------------------------------------
 
 def activity_by_practice(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return users.activity_by_practice(wh.events, wh.users)
+    return users.activity_by_practice(_wh(spark, src).events_per_user())
 
 
 def activity_by_level(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return users.activity_by_level(wh.events, wh.users)
+    return users.activity_by_level(_wh(spark, src).events_per_user())
 
 
 def top_users(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return users.top_users(wh.events, wh.users)
+    return users.top_users(_wh(spark, src).events_per_user())
 
 
 def user_share_by_practice(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return users.user_share_by_practice(users.activity_by_practice(wh.events, wh.users))
+    return users.user_share_by_practice(users.activity_by_practice(_wh(spark, src).events_per_user()))
 
 
 def prompt_length_histogram(spark: SparkSession, src: str) -> DataFrame:

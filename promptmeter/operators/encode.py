@@ -46,18 +46,24 @@ def distinct_log_events(log_events: DataFrame) -> DataFrame:
 
 
 def pack_log_batches(log_events: DataFrame, max_events: int = config.MAX_EVENTS_PER_BATCH,
-                     spread: int = 64) -> DataFrame:
+                     rows_per_task: int = 1_000_000) -> DataFrame:
     """Group log events into time-ordered batches of at most ``max_events`` within one UTC hour.
 
-    Events of an hour are spread over ``spread`` hash buckets of the log id
-    before numbering, so even the busiest hour is numbered by many tasks.
-    Each batch's events are sorted by (timestamp, id), and the batch carries
-    the UTC date of its first event.
+    Events of an hour are spread over hash buckets of the log id before
+    numbering, as many as that hour needs to keep about ``rows_per_task``
+    events per bucket (sized from the hour's count), so even the busiest hour
+    is numbered by many tasks. Each batch's events are sorted by (timestamp,
+    id), and the batch carries the UTC date of its first event.
     """
     hour = F.date_trunc("hour", F.col("log_ts"))
-    bucket = F.pmod(F.xxhash64("log_id"), F.lit(spread))
     ms = F.unix_millis(F.col("log_ts"))
-    ev = log_events.select("log_id", "message", ms.alias("ms"), hour.alias("_hour"), bucket.alias("_b"))
+    ev = log_events.select("log_id", "message", ms.alias("ms"), hour.alias("_hour"))
+    spread = (ev.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.col("_hour").alias("_h"),
+                      F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).alias("_spread")))
+    ev = (ev.join(spread, F.col("_hour").eqNullSafe(F.col("_h")), "left")
+          .withColumn("_b", F.pmod(F.xxhash64("log_id"), F.coalesce(F.col("_spread"), F.lit(1))))
+          .drop("_h", "_spread"))
     w = Window.partitionBy("_hour", "_b").orderBy("ms", "log_id")
     numbered = ev.withColumn("_batch", F.floor((F.row_number().over(w) - 1) / max_events))
     grouped = numbered.groupBy("_hour", "_b", "_batch").agg(

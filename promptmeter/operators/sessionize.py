@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from promptmeter.config import GAP_MINUTES
 
-BUCKET_MS = 3_600_000
+# One-minute slices: a slice holds at most one minute of one user's events, while the
+# per-user summary holds at most one row per minute of the user's active time span.
+BUCKET_MS = 60_000
 
 
 def gap_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_ms: int = BUCKET_MS) -> DataFrame:

@@ -115,18 +115,24 @@ def build_resources(flat: DataFrame, keys: list[str] | None = None) -> DataFrame
     ).distinct()
 
 
-def build_events(flat: DataFrame, day_spread: int | None = None) -> DataFrame:
+def build_events(flat: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Distinct (log id, session, user, time, name, version) rows with their UTC day.
 
-    With ``day_spread``, rows come out clustered by day, each day over about
-    that many hash buckets of the log id, ready for a write partitioned by
-    day. The bucket is a function of the log id, so it can join the distinct
-    keys and the one shuffle serves both the distinct and the clustering.
+    With ``rows_per_task``, rows come out clustered by day for a write
+    partitioned by day: each day is spread over enough hash buckets of the
+    log id to hold about ``rows_per_task`` rows each, sized from that day's
+    count, so a day holding a large share of the data is still split. The
+    bucket is a function of the log id, so it joins the distinct keys and one
+    shuffle serves both the distinct and the clustering.
     """
     ev = flat.select(*schemas.EVENT_COLUMNS)
-    if day_spread is None:
+    if rows_per_task is None:
         return ev.distinct()
-    salted = ev.withColumn("_salt", F.pmod(F.xxhash64("log_id"), F.lit(day_spread)))
+    spread = (ev.groupBy(F.col("event_date").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_d", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).alias("_spread")))
+    salted = (ev.join(spread, F.col("event_date").eqNullSafe(F.col("_d")), "left")
+              .select(*schemas.EVENT_COLUMNS,
+                      F.pmod(F.xxhash64("log_id"), F.coalesce(F.col("_spread"), F.lit(1))).alias("_salt")))
     return salted.repartition("event_date", "_salt").distinct().drop("_salt")
 
 

@@ -67,7 +67,8 @@ def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, target: str,
-            strict: bool = False, prefix: str = config.BODY_PREFIX, day_spread: int = 64) -> DataFrame:
+            strict: bool = False, prefix: str = config.BODY_PREFIX,
+            rows_per_task: int = 2_000_000) -> DataFrame:
     """Write the nine tables and the rejects as a new run under ``target``; return ``table, rows``.
 
     The run becomes visible to ``Warehouse.read(target)`` only once all ten
@@ -88,7 +89,7 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
     for name in TABLE_ORDER:
         df, part = built[name], ()
         if name == "events":
-            df, part = tables.build_events(flat, day_spread), ("event_date",)
+            df, part = tables.build_events(flat, rows_per_task), ("event_date",)
         counts.append((name, _write_counted(df, f"{root}/{name}", part)))
     counts.append((REJECTS, _write_counted(rejects, f"{root}/{REJECTS}")))
     storage.commit_run(spark, root)

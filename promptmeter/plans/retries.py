@@ -22,7 +22,8 @@ from promptmeter.functions import count_value
 from promptmeter.operators.ingest import body_of
 from promptmeter.operators.tables import attr
 
-BUCKET_MS = 600_000
+# One-minute slices of a session, for the same reason as in gap sessions.
+BUCKET_MS = 60_000
 
 
 def retry_outcomes(flat: DataFrame, prefix: str = config.BODY_PREFIX, bucket_ms: int = BUCKET_MS) -> DataFrame:

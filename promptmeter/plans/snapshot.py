@@ -45,11 +45,11 @@ STATEMENTS: dict[str, Statement] = {
     "tool_success_ranking": lambda wh, f: tools.tool_success_ranking(tools.tool_stats(wh.tool_results)),
     "tool_latency_ranking": lambda wh, f: tools.tool_latency_ranking(tools.tool_stats(wh.tool_results)),
     "tool_size_ranking": lambda wh, f: tools.tool_size_ranking(tools.tool_stats(wh.tool_results)),
-    "activity_by_practice": lambda wh, f: users.activity_by_practice(wh.events, wh.users, f),
-    "activity_by_level": lambda wh, f: users.activity_by_level(wh.events, wh.users, f),
-    "top_users": lambda wh, f: users.top_users(wh.events, wh.users, f),
+    "activity_by_practice": lambda wh, f: users.activity_by_practice(wh.events_per_user(f)),
+    "activity_by_level": lambda wh, f: users.activity_by_level(wh.events_per_user(f)),
+    "top_users": lambda wh, f: users.top_users(wh.events_per_user(f)),
     "user_share_by_practice": lambda wh, f: users.user_share_by_practice(
-        users.activity_by_practice(wh.events, wh.users, f)),
+        users.activity_by_practice(wh.events_per_user(f))),
     "prompt_length_histogram": lambda wh, f: users.prompt_length_histogram(wh.user_prompts),
     "error_kpis": lambda wh, f: errors.error_kpis(wh.calls, f),
     "errors_by_status": lambda wh, f: errors.errors_by_status(wh.calls, f),

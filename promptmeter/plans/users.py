@@ -12,42 +12,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptmeter import schemas
 from promptmeter.config import PROMPT_BIN_WIDTH, PROMPT_LENGTH_LIMIT, TOP_USERS
 from promptmeter.functions import COST_SUM_TYPE, round_half_up, rounded_ratio
 from promptmeter.operators.filters import DEFAULT, Filters, events_in_range, requests_in_models, users_in_practices
+from promptmeter.operators.tables import enrich_users
 
 
 def events_per_user(events: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
-    """Per user row in the selected practices: its user's event count in the date range."""
+    """Per user row in the selected practices: its user's event count in the date range.
+
+    For stored tables: the event rows are counted per user, then joined to
+    the users table.
+    """
     counts = (events_in_range(events, f).where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("events")))
     return counts.join(users_in_practices(users, f), "user_id", "inner")
 
 
-def _activity_by(events: DataFrame, users: DataFrame, f: Filters, key: str, name: str) -> DataFrame:
-    per = events_per_user(events, users, f).groupBy(F.col(key).alias(name)).agg(
+def events_per_user_from_feed(flat: DataFrame, employees: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+    """``events_per_user`` from parsed events in one pass, without building two tables.
+
+    One aggregate per (user, day) counts distinct event rows and keeps the
+    earliest (time, log id, email); a second per-user roll-up of that small
+    result sums the days in range and takes the earliest email over all days,
+    which is exactly the users table's first email.
+    """
+    first = F.struct(F.col("event_ts").isNull().alias("k_null"), F.col("event_ts").alias("k_ts"),
+                     F.col("log_id").alias("k_log"), F.col("user_email").alias("email"))
+    per_day = (flat.where(F.col("user_id").isNotNull())
+               .groupBy("user_id", "event_date")
+               .agg(F.count_distinct(F.struct(*schemas.EVENT_COLUMNS)).alias("events"),
+                    F.min(first).alias("first")))
+    day = F.col("event_date")
+    sel = day.isNotNull()
+    if f.start is not None:
+        sel = sel & (day >= F.lit(f.start))
+    if f.end is not None:
+        sel = sel & (day <= F.lit(f.end))
+    per_user = (per_day.groupBy("user_id")
+                .agg(F.sum(F.when(sel, F.col("events"))).alias("events"), F.min("first").alias("first"))
+                .where(F.col("events") > 0)
+                .select("user_id", "events", F.col("first.email").alias("user_email")))
+    users = enrich_users(per_user.select("user_id", "user_email"), employees)
+    return per_user.select("user_id", "events").join(users_in_practices(users, f), "user_id", "inner")
+
+
+def _activity_by(per_user: DataFrame, key: str, name: str) -> DataFrame:
+    per = per_user.groupBy(F.col(key).alias(name)).agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count_distinct("user_id").alias("active_users"))
     return per.select(name, "events", "active_users",
                       rounded_ratio(F.col("events"), F.col("active_users"), 1).alias("events_per_user"))
 
 
-def activity_by_practice(events: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
-    """Events, distinct users and events per user for each practice, busiest first."""
-    return (_activity_by(events, users, f, "user_practice", "practice")
+def activity_by_practice(per_user: DataFrame) -> DataFrame:
+    """Events, distinct users and events per user for each practice, busiest first.
+
+    ``per_user`` is ``events_per_user`` (or ``events_per_user_from_feed``)
+    for the filter state.
+    """
+    return (_activity_by(per_user, "user_practice", "practice")
             .orderBy(F.col("events").desc(), F.col("practice").asc()))
 
 
-def activity_by_level(events: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+def activity_by_level(per_user: DataFrame) -> DataFrame:
     """As ``activity_by_practice`` per seniority level, ordered by level as text (NULL first)."""
-    return (_activity_by(events, users, f, "user_level", "level")
+    return (_activity_by(per_user, "user_level", "level")
             .orderBy(F.col("level").asc_nulls_first()))
 
 
-def top_users(events: DataFrame, users: DataFrame, f: Filters = DEFAULT, top: int = TOP_USERS) -> DataFrame:
+def top_users(per_user: DataFrame, top: int = TOP_USERS) -> DataFrame:
     """The ``top`` (email, practice, level, location) groups by events."""
     keys = ["user", "practice", "level", "location"]
-    per = events_per_user(events, users, f).groupBy(
+    per = per_user.groupBy(
         F.col("user_email").alias("user"), F.col("user_practice").alias("practice"),
         F.col("user_level").alias("level"), F.col("user_location").alias("location"),
     ).agg(F.sum("events").cast("bigint").alias("events"))

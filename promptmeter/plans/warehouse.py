@@ -139,6 +139,19 @@ class Warehouse:
             return tables.calls_from_tables(self.api_requests, self.api_errors)
         return tables.build_calls(self.flat_of(config.API_REQUEST, config.API_ERROR), self.prefix)
 
+    def events_per_user(self, f=None) -> DataFrame:
+        """Per user row in the selected practices: the user's event rows in the date range.
+
+        From raw batches in one pass over the feed; from stored tables by
+        joining per-user counts of ``events`` to ``users``.
+        """
+        from promptmeter.operators.filters import DEFAULT
+        from promptmeter.plans import users
+        f = DEFAULT if f is None else f
+        if self.stored:
+            return users.events_per_user(self.events, self.users, f)
+        return users.events_per_user_from_feed(self.flat, self.employees, f)
+
     @cached_property
     def request_facts(self) -> DataFrame:
         """Requests with the user and day of their event: ``log_id, user_id, event_date`` + request columns.

@@ -34,7 +34,8 @@ def _brute_force_sessions(pdf: pd.DataFrame, gap_ms: int) -> set:
     return out
 
 
-def test_gap_sessions_match_a_single_pass_over_each_user(spark):
+@pytest.mark.parametrize("bucket_ms", [60_000, 600_000, 3_600_000])
+def test_gap_sessions_match_a_single_pass_over_each_user(spark, bucket_ms):
     rnd = random.Random(7)
     base = dt.datetime(2026, 2, 2, 0, 0)
     data = []
@@ -47,7 +48,7 @@ def test_gap_sessions_match_a_single_pass_over_each_user(spark):
              ("e3", "s9", "edge", base + dt.timedelta(minutes=60, milliseconds=1)),
              ("e4", None, "edge", base + dt.timedelta(minutes=60, milliseconds=1))]
     df = spark.createDataFrame(data, "log_id string, session_id string, user_id string, event_ts timestamp")
-    got = {tuple(r) for r in gap_sessions(df, 30, bucket_ms=600_000).collect()}
+    got = {tuple(r) for r in gap_sessions(df, 30, bucket_ms=bucket_ms).collect()}
     assert got == _brute_force_sessions(df.toPandas(), 30 * 60_000)
     edge = sorted((r[1], r[3]) for r in got if r[0] == "edge")
     assert [n for _, n in edge] == [2, 2]
@@ -133,3 +134,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         a = sorted(map(tuple, fn(wh).collect()), key=repr)
         c = sorted(map(tuple, fn(rewh).collect()), key=repr)
         assert a == c
+
+
+def test_packing_laws_hold_when_busy_hours_are_split(spark, sf0001):
+    wh = Warehouse.from_source(spark, sf0001)
+    distinct = encode.distinct_log_events(wh.log_events)
+    packed = encode.pack_log_batches(distinct, rows_per_task=7)
+    rows = packed.collect()
+    ids = [e["id"] for r in rows for e in r["logEvents"]]
+    assert len(ids) == len(set(ids)) == distinct.count()
+    for r in rows:
+        keys = [(e["timestamp"], e["id"]) for e in r["logEvents"]]
+        assert 1 <= len(keys) <= 10 and keys == sorted(keys)
+        assert len({k[0] // 3_600_000 for k in keys}) == 1
+
+
+def test_events_clustered_by_day_are_still_distinct(spark, sf0001):
+    from promptmeter.operators import tables
+    wh = Warehouse.from_source(spark, sf0001)
+    a = sorted(map(tuple, tables.build_events(wh.flat).collect()), key=repr)
+    c = sorted(map(tuple, tables.build_events(wh.flat, rows_per_task=5).collect()), key=repr)
+    assert a == c
