@@ -70,8 +70,11 @@ def merge_first_email_states(*states: DataFrame) -> DataFrame:
                                          F.min("k").alias("k"))
 
 
-def enrich_users(first: DataFrame, employees: DataFrame) -> DataFrame:
-    """Left-join first emails to the directory on exact email; repeated directory emails fan out."""
+def enrich_users(first: DataFrame, employees: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join first emails to the directory on exact email; repeated directory emails fan out.
+
+    ``keep`` names extra columns of ``first`` to carry, placed after ``user_id``.
+    """
     emp = employees.select(
         F.col("email").alias("_email"),
         F.col("full_name").alias("user_full_name"),
@@ -80,7 +83,7 @@ def enrich_users(first: DataFrame, employees: DataFrame) -> DataFrame:
         F.col("location").alias("user_location"),
     )
     joined = first.join(emp, first["user_email"] == emp["_email"], "left")
-    return joined.select(*schemas.USER_COLUMNS)
+    return joined.select("user_id", *keep, *schemas.USER_COLUMNS[1:])
 
 
 def build_users(flat: DataFrame, employees: DataFrame) -> DataFrame:

@@ -54,8 +54,7 @@ def events_per_user_from_feed(flat: DataFrame, employees: DataFrame, f: Filters
                 .agg(F.sum(F.when(sel, F.col("events"))).alias("events"), F.min("first").alias("first"))
                 .where(F.col("events") > 0)
                 .select("user_id", "events", F.col("first.email").alias("user_email")))
-    users = enrich_users(per_user.select("user_id", "user_email"), employees)
-    return per_user.select("user_id", "events").join(users_in_practices(users, f), "user_id", "inner")
+    return users_in_practices(enrich_users(per_user, employees, keep=("events",)), f)
 
 
 def _activity_by(per_user: DataFrame, key: str, name: str) -> DataFrame:
