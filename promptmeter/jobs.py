@@ -219,8 +219,7 @@ def prompt_length_histogram(spark: SparkSession, src: str) -> DataFrame:
 
 
 def cost_by_practice(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return users.cost_by_practice(wh.request_facts, wh.users)
+    return users.cost_by_practice(_wh(spark, src).requests_per_user())
 
 
 # --- errors ---------------------------------------------------------------------------------

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmeter import schemas
+from promptmeter import config, schemas
 from promptmeter.config import PROMPT_BIN_WIDTH, PROMPT_LENGTH_LIMIT, TOP_USERS
-from promptmeter.functions import COST_SUM_TYPE, round_half_up, rounded_ratio
+from promptmeter.functions import COST_SUM_TYPE, cost_value, round_half_up, rounded_ratio
+from promptmeter.operators.ingest import body_of
 from promptmeter.operators.filters import DEFAULT, Filters, events_in_range, requests_in_models, users_in_practices
-from promptmeter.operators.tables import enrich_users
+from promptmeter.operators.tables import attr, enrich_users
 
 
 def events_per_user(events: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
@@ -110,18 +111,52 @@ def prompt_length_histogram(prompts: DataFrame, limit: int = PROMPT_LENGTH_LIMIT
             .orderBy("bin_start"))
 
 
-def cost_by_practice(request_facts: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
-    """Chargeback per practice: requests, spend, distinct users and spend per user.
+def requests_per_user(request_facts: DataFrame, users: DataFrame, f: Filters = DEFAULT) -> DataFrame:
+    """Per user row in the selected practices: the user's requests and spend (model filter, date range).
 
-    Requests in the model filter and date range are summed per user first,
-    then joined to user rows in the selected practices.
+    For stored tables: requests are summed per user, then joined to users.
     """
     per_user = (events_in_range(requests_in_models(request_facts, f), f)
                 .where(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("requests"),
                                         F.sum("cost_usd").alias("cost")))
-    joined = per_user.join(users_in_practices(users, f), "user_id", "inner")
-    per = joined.groupBy(F.col("user_practice").alias("practice")).agg(
+    return per_user.join(users_in_practices(users, f), "user_id", "inner")
+
+
+def requests_per_user_from_feed(flat: DataFrame, employees: DataFrame, f: Filters = DEFAULT,
+                                prefix: str = config.BODY_PREFIX) -> DataFrame:
+    """``requests_per_user`` in one pass over parsed events of every kind.
+
+    Requests in the filter are counted and summed per user in the same
+    aggregate that finds the user's first email over all their events.
+    """
+    model = attr("model")
+    day = F.col("event_date")
+    sel = (F.col("body") == F.lit(body_of(config.API_REQUEST, prefix))) & model.isNotNull() & day.isNotNull()
+    if f.models is not None:
+        sel = sel & model.isin(list(f.models))
+    if f.start is not None:
+        sel = sel & (day >= F.lit(f.start))
+    if f.end is not None:
+        sel = sel & (day <= F.lit(f.end))
+    first = F.struct(F.col("event_ts").isNull().alias("k_null"), F.col("event_ts").alias("k_ts"),
+                     F.col("log_id").alias("k_log"), F.col("user_email").alias("email"))
+    per_user = (flat.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.count_if(sel).alias("requests"),
+                     F.sum(F.when(sel, cost_value(attr("cost_usd")))).alias("cost"),
+                     F.min(first).alias("first"))
+                .where(F.col("requests") > 0)
+                .select("user_id", "requests", "cost", F.col("first.email").alias("user_email")))
+    return users_in_practices(enrich_users(per_user, employees, keep=("requests", "cost")), f)
+
+
+def cost_by_practice(per_user: DataFrame) -> DataFrame:
+    """Chargeback per practice: requests, spend, distinct users and spend per user.
+
+    ``per_user`` is ``requests_per_user`` (or ``requests_per_user_from_feed``)
+    for the filter state: spend is summed per user before the join to users.
+    """
+    per = per_user.groupBy(F.col("user_practice").alias("practice")).agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.coalesce(F.sum("cost"), F.lit(0).cast(COST_SUM_TYPE)).alias("cost"),
         F.count_distinct("user_id").alias("users"))

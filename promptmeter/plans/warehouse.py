@@ -152,6 +152,15 @@ class Warehouse:
             return users.events_per_user(self.events, self.users, f)
         return users.events_per_user_from_feed(self.flat, self.employees, f)
 
+    def requests_per_user(self, f=None) -> DataFrame:
+        """Per user row in the selected practices: requests and spend in the filter state."""
+        from promptmeter.operators.filters import DEFAULT
+        from promptmeter.plans import users
+        f = DEFAULT if f is None else f
+        if self.stored:
+            return users.requests_per_user(self.request_facts, self.users, f)
+        return users.requests_per_user_from_feed(self.flat, self.employees, f, self.prefix)
+
     @cached_property
     def request_facts(self) -> DataFrame:
         """Requests with the user and day of their event: ``log_id, user_id, event_date`` + request columns.

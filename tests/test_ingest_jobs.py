@@ -27,8 +27,10 @@ def test_stored_warehouse_answers_like_the_raw_feed(spark, sf001):
     st = Warehouse.read(spark, root, employees=raw.employees)
     assert _sorted(models.model_scorecard(st.calls)) == _sorted(models.model_scorecard(raw.calls))
     assert _sorted(trends.daily_activity(st.events)) == _sorted(trends.daily_activity(raw.events))
-    assert _sorted(users.cost_by_practice(st.request_facts, st.users)) == _sorted(
-        users.cost_by_practice(raw.request_facts, raw.users))
+    assert _sorted(users.cost_by_practice(st.requests_per_user())) == _sorted(
+        users.cost_by_practice(raw.requests_per_user()))
+    assert _sorted(users.activity_by_level(st.events_per_user())) == _sorted(
+        users.activity_by_level(raw.events_per_user()))
 
 
 def test_users_merge_is_order_free_and_idempotent(spark, sf0001):
