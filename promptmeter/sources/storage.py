@@ -40,23 +40,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, cluster: bool = False) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Used for one micro-batch's rows or results, which are bounded in size, so
-    rows are clustered by partition value first: one file per partition
-    instead of one per task and partition.
+    ``cluster`` first gathers each partition value's rows in one task (one
+    file per partition); use it only for small results such as per-day
+    aggregates, never for raw rows, where one value may hold most of them.
     """
-    (df.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if cluster:
+        df = df.repartition(partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append one micro-batch's rows, clustered by partition value as in ``overwrite_partitions``."""
+    w = df.write.mode("append")
     if partition_by:
-        df.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
-    else:
-        df.write.mode("append").parquet(path)
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
 
 
 def new_run(root: str) -> str:

@@ -3,8 +3,10 @@
 Every micro-batch (``process``) is applied with writes that are idempotent
 for its batch id, so replaying a batch after a crash changes nothing:
 
-* per-kind tables and rejects: every delivered copy, written to the
-  partition ``_batch=<id>`` with dynamic overwrite (a replay rewrites it);
+* per-kind rows (one table, a ``_kind`` column, sorted by kind so readers
+  of one kind skip the others' row groups) and rejects: every delivered copy,
+  written to the partition ``_batch=<id>`` with dynamic overwrite (a replay
+  rewrites it);
 * events: the batch's distinct event rows minus rows already stored, found
   by a null-safe anti-join that reads only the days the batch touches;
 * calls: requests and errors, one row per log id, merged the same way;
@@ -80,8 +82,8 @@ class IncrementalWarehouse:
 
     def kind_table(self, name: str) -> DataFrame:
         empty = tables.KIND_TABLES[name](_empty_flat(self.spark), self.prefix)
-        df = self._read(f"kinds/{name}")
-        return empty if df is None else df.select(*empty.columns)
+        df = self._read("kinds")
+        return empty if df is None else df.where(F.col("_kind") == name).select(*empty.columns)
 
     def rejects(self) -> DataFrame:
         df = self._read("rejects")
@@ -126,9 +128,12 @@ class IncrementalWarehouse:
         tag = F.lit(batch_id).cast("long").alias("_batch")
         storage.overwrite_partitions(ingest.rejected(parsed).select("*", tag), self.path("rejects"), "_batch")
         flat = ingest.well_formed(parsed, self.prefix)
+        kinds = None
         for name, build in tables.KIND_TABLES.items():
-            rows = build(flat, self.prefix).select("*", tag)
-            storage.overwrite_partitions(rows, self.path(f"kinds/{name}"), "_batch")
+            rows = build(flat, self.prefix).withColumn("_kind", F.lit(name))
+            kinds = rows if kinds is None else kinds.unionByName(rows, allowMissingColumns=True)
+        storage.overwrite_partitions(kinds.select("*", tag).sortWithinPartitions("_kind"),
+                                     self.path("kinds"), "_batch")
 
         new_events = tables.build_events(flat)
         days = [r[0] for r in new_events.select("event_date").distinct().collect()]
@@ -189,7 +194,8 @@ class IncrementalWarehouse:
         daily = ev.groupBy(F.col("event_date").alias("day")).agg(
             F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("active_users"),
             F.count_distinct("session_id").alias("active_sessions"))
-        storage.overwrite_partitions(daily.withColumn("_day", F.col("day")), self.path("daily_activity"), "_day")
+        storage.overwrite_partitions(daily.withColumn("_day", F.col("day")), self.path("daily_activity"), "_day",
+                                     cluster=True)
 
     def _refresh_cost_windows(self, days: list) -> None:
         calls = self._days_of("calls", days)
@@ -202,7 +208,7 @@ class IncrementalWarehouse:
             F.coalesce(F.sum("cost_usd"), F.lit(0)).cast(COST_SUM_TYPE).alias("cost_usd"))
         out = per.select("model", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                          "requests", "cost_usd", F.to_date("window_start").alias("_day"))
-        storage.overwrite_partitions(out, self.path("model_cost_windows"), "_day")
+        storage.overwrite_partitions(out, self.path("model_cost_windows"), "_day", cluster=True)
 
     def _refresh_error_windows(self, days: list) -> None:
         calls = self._days_of("calls", days)
@@ -215,7 +221,7 @@ class IncrementalWarehouse:
         out = per.select("window_start", "requests", "errors",
                          rounded_ratio(F.col("errors") * 100, F.greatest(F.col("requests"), F.lit(1)), 2)
                          .alias("error_rate_pct"), F.to_date("window_start").alias("_day"))
-        storage.overwrite_partitions(out, self.path("error_rate_windows"), "_day")
+        storage.overwrite_partitions(out, self.path("error_rate_windows"), "_day", cluster=True)
 
     def _refresh_gap_sessions(self, new_events: DataFrame, batch_id: int) -> None:
         """Recompute the sessions of the users in this batch around its new events.
