@@ -96,6 +96,9 @@ class Warehouse:
     def _table(self, name: str, build) -> DataFrame:
         return self._stored(name) if self.stored else build()
 
+    def _kind_table(self, name: str, kind: str) -> DataFrame:
+        return self._table(name, lambda: tables.KIND_TABLES[name](self.flat_of(kind), self.prefix))
+
     @cached_property
     def events(self) -> DataFrame:
         return self._table("events", lambda: tables.build_events(self.flat))
@@ -114,23 +117,23 @@ class Warehouse:
 
     @cached_property
     def user_prompts(self) -> DataFrame:
-        return self._table("user_prompts", lambda: tables.build_user_prompts(self.flat_of(config.USER_PROMPT), self.prefix))
+        return self._kind_table("user_prompts", config.USER_PROMPT)
 
     @cached_property
     def api_requests(self) -> DataFrame:
-        return self._table("api_requests", lambda: tables.build_api_requests(self.flat_of(config.API_REQUEST), self.prefix))
+        return self._kind_table("api_requests", config.API_REQUEST)
 
     @cached_property
     def tool_decisions(self) -> DataFrame:
-        return self._table("tool_decisions", lambda: tables.build_tool_decisions(self.flat_of(config.TOOL_DECISION), self.prefix))
+        return self._kind_table("tool_decisions", config.TOOL_DECISION)
 
     @cached_property
     def tool_results(self) -> DataFrame:
-        return self._table("tool_results", lambda: tables.build_tool_results(self.flat_of(config.TOOL_RESULT), self.prefix))
+        return self._kind_table("tool_results", config.TOOL_RESULT)
 
     @cached_property
     def api_errors(self) -> DataFrame:
-        return self._table("api_errors", lambda: tables.build_api_errors(self.flat_of(config.API_ERROR), self.prefix))
+        return self._kind_table("api_errors", config.API_ERROR)
 
     @cached_property
     def calls(self) -> DataFrame:

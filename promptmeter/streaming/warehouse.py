@@ -206,8 +206,9 @@ class IncrementalWarehouse:
         per = req.groupBy("model", start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("requests"),
             F.coalesce(F.sum("cost_usd"), F.lit(0)).cast(COST_SUM_TYPE).alias("cost_usd"))
-        out = per.select("model", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                         "requests", "cost_usd", F.to_date("window_start").alias("_day"))
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        out = per.select("model", "window_start", end.alias("window_end"), "requests", "cost_usd",
+                         F.to_date("window_start").alias("_day"))
         storage.overwrite_partitions(out, self.path("model_cost_windows"), "_day", cluster=True)
 
     def _refresh_error_windows(self, days: list) -> None:
