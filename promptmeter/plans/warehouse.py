@@ -11,8 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+
 from promptmeter import config, schemas
 from promptmeter.operators import ingest, tables
+from promptmeter.operators.filters import DEFAULT, Filters
+from promptmeter.plans import users as user_plans
 from promptmeter.sources import read_employees, read_log_batches, read_tool_groups, source_path, storage
 
 TABLES = ("users", "sessions", "resources", "events", "user_prompts", "api_requests",
@@ -142,27 +145,23 @@ class Warehouse:
             return tables.calls_from_tables(self.api_requests, self.api_errors)
         return tables.build_calls(self.flat_of(config.API_REQUEST, config.API_ERROR), self.prefix)
 
-    def events_per_user(self, f=None) -> DataFrame:
+    def events_per_user(self, f: Filters | None = None) -> DataFrame:
         """Per user row in the selected practices: the user's event rows in the date range.
 
         From raw batches in one pass over the feed; from stored tables by
         joining per-user counts of ``events`` to ``users``.
         """
-        from promptmeter.operators.filters import DEFAULT
-        from promptmeter.plans import users
         f = DEFAULT if f is None else f
         if self.stored:
-            return users.events_per_user(self.events, self.users, f)
-        return users.events_per_user_from_feed(self.flat, self.employees, f)
+            return user_plans.events_per_user(self.events, self.users, f)
+        return user_plans.events_per_user_from_feed(self.flat, self.employees, f)
 
-    def requests_per_user(self, f=None) -> DataFrame:
+    def requests_per_user(self, f: Filters | None = None) -> DataFrame:
         """Per user row in the selected practices: requests and spend in the filter state."""
-        from promptmeter.operators.filters import DEFAULT
-        from promptmeter.plans import users
         f = DEFAULT if f is None else f
         if self.stored:
-            return users.requests_per_user(self.request_facts, self.users, f)
-        return users.requests_per_user_from_feed(self.flat, self.employees, f, self.prefix)
+            return user_plans.requests_per_user(self.request_facts, self.users, f)
+        return user_plans.requests_per_user_from_feed(self.flat, self.employees, f, self.prefix)
 
     @cached_property
     def request_facts(self) -> DataFrame:

@@ -121,6 +121,7 @@ def test_counts_are_truncated_and_junk_is_null(spark):
 
 def test_rejects_are_quarantined_and_strict_ingest_fails(spark):
     good = b.prompt("1", "2026-02-02T10:00:00.000Z")
+    # made-up corrupted messages: a truncated JSON text and impossible or empty timestamps
     bad_json = b.event("2", "2026-02-02T10:00:00.000Z", '{"body": "code_agent.user_prompt", "attri')
     bad_ts = b.event("3", "2026-02-02T10:00:00.000Z", b.message("user_prompt", "2026-13-40T99:00:00Z"))
     empty_ts = b.event("4", "2026-02-02T10:00:00.000Z", b.message("user_prompt", ""))
