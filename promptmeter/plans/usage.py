@@ -18,28 +18,37 @@ def _is(kind: str, prefix: str):
 def session_summary(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
     """One row per client session id: user, time span, distinct-event counts, spend and versions.
 
-    Redelivered copies are collapsed per (session, log id) first; the
-    per-session roll-up then merges partial aggregates, so a very long
-    session never has to fit in one task.
+    Redelivered copies are collapsed per (session, log id) first, keeping the
+    set of client versions the copies carry (almost always one). Each set is
+    then unnested with the event's counts on its first element only, so the
+    per-session roll-up counts events once and versions exactly, in one pass
+    over the feed. Both aggregates merge partially, so a very long session
+    never has to fit in one task.
     """
     s = flat.where(F.col("session_id").isNotNull())
     per_event = s.groupBy("session_id", "log_id").agg(
         F.min("user_id").alias("u"), F.min("event_ts").alias("t0"), F.max("event_ts").alias("t1"),
         *[F.max(_is(k, prefix).cast("int")).alias(k) for k in
           (config.USER_PROMPT, config.API_REQUEST, config.API_ERROR, config.TOOL_RESULT)],
-        F.max(F.when(_is(config.API_REQUEST, prefix), cost_value(attr("cost_usd")))).alias("c"))
-    per_session = per_event.groupBy("session_id").agg(
+        F.max(F.when(_is(config.API_REQUEST, prefix), cost_value(attr("cost_usd")))).alias("c"),
+        F.collect_set("scope_version").alias("vs"))
+    versions = F.when(F.size("vs") > 0, F.col("vs")).otherwise(F.array(F.lit(None).cast("string")))
+    rows = per_event.select("*", F.posexplode(versions).alias("_pos", "_version"))
+    head = F.col("_pos") == 0
+
+    def once(c: str):
+        return F.sum(F.when(head, F.col(c)))
+
+    per_session = rows.groupBy("session_id").agg(
         F.min("u").alias("user_id"), F.min("t0").alias("start_ts"), F.max("t1").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum(config.USER_PROMPT).cast("bigint").alias("prompts"),
-        F.sum(config.API_REQUEST).cast("bigint").alias("requests"),
-        F.sum(config.API_ERROR).cast("bigint").alias("errors"),
-        F.sum(config.TOOL_RESULT).cast("bigint").alias("tool_results"),
-        F.coalesce(F.sum("c"), F.lit(0)).cast(COST_SUM_TYPE).alias("cost_usd"))
-    versions = (s.where(F.col("scope_version").isNotNull()).select("session_id", "scope_version").distinct()
-                .groupBy("session_id").agg(F.count(F.lit(1)).alias("versions")))
-    return (per_session.join(versions, "session_id", "left")
-            .select(*per_session.columns, F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions")))
+        F.count_if(head).alias("events"),
+        once(config.USER_PROMPT).cast("bigint").alias("prompts"),
+        once(config.API_REQUEST).cast("bigint").alias("requests"),
+        once(config.API_ERROR).cast("bigint").alias("errors"),
+        once(config.TOOL_RESULT).cast("bigint").alias("tool_results"),
+        F.coalesce(once("c"), F.lit(0)).cast(COST_SUM_TYPE).alias("cost_usd"),
+        F.count_distinct("_version").alias("versions"))
+    return per_session
 
 
 def user_daily_usage(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
