@@ -188,8 +188,7 @@ def tool_group_usage(spark: SparkSession, src: str) -> DataFrame:
 
 
 def tool_decision_funnel(spark: SparkSession, src: str) -> DataFrame:
-    wh = _wh(spark, src)
-    return tools.tool_decision_funnel(wh.tool_decisions, wh.tool_results)
+    return tools.tool_decision_funnel(_wh(spark, src).tool_events)
 
 
 def approx_tool_latency_percentiles(spark: SparkSession, src: str) -> DataFrame:

@@ -237,3 +237,23 @@ def calls_from_tables(requests: DataFrame, errors: DataFrame) -> DataFrame:
     r = requests.withColumn("kind", F.lit(config.API_REQUEST))
     e = errors.withColumn("kind", F.lit(config.API_ERROR))
     return r.unionByName(e, allowMissingColumns=True).select(*CALL_COLUMNS)
+
+
+def build_tool_events(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFrame:
+    """Tool decisions and results in one frame: ``log_id, kind, tool_name, decision, success``."""
+    dec, res_ = body_of(config.TOOL_DECISION, prefix), body_of(config.TOOL_RESULT, prefix)
+    return flat.where(F.col("body").isin(dec, res_)).select(
+        "log_id",
+        F.when(F.col("body") == dec, F.lit(config.TOOL_DECISION)).otherwise(F.lit(config.TOOL_RESULT)).alias("kind"),
+        attr("tool_name").alias("tool_name"),
+        F.when(F.col("body") == dec, attr("decision")).alias("decision"),
+        F.when(F.col("body") == res_, attr("success")).alias("success"))
+
+
+def tool_events_from_tables(decisions: DataFrame, results: DataFrame) -> DataFrame:
+    """``build_tool_events`` over stored ``tool_decisions`` and ``tool_results`` tables."""
+    d = decisions.select("log_id", F.lit(config.TOOL_DECISION).alias("kind"), "tool_name", "decision",
+                         F.lit(None).cast("string").alias("success"))
+    r = results.select("log_id", F.lit(config.TOOL_RESULT).alias("kind"), "tool_name",
+                       F.lit(None).cast("string").alias("decision"), "success")
+    return d.unionByName(r)

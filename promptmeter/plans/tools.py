@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.config import TOP_TOOLS
+from promptmeter.config import TOOL_DECISION, TOOL_RESULT, TOP_TOOLS
 from promptmeter.functions import ieq, rounded_ratio
 
 
@@ -66,25 +66,22 @@ def tool_group_usage(stats: DataFrame, groups: DataFrame) -> DataFrame:
             .orderBy(F.col("runs").desc(), F.col("tool_group").asc_nulls_first()))
 
 
-def tool_decision_funnel(decisions: DataFrame, results: DataFrame) -> DataFrame:
+def tool_decision_funnel(tool_events: DataFrame) -> DataFrame:
     """Per tool: decisions, accepts, rejects, runs and successes with accept and success rates.
 
-    Decisions and results are aggregated per tool separately, then combined
-    with a full outer join of the two small aggregates (NULL tool kept as a group).
+    ``tool_events`` holds decisions and results together (``kind``,
+    ``tool_name``, ``decision``, ``success``), so the funnel is one aggregate
+    per tool over one scan; the NULL tool name is a group of its own.
     """
-    d = decisions.groupBy(F.col("tool_name").alias("t")).agg(
-        F.count(F.lit(1)).alias("decisions"),
-        F.count_if(ieq(F.col("decision"), "accept")).alias("accepted"),
-        F.count_if(ieq(F.col("decision"), "reject")).alias("rejected"))
-    r = results.groupBy(F.col("tool_name").alias("u")).agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_if(ieq(F.col("success"), "true")).alias("successes"))
-    j = d.join(r, d["t"].eqNullSafe(r["u"]), "full_outer")
-    zero = F.lit(0).cast("bigint")
-    out = j.select(
-        F.coalesce("t", "u").alias("tool_name"),
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ("decisions", "accepted", "rejected", "runs", "successes")])
-    return out.select(
+    is_dec = F.col("kind") == F.lit(TOOL_DECISION)
+    is_res = F.col("kind") == F.lit(TOOL_RESULT)
+    per = tool_events.groupBy("tool_name").agg(
+        F.count_if(is_dec).alias("decisions"),
+        F.count_if(is_dec & ieq(F.col("decision"), "accept")).alias("accepted"),
+        F.count_if(is_dec & ieq(F.col("decision"), "reject")).alias("rejected"),
+        F.count_if(is_res).alias("runs"),
+        F.count_if(is_res & ieq(F.col("success"), "true")).alias("successes"))
+    return per.select(
         "*",
         rounded_ratio(F.col("accepted") * 100, F.col("decisions"), 2).alias("accept_rate_pct"),
         rounded_ratio(F.col("successes") * 100, F.col("runs"), 2).alias("success_rate_pct"),

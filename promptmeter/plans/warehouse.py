@@ -145,6 +145,13 @@ class Warehouse:
             return tables.calls_from_tables(self.api_requests, self.api_errors)
         return tables.build_calls(self.flat_of(config.API_REQUEST, config.API_ERROR), self.prefix)
 
+    @cached_property
+    def tool_events(self) -> DataFrame:
+        """Tool decisions and results together (see ``tables.build_tool_events``)."""
+        if self.stored:
+            return tables.tool_events_from_tables(self.tool_decisions, self.tool_results)
+        return tables.build_tool_events(self.flat_of(config.TOOL_DECISION, config.TOOL_RESULT), self.prefix)
+
     def events_per_user(self, f: Filters | None = None) -> DataFrame:
         """Per user row in the selected practices: the user's event rows in the date range.
 
