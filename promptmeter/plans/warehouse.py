@@ -62,8 +62,8 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame:
         path = f"{self.stored.rstrip('/')}/{name}"
         if name == "events":
-            return (self.spark.read.option("basePath", path).parquet(path)
-                    .select(*schemas.EVENT_COLUMNS))
+            # the day is a partition column; give its type rather than infer it from folder names
+            return self.spark.read.schema(schemas.EVENTS_DDL).parquet(path).select(*schemas.EVENT_COLUMNS)
         return self.spark.read.parquet(path)
 
     @property

@@ -61,3 +61,6 @@ USER_COLUMNS = ("user_id", "user_email", "user_full_name", "user_practice", "use
 
 SESSION_COLUMNS = ("session_id", "terminal_type", "user_id", "organization_id", "scope_version",
                    "resource_user_serial")
+
+EVENTS_DDL = ("log_id string, session_id string, user_id string, event_ts timestamp, event_name string, "
+              "scope_version string, event_date date")

@@ -22,8 +22,6 @@ partitioned by day, so a batch three days late rewrites three-day-old days.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +73,9 @@ class IncrementalWarehouse:
             raise
 
     def events(self) -> DataFrame:
-        df = self._read("events")
-        if df is None:
-            return self.spark.createDataFrame([], _events_schema())
-        return df.select(*schemas.EVENT_COLUMNS)
+        if self._read("events") is None:
+            return self.spark.createDataFrame([], schemas.EVENTS_DDL)
+        return self.spark.read.schema(schemas.EVENTS_DDL).parquet(self.path("events")).select(*schemas.EVENT_COLUMNS)
 
     def kind_table(self, name: str) -> DataFrame:
         empty = tables.KIND_TABLES[name](_empty_flat(self.spark), self.prefix)
@@ -265,12 +262,6 @@ class IncrementalWarehouse:
         storage.overwrite_partitions(staged, self.path("gap_sessions"), "_day")
 
 
-@functools.cache
-def _events_schema() -> str:
-    return ("log_id string, session_id string, user_id string, event_ts timestamp, event_name string, "
-            "scope_version string, event_date date")
-
-
 def _empty_flat(spark: SparkSession) -> DataFrame:
     from pyspark.sql import types as T
     s = T.StringType()
@@ -286,33 +277,21 @@ def _empty_flat(spark: SparkSession) -> DataFrame:
 
 
 def run(spark: SparkSession, stream: DataFrame, warehouse: IncrementalWarehouse, checkpoint: str,
-        available_now: bool = True, max_batches: int | None = None):
-    """Run the stream into ``warehouse`` until the input is drained (or ``max_batches`` were applied).
+        available_now: bool = True):
+    """Run the stream into ``warehouse``; with ``available_now``, until the input present now is drained.
 
     Progress is saved in ``checkpoint``; starting again with the same
-    checkpoint resumes after the last committed micro-batch.
+    checkpoint resumes after the last committed micro-batch, and a batch that
+    was applied but not committed is applied again without effect.
     """
-    done = {"n": 0}
-
-    def each(df: DataFrame, batch_id: int) -> None:
-        if max_batches is not None and done["n"] >= max_batches:
-            raise _Stop()
-        warehouse.process(df, batch_id)
-        done["n"] += 1
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = (stream.writeStream.foreachBatch(warehouse.process)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     q = writer.start()
-    try:
+    if available_now:
         q.awaitTermination()
-    except Exception as exc:
-        if max_batches is None or "_Stop" not in str(exc):
-            raise
     return q
 
 
-class _Stop(Exception):
-    """Raised inside a micro-batch to stop a bounded run before the batch is applied."""
-
-
 __all__ = ["IncrementalWarehouse", "run", "DERIVED", "KIND_TABLES"]

@@ -8,20 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmeter import jobs, session
+from promptmeter.sources import read_log_batches
 from promptmeter.streaming import source
 from promptmeter.streaming.warehouse import DERIVED, IncrementalWarehouse, run
 
 
-def _landing(folder: str, parts: int) -> str:
-    """Split the stored log batches into ``parts`` files in stored order, oldest first."""
+def _land(folder: str, out: str, parts: int, first: int, last: int) -> None:
+    """Land files ``first``..``last - 1`` of the stored log batches split into ``parts`` in stored order."""
     table = pq.read_table(os.path.join(folder, "log_batches.parquet"))
-    out = tempfile.mkdtemp(prefix="landing-")
     step = -(-table.num_rows // parts)
-    for i in range(parts):
+    for i in range(first, last):
         path = os.path.join(out, f"part-{i:04d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    return out
 
 
 def _same(a, b):
@@ -33,7 +32,7 @@ def _same(a, b):
 @pytest.fixture(scope="module")
 def streamed(spark, sf0001):
     from promptmeter.sources import read_employees, source_path
-    landing = _landing(sf0001, 5)
+    landing = tempfile.mkdtemp(prefix="landing-")
     root = session.work_dir(spark, "stream-test")
     emp = read_employees(spark, source_path(sf0001, "employees"))
     wh = IncrementalWarehouse(spark, f"{root}/tables", employees=emp, derived=DERIVED)
@@ -41,9 +40,13 @@ def streamed(spark, sf0001):
     def stream():
         return source.read_log_batch_stream(spark, landing, max_files_per_trigger=1)
 
-    run(spark, stream(), wh, f"{root}/checkpoint", max_batches=2)
+    # two files arrive, the job drains them and stops; three more arrive and it resumes
+    _land(sf0001, landing, 5, 0, 2)
     run(spark, stream(), wh, f"{root}/checkpoint")
+    _land(sf0001, landing, 5, 2, 5)
     run(spark, stream(), wh, f"{root}/checkpoint")
+    # a micro-batch applied again (as after a crash before its commit) changes nothing
+    wh.process(read_log_batches(spark, os.path.join(landing, "part-0004.parquet")), 4)
     return wh
 
 
