@@ -20,8 +20,6 @@ from promptmeter import config, schemas, session
 from promptmeter.operators import ingest, tables
 from promptmeter.sources import storage, write_table
 
-TABLE_ORDER = ("users", "sessions", "resources", "events", "user_prompts", "api_requests",
-               "tool_decisions", "tool_results", "api_errors")
 REJECTS = "rejects"
 
 
@@ -50,7 +48,7 @@ def parse_once(spark: SparkSession, batches: DataFrame, prefix: str = config.BOD
 
 
 def build_all(flat: DataFrame, employees: DataFrame, prefix: str = config.BODY_PREFIX) -> dict[str, DataFrame]:
-    """The nine warehouse tables as lazy DataFrames over one flat frame."""
+    """The nine warehouse tables as lazy DataFrames over one flat frame, in writing order."""
     return {
         "users": tables.build_users(flat, employees),
         "sessions": tables.build_sessions(flat),
@@ -83,14 +81,22 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
         if n:
             raise RejectedEventsError(n)
     flat = parsed.where(F.col("reject_reason").isNull()).select(*schemas.FLAT_COLUMNS)
-    root = storage.new_run(target)
     built = build_all(flat, employees, prefix)
+    built["events"] = tables.build_events(flat, rows_per_task)
+    built[REJECTS] = rejects
+    return write_tables(spark, built, target)
+
+
+def write_tables(spark: SparkSession, built: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write tables as one new committed run under ``target``; return ``table, rows`` as written.
+
+    ``events`` is partitioned by day. Counts come from metrics observed while
+    writing, so no table is read back to count it.
+    """
+    root = storage.new_run(target)
     counts = []
-    for name in TABLE_ORDER:
-        df, part = built[name], ()
-        if name == "events":
-            df, part = tables.build_events(flat, rows_per_task), ("event_date",)
+    for name, df in built.items():
+        part = ("event_date",) if name == "events" else ()
         counts.append((name, _write_counted(df, f"{root}/{name}", part)))
-    counts.append((REJECTS, _write_counted(rejects, f"{root}/{REJECTS}")))
     storage.commit_run(spark, root)
     return spark.createDataFrame(counts, "table string, rows bigint")

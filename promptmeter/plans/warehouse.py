@@ -182,3 +182,8 @@ class Warehouse:
             return self.api_requests.join(ev, "log_id", "left")
         return tables.build_api_requests(self.flat_of(config.API_REQUEST), self.prefix,
                                          carry=("user_id", "event_date"))
+
+
+def read_tables(spark: SparkSession, folder: str, employees: DataFrame | None = None) -> Warehouse:
+    """The newest committed warehouse under ``folder`` (see ``Warehouse.read``)."""
+    return Warehouse.read(spark, folder, employees=employees)
