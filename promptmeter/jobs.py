@@ -303,6 +303,10 @@ def session_summary(spark: SparkSession, src: str) -> DataFrame:
     return usage.session_summary(_wh(spark, src).flat)
 
 
+def session_cost_distribution(spark: SparkSession, src: str) -> DataFrame:
+    return usage.session_cost_distribution(usage.session_summary(_wh(spark, src).flat))
+
+
 def user_daily_usage(spark: SparkSession, src: str) -> DataFrame:
     return usage.user_daily_usage(_wh(spark, src).flat)
 

@@ -83,3 +83,22 @@ def event_type_summary(flat: DataFrame) -> DataFrame:
         F.sum(F.coalesce(cost_value(attr("cost_usd")), F.lit(0).cast("decimal(28,12)"))).alias("cost_usd"))
     return (per.select("body", "n", F.col("cost_usd").cast("decimal(38,12)").alias("cost_usd"))
             .orderBy(F.col("n").desc(), F.col("body").asc()))
+
+
+def session_cost_distribution(sessions: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Spend per client session: count, mean, approximate p50 / p90 / p99 and maximum.
+
+    ``sessions`` is ``session_summary``. The percentiles come from one
+    mergeable sketch (rank error at most ``1 / accuracy``), so sizing
+    per-session budgets needs no sort of all sessions.
+    """
+    cost = F.col("cost_usd").cast("double")
+    q = F.percentile_approx(cost, [0.5, 0.9, 0.99], accuracy)
+    agg = sessions.agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("requests") > 0).alias("sessions_with_requests"),
+        F.avg(cost).alias("mean_cost_usd"), q.alias("_q"), F.max(cost).alias("max_cost_usd"))
+    return agg.select("sessions", "sessions_with_requests", "mean_cost_usd",
+                      *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50_cost_usd", "p90_cost_usd",
+                                                                       "p99_cost_usd"))],
+                      "max_cost_usd")

@@ -45,3 +45,15 @@ def test_tool_latency_percentiles_have_small_rank_error(spark, sf001):
         assert r["n"] == len(d)
         for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms")):
             assert _rank_ok(d, r[col], q), (r["tool_name"], col)
+
+
+def test_session_cost_percentiles_have_small_rank_error(spark, sf001):
+    from promptmeter.plans import usage
+    from promptmeter.plans.warehouse import Warehouse
+    sessions = usage.session_summary(Warehouse.from_source(spark, sf001).flat)
+    costs = np.array([float(r["cost_usd"]) for r in sessions.select("cost_usd").collect()])
+    r = jobs.session_cost_distribution(spark, sf001).collect()[0]
+    assert r["sessions"] == len(costs)
+    assert np.isclose(r["mean_cost_usd"], costs.mean()) and np.isclose(r["max_cost_usd"], costs.max())
+    for q, col in ((0.5, "p50_cost_usd"), (0.9, "p90_cost_usd"), (0.99, "p99_cost_usd")):
+        assert _rank_ok(costs, r[col], q), col
