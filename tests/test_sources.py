@@ -41,3 +41,10 @@ def test_malformed_jsonl_line_fails_unless_lenient(spark):
 def test_reading_a_missing_warehouse_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         Warehouse.read(spark, tempfile.mkdtemp(prefix="empty-warehouse-"))
+
+
+def test_command_line_lists_every_job():
+    from promptmeter.__main__ import job_names, main
+    names = job_names()
+    assert "model_scorecard" in names and "streaming_daily_activity" in names
+    assert main(["--list"]) == 0
