@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from promptmeter.llm import bpe, decontaminate, line_dedup, near_dups, token_counts
+from promptmeter.llm import bpe, decontaminate, line_dedup, near_dups, quality, token_counts, warc
+from promptmeter.session import work_dir
 
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
@@ -68,3 +69,26 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned without the fifth of the labels that is held out."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    voters = quality.fit_voters(docs, _read(spark, folder, "labels").where(~held_out))
+    scored = quality.score_quality(docs, voters)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and tell responses from revisits."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(_read(spark, folder, "pages"), path)
+    captures = warc.assemble(warc.read_archives(spark, path))
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r":(-?\d+):", 1).cast("long")
+
+    return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                           F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+                           F.col("request.uri").alias("requested"), F.size("metadata").alias("n_metadata"))
