@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from promptmeter.llm import bpe, decontaminate, line_dedup, near_dups, quality, token_counts, warc
+from promptmeter.llm import bpe, decontaminate, fingerprints, line_dedup, near_dups, quality, token_counts, url_filter, warc
+from promptmeter.llm.successors import slice_by_id
 from promptmeter.session import work_dir
 
 
@@ -92,3 +93,40 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                            F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
                            F.col("request.uri").alias("requested"), F.size("metadata").alias("n_metadata"))
+
+
+CRAWL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's URL, by the crawl rules or else the learned filter."""
+    model = url_filter.fit_filter(url_filter.example_urls(spark))
+    pages = _read(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, CRAWL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-rewritten copy, with their likeness.
+
+    The copy ends in the beginning of the next document by descending id. How
+    alike fingerprints find a document, its copy and the next document shows
+    how far they can be trusted on the corpus.
+    """
+    docs = _read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sliced, following = slice_by_id(docs)
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("_next", F.lit(1), half))
+    texts = (sliced.withColumns({"_next": F.lead("text").over(following), "n_chars": F.length("text").cast("long")})
+             .withColumn("edited", F.when(F.col("_border"), "").otherwise(edited)))
+    printed = fingerprints.add_fingerprint(fingerprints.add_fingerprint(texts, "text"), "edited", "edited_fingerprint")
+    return (printed.withColumn("edited_sha256", _sha256(F.col("edited")))
+            .select("_slice", "_border", "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint")
+            .withColumn("_next", F.lead("fingerprint").over(following)).where(~F.col("_border"))
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                    fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                    fingerprints.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next")))
