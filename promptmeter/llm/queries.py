@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from promptmeter.llm import bpe, decontaminate, fingerprints, line_dedup, near_dups, quality, token_counts, url_filter, warc
+from promptmeter.llm import bpe, decontaminate, fingerprints, line_dedup, near_dups, pii, quality, token_counts, url_filter, warc
 from promptmeter.llm.successors import slice_by_id
 from promptmeter.session import work_dir
 
@@ -20,9 +20,13 @@ from promptmeter.session import work_dir
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    # Workers that Spark starts beside the driver import this package from where the driver did.
+def use_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where the driver did."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+
+
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    use_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -130,3 +134,17 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     fingerprints.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind and the places of all spans."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_numbers(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, pii.PATTERNS), _sha256(listed("base_spans")).alias("base_sha256"), listed("spans").alias("spans"))

@@ -19,7 +19,6 @@ from promptmeter.llm.text import ascii_lower
 
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
-BLOCK_FROM = 0.2  # probability from which a URL is blocked; unknown host names pull all of them down
 
 # Invented hosts of the kinds that crawls leave out, and of ordinary sites.
 BLOCKED = """
@@ -77,9 +76,12 @@ def _grams(host: Column, path: Column) -> Column:
 
     def of(text: Column, mark: str) -> Column:
         text = F.concat(F.lit(mark), text, F.lit(mark))
-        grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
-                             lambda at, size=size: F.concat(F.lit(mark), F.substring(text, at, F.lit(size)))) for size in GRAM_SIZES]
-        return F.concat(*grams)
+
+        def grams(size: int) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+            return F.transform(starts, lambda at: F.concat(F.lit(mark), F.substring(text, at, F.lit(size))))
+
+        return F.concat(*map(grams, GRAM_SIZES))
 
     return F.array_distinct(F.concat(of(host, "^"), of(path, "|")))
 
@@ -92,7 +94,7 @@ def fit_filter(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=[
         HashingTF(inputCol="_grams", outputCol="_counts", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_counts", labelCol="label", predictionCol="_blocked", probabilityCol="_probability",
-                           rawPredictionCol="_raw", regParam=0.03, threshold=BLOCK_FROM, maxIter=50)]).fit(rows)
+                           rawPredictionCol="_raw", regParam=0.01, maxIter=50)]).fit(rows)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: PipelineModel, url_col: str = "url") -> DataFrame:
