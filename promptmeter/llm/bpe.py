@@ -10,6 +10,7 @@ the word before it.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 
 from promptmeter.llm.token_counts import SEPARATORS, load
 
-CACHE_RUNS = 600_000
-SLICE = 2_000  # texts whose new words are encoded together
+CACHE_RUNS, CACHE_WORDS = 400_000, 600_000
+SLICE = 1_500  # texts whose new words are encoded together
 
 
 class TrieEncoder:
@@ -33,10 +34,15 @@ class TrieEncoder:
         model = json.loads(tokenizer.to_str())["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
-        merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.rank = {(a, b): n for n, (a, b) in enumerate(merges)}
+        self.rank: dict[tuple[str, str], int] = {}
+        self.parts: dict[str, tuple[str, str]] = {}
+        for n, merge in enumerate(model["merges"]):
+            pair = tuple(merge.split(" ") if isinstance(merge, str) else merge)
+            self.rank[pair] = n
+            self.parts[pair[0] + pair[1]] = pair
         self.longest = max(map(len, self.vocabulary))
         self._fits: dict[tuple[str, str], bool] = {}
+        self._stable: dict[str, bool] = {"": True}
 
     def _symbols(self, token: str) -> list[str]:
         if self.end and token.endswith(self.end):
@@ -44,19 +50,44 @@ class TrieEncoder:
             return [*body[:-1], body[-1] + self.end]
         return list(token)
 
-    def _merge(self, symbols: list[str]) -> list[str]:
-        """Apply the merges in the order of their ranks, the leftmost of equal ones first."""
-        while len(symbols) > 1:
-            rank, at = min((self.rank.get(pair, len(self.rank)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.rank):
-                break
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+    def _is_stable(self, token: str) -> bool:
+        """Whether the token's own symbols merge to it: the lowest rank first, the leftmost of equal ones."""
+        if token not in self._stable:
+            symbols, last = self._symbols(token), len(self.rank)
+            while len(symbols) > 1:
+                rank, at = min((self.rank.get(pair, last), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
+                if rank == last:
+                    break
+                symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            self._stable[token] = symbols == [token]
+        return self._stable[token]
+
+    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """What stands at one edge of the token as it is merged, each with the rank of the merge that ends it."""
+        out = [(token, math.inf)]
+        while token in self.parts:
+            pair = self.parts[token]
+            token = pair[side]
+            out.append((token, self.rank[pair]))
+        return out
 
     def _check(self, before: str, token: str) -> bool:
-        """Whether both tokens stay as they are when their symbols stand side by side."""
-        own = [t for t in (before, token) if t]
-        fits = self._fits[before, token] = self._merge([s for t in own for s in self._symbols(t)]) == own
+        """Whether both tokens stay as they are when their symbols stand side by side.
+
+        They don't if at some time the parts that meet between them have a
+        merge that comes before the next one on either side.
+        """
+        fits = self._is_stable(before) and self._is_stable(token)
+        if fits and before:
+            left, right = self._edge(before, 1), self._edge(token, 0)
+            while left and right:
+                (one, one_ends), (other, other_ends) = left[-1], right[-1]
+                across = self.rank.get((one, other), math.inf)
+                if across < one_ends and across <= other_ends and across < math.inf:
+                    fits = False
+                    break
+                (left if one_ends <= other_ends else right).pop()
+        self._fits[before, token] = fits
         return fits
 
     def _last(self, word: str, end: int, tokens: list[tuple[str, int]], suffix: str) -> tuple[str, int]:
@@ -141,6 +172,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         if len(self.known) > CACHE_RUNS:
             self.known.clear()
+        if len(self.ids) > CACHE_WORDS:
             self.ids.clear()
         new: set[str] = set()
         for text in texts:
@@ -174,19 +206,17 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     @F.arrow_udf(wanted)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_path)
-        for batch in batches:
+        for texts in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
             ids, decoded = [], []
-            for i in range(0, len(batch), SLICE):
-                for own in encoder.encode([t or "" for t in batch[i:i + SLICE].to_pylist()]):
-                    ids.append(pa.array(own, pa.int32()))
-                    if decoded_col:
-                        decoded.append(encoder.decode(own))
-            offsets = pa.array([0, *map(len, ids)], pa.int32())
-            values = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
-            lists = pa.ListArray.from_arrays(pc.cumulative_sum(offsets), values)
-            yield pa.StructArray.from_arrays(
-                [lists, pa.array(decoded, pa.string())] if decoded_col else [lists],
-                ["ids", "decoded"] if decoded_col else ["ids"])
+            for own in encoder.encode([t or "" for t in texts.to_pylist()]):
+                ids.append(pa.array(own, pa.int32()))
+                if decoded_col:
+                    decoded.append(encoder.decode(own))
+            offsets = pc.cumulative_sum(pa.array([0, *map(len, ids)], pa.int32()))
+            columns = {"ids": pa.ListArray.from_arrays(offsets, pa.concat_arrays(ids))}
+            if decoded_col:
+                columns["decoded"] = pa.array(decoded, pa.string())
+            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     out = docs.withColumn("_encoded", run(F.col(text_col))).withColumn(ids_col, F.col("_encoded.ids"))
     return (out.withColumn(decoded_col, F.col("_encoded.decoded")) if decoded_col else out).drop("_encoded")
