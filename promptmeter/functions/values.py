@@ -21,8 +21,10 @@ def count_value(text: Column) -> Column:
     """A 64-bit count from attribute text: trimmed, decimals truncated toward zero, junk NULL."""
     t = F.trim(text)
     as_long = t.try_cast("bigint")
-    via_decimal = t.try_cast("decimal(38,6)").try_cast("bigint")
-    return F.coalesce(as_long, via_decimal)
+    # The fraction is cut from the text: a cast to a decimal of fixed scale could round it up.
+    whole = F.when(t.rlike(r"^[+-]?\d+\.\d*$"), F.substring_index(t, ".", 1)).when(t.rlike(r"^[+-]?\.\d+$"), F.lit("0"))
+    exponent = F.when(whole.isNull(), t.try_cast("decimal(38,6)"))
+    return F.coalesce(as_long, whole.try_cast("bigint"), exponent.try_cast("bigint"))
 
 
 def cost_value(text: Column) -> Column:

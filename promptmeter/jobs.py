@@ -347,9 +347,9 @@ def pseudonymous_user_ids(spark: SparkSession, src: str) -> DataFrame:
 # --- ingest, exports and sessions -------------------------------------------------------------
 
 def telemetry_etl(spark: SparkSession, src: str) -> DataFrame:
-    """Full batch ingest into a fresh warehouse folder; returns rows written per table."""
+    """Full batch ingest that replaces the job's earlier one for readers; returns rows written per table."""
     wh = _wh(spark, src)
-    return run_etl(spark, wh.batches, wh.employees, session.work_dir(spark, "telemetry_etl"))
+    return run_etl(spark, wh.batches, wh.employees, session.job_dir(spark, "telemetry_etl", src))
 
 
 def quarantined_log_events(spark: SparkSession, src: str) -> DataFrame:
@@ -369,11 +369,11 @@ def pack_log_batches(spark: SparkSession, src: str) -> DataFrame:
 
 
 def export_log_batches(spark: SparkSession, src: str) -> DataFrame:
-    return export.export_log_batches(spark, _wh(spark, src).flat, session.work_dir(spark, "export_log_batches"))
+    return export.export_log_batches(spark, _wh(spark, src).flat, session.job_dir(spark, "export_log_batches", src))
 
 
 def export_employees(spark: SparkSession, src: str) -> DataFrame:
-    return export.export_employees(spark, _wh(spark, src).employees, session.work_dir(spark, "export_employees"))
+    return export.export_employees(spark, _wh(spark, src).employees, session.job_dir(spark, "export_employees", src))
 
 
 def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
@@ -382,21 +382,21 @@ def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------
 
+# Bounds a micro-batch, the first one over a large backlog included.
+FILES_PER_TRIGGER = 32
+
+
 def _stream_into(spark: SparkSession, src: str, derived: tuple[str, ...], job: str,
-                 employees: DataFrame | None = None, max_files_per_trigger: int | None = None):
+                 employees: DataFrame | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER):
     session.prepare(spark)
-    root = session.work_dir(spark, job)
+    root = session.job_dir(spark, job, src)
     wh = IncrementalWarehouse(spark, f"{root}/tables", employees=employees, derived=derived)
-    stream = stream_source.read_log_batch_stream(spark, src, max_files_per_trigger=max_files_per_trigger,
-                                          name_glob=LOG_BATCH_FILES)
+    stream = stream_source.read_log_batch_stream(spark, source_path(src, "log_batches") + "*",
+                                                 max_files_per_trigger=max_files_per_trigger)
     run_stream(spark, stream, wh, f"{root}/checkpoint")
     return wh
 
 
-# The log batch files of a source folder, read as a stream as they land.
-LOG_BATCH_FILES = "log_batches*.parquet"
-
-
 def incremental_ingest(spark: SparkSession, src: str) -> DataFrame:
     """Stream the feed into an incremental warehouse; returns the merged events table."""
     emp = read_employees(spark, source_path(src, "employees"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promptmeter import schemas
 from promptmeter.config import BODY_PREFIX
@@ -49,19 +50,29 @@ def explode_log_events(batches: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
+# A full date, optionally with a time of day and an offset. The cast alone would also take a bare time as today's.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+
+
 def event_time(text: Column) -> Column:
     """ISO-8601 text as a UTC timestamp truncated to the millisecond; NULL when unreadable."""
-    return F.date_trunc("millisecond", text.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIME), F.date_trunc("millisecond", text.try_cast("timestamp")))
 
 
 def _decode(message: Column) -> Column:
-    return F.from_json(message, schemas.MESSAGE,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
+    """The message as a struct, NULL unless its text is exactly one JSON object.
+
+    Read as the only element of an array, text after the object or a second
+    one shows; the outer transform binds the array so that it is decoded once.
+    """
+    decoded = F.from_json(F.concat(F.lit("["), message, F.lit("]")), T.ArrayType(schemas.MESSAGE),
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(decoded), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def _classify(parsed: DataFrame) -> DataFrame:
     ts_text = F.col("_m.attributes").getItem("event.timestamp")
-    malformed = F.col("_m").isNull() | F.col(f"_m.{schemas.CORRUPT_FIELD}").isNotNull()
+    malformed = F.col("_m").isNull()
     ts = event_time(ts_text)
     return (parsed
             .withColumn("event_ts", F.when(~malformed, ts))

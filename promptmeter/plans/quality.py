@@ -43,19 +43,17 @@ def identity_conflicts(flat: DataFrame) -> DataFrame:
 def duplicate_deliveries(batches: DataFrame) -> DataFrame:
     """Log ids delivered more than once: copies, distinct message texts and batches carrying them.
 
-    Copies and batches are counted over (log id, batch) pairs only; message
-    texts are compared only for the ids already known to repeat, so the full
-    message text is never shuffled for the common, single-copy case.
+    One aggregate per log id over a digest of the message and the batch it
+    came in. What is gathered for an id is as small as its number of copies,
+    and no message text is shuffled.
     """
     with_batch = batches.withColumn("_batch", F.monotonically_increasing_id())
     le = ingest.explode_log_events(with_batch, keep=("_batch",))
-    ids = (le.groupBy("log_id").agg(F.count(F.lit(1)).alias("copies"),
-                                    F.count_distinct("_batch").alias("batches"))
-           .where(F.col("copies") > 1))
-    texts = (le.join(ids.select("log_id"), "log_id", "left_semi")
-             .groupBy("log_id").agg(F.count_distinct("message").alias("distinct_messages")))
-    return ids.join(texts, "log_id", "left").select(
-        "log_id", "copies", F.coalesce("distinct_messages", F.lit(0)).alias("distinct_messages"), "batches")
+    ids = le.select("log_id", "_batch", F.sha2("message", 256).alias("_digest")).groupBy("log_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.size(F.collect_set("_digest")).cast("bigint").alias("distinct_messages"),
+        F.size(F.collect_set("_batch")).cast("bigint").alias("batches"))
+    return ids.where(F.col("copies") > 1)
 
 
 def batch_day_mismatches(batches: DataFrame) -> DataFrame:

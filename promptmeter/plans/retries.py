@@ -3,7 +3,8 @@
 For every API error, the retry is the first request of the same client
 session after the error; the user's request *succeeded* when that retry
 comes before the user's next prompt, and was *abandoned* otherwise (no
-request before the next prompt or the end of the session).
+request before the next prompt or the end of the session); an abandoned call
+has no retry.
 
 This is an as-of lookup per session. To keep a very long session from
 landing in one task, events are cut into (session, time bucket) slices: the
@@ -39,25 +40,27 @@ def retry_outcomes(flat: DataFrame, prefix: str = config.BODY_PREFIX, bucket_ms:
         F.col("event_ts").alias("ts"), F.col("log_id").alias("id"), F.col("model").alias("model")))
     prompt = F.when(F.col("body") == prm, F.col("event_ts"))
 
-    after = (Window.partitionBy("session_id", "_bucket").orderBy("event_ts", "log_id")
-             .rowsBetween(1, Window.unboundedFollowing))
-    ev = ev.select("*", F.first(request, ignorenulls=True).over(after).alias("_req"),
-                   F.first(prompt, ignorenulls=True).over(after).alias("_prm"))
+    # In descending order the next request or prompt is the last one seen: a running value, linear in the slice.
+    after = (Window.partitionBy("session_id", "_bucket").orderBy(F.desc("event_ts"), F.desc("log_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ev = ev.select("*", F.last(request, ignorenulls=True).over(after).alias("_req"),
+                   F.last(prompt, ignorenulls=True).over(after).alias("_prm"))
 
     slices = ev.groupBy("session_id", "_bucket").agg(F.min(request).alias("_fr"), F.min(prompt).alias("_fp"))
-    later = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("session_id").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("session_id", "_bucket",
-                           F.first("_fr", ignorenulls=True).over(later).alias("_req_later"),
-                           F.first("_fp", ignorenulls=True).over(later).alias("_prm_later"))
+                           F.last("_fr", ignorenulls=True).over(later).alias("_req_later"),
+                           F.last("_fp", ignorenulls=True).over(later).alias("_prm_later"))
 
     errors = ev.where(F.col("body") == err).join(slices, ["session_id", "_bucket"], "left")
     retry = F.coalesce("_req", "_req_later")
     nxt_prompt = F.coalesce("_prm", "_prm_later")
     ok = retry.isNotNull() & (nxt_prompt.isNull() | (retry["ts"] <= nxt_prompt))
+    linked = F.when(ok, retry)  # a request after the next prompt belongs to that prompt
     return errors.select(
         "log_id", "session_id", "user_id", "model", "attempt", "status_code",
         F.col("event_ts").alias("error_ts"),
-        retry["id"].alias("retry_log_id"), retry["ts"].alias("retry_ts"), retry["model"].alias("retry_model"),
-        (F.unix_millis(retry["ts"]) - F.unix_millis("event_ts")).alias("retry_delay_ms"),
+        linked["id"].alias("retry_log_id"), linked["ts"].alias("retry_ts"), linked["model"].alias("retry_model"),
+        (F.unix_millis(linked["ts"]) - F.unix_millis("event_ts")).alias("retry_delay_ms"),
         F.when(ok, F.lit("succeeded")).otherwise(F.lit("abandoned")).alias("outcome"),
     )

@@ -37,7 +37,7 @@ def session_summary(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFr
     head = F.col("_pos") == 0
 
     def once(c: str):
-        return F.sum(F.when(head, F.col(c)))
+        return F.coalesce(F.sum(F.when(head, F.col(c))), F.lit(0))
 
     per_session = rows.groupBy("session_id").agg(
         F.min("u").alias("user_id"), F.min("t0").alias("start_ts"), F.max("t1").alias("end_ts"),
@@ -46,7 +46,7 @@ def session_summary(flat: DataFrame, prefix: str = config.BODY_PREFIX) -> DataFr
         once(config.API_REQUEST).cast("bigint").alias("requests"),
         once(config.API_ERROR).cast("bigint").alias("errors"),
         once(config.TOOL_RESULT).cast("bigint").alias("tool_results"),
-        F.coalesce(once("c"), F.lit(0)).cast(COST_SUM_TYPE).alias("cost_usd"),
+        once("c").cast(COST_SUM_TYPE).alias("cost_usd"),
         F.count_distinct("_version").alias("versions"))
     return per_session
 

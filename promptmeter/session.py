@@ -8,6 +8,7 @@ that folder, never under a machine-local temporary directory on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,6 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over ``source`` under the shared checkpoint folder, the same on every call.
+
+    A job that runs again finds its earlier output there: exports and ingests
+    publish a new run beside it, streams resume from their saved progress.
+    """
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/promptmeter/{job}/{name}"
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` under the shared checkpoint folder; new on every call."""
     root = checkpoint_root(spark).rstrip("/")

@@ -11,7 +11,8 @@ def read_log_batch_stream(spark: SparkSession, folder: str, fmt: str = "parquet"
                           max_files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
     """A streaming DataFrame of log batches with the explicit batch schema.
 
-    Files in ``folder`` (only those matching ``name_glob`` when given) are
+    ``folder`` may be a pattern; one that matches the table's path works both
+    for a table stored as one file and for a folder of part files. Files (only those matching ``name_glob`` when given) are
     taken oldest first; ``max_files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(schemas.LOG_BATCH).format(fmt).option("latestFirst", False)

@@ -110,6 +110,8 @@ class IncrementalWarehouse:
 
     def result(self, name: str) -> DataFrame:
         df = self._read(name)
+        if df is not None and name == "gap_sessions":
+            df = df.where(F.col("start_ts").isNotNull())
         return df.drop("_day") if df is not None else None
 
     # -- one micro-batch -------------------------------------------------------------------
@@ -234,6 +236,7 @@ class IncrementalWarehouse:
                    .groupBy("user_id").agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")))
         stored = self._read("gap_sessions")
         if stored is not None:
+            stored = stored.where(F.col("start_ts").isNotNull())
             hit = stored.join(touched, "user_id").where(
                 (F.col("end_ts") >= F.col("lo") - gap) & (F.col("start_ts") <= F.col("hi") + gap))
             span = (hit.groupBy("user_id").agg(F.min("start_ts").alias("s_lo"), F.max("end_ts").alias("s_hi"))
@@ -242,10 +245,10 @@ class IncrementalWarehouse:
                             F.greatest(F.coalesce("s_hi", "hi"), "hi").alias("hi")))
         else:
             hit, span = None, touched
-        bounds = span.agg(F.min("lo"), F.max("hi")).collect()[0]
+        bounds = span.agg(F.to_date(F.min("lo")), F.to_date(F.max("hi"))).collect()[0]
         if bounds[0] is None:
             return
-        ev = self.events().where(F.col("event_date").between(bounds[0].date(), bounds[1].date()))
+        ev = self.events().where(F.col("event_date").between(bounds[0], bounds[1]))
         ev = ev.join(span, "user_id").where(F.col("event_ts").between(F.col("lo"), F.col("hi")))
         fresh = gap_sessions(ev.select(*schemas.EVENT_COLUMNS), self.gap_minutes)
         fresh = fresh.withColumn("_day", F.to_date("start_ts"))
@@ -257,7 +260,9 @@ class IncrementalWarehouse:
         keep = (stored.where(F.col("_day").isin(rewrite_days))
                 .join(hit.select("user_id", "start_ts"), ["user_id", "start_ts"], "left_anti"))
         staged_path = self.path(f"_staging/gap_sessions/{batch_id}")
-        keep.unionByName(fresh).write.mode("overwrite").parquet(staged_path)
+        # A marker row for each rewritten day: without any row, a day that a merge empties would keep its old partition.
+        markers = day_rows.join(fresh.limit(0), "_day", "left").select(*fresh.columns)
+        keep.unionByName(fresh).unionByName(markers).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         storage.overwrite_partitions(staged, self.path("gap_sessions"), "_day")
 

@@ -65,7 +65,7 @@ def test_retry_links_error_to_next_request_before_next_prompt(spark):
     src = b.source(spark, [b.batch(evs)])
     got = {r["log_id"]: (r["retry_log_id"], r["outcome"], r["retry_delay_ms"])
            for r in jobs.retry_outcomes(spark, src).collect()}
-    assert got == {"e1": ("r1", "succeeded", 2000), "e2": ("r2", "abandoned", 1200000)}
+    assert got == {"e1": ("r1", "succeeded", 2000), "e2": (None, "abandoned", None)}
 
 
 def test_encoded_messages_parse_back_to_the_same_rows(spark, sf0001):

@@ -69,3 +69,29 @@ def test_derived_results_equal_the_batch_queries(spark, sf0001, streamed):
     windows = streamed.result("model_cost_windows")
     assert windows.agg(F.sum("requests")).collect()[0][0] == (
         jobs.api_requests_table(spark, sf0001).where(F.col("model").isNotNull()).select("log_id").distinct().count())
+
+
+def test_a_registered_stream_reads_a_file_or_a_folder_and_resumes(spark, sf0001):
+    expected = sorted(map(tuple, jobs.daily_activity(spark, sf0001).collect()))
+    whole = pq.read_table(os.path.join(sf0001, "log_batches.parquet"))
+    folder = tempfile.mkdtemp(prefix="source-")
+    table = os.path.join(folder, "log_batches.parquet")
+    os.mkdir(table)
+    half = whole.num_rows // 2
+    pq.write_table(whole.slice(0, half), os.path.join(table, "part-0.parquet"))
+    first = jobs.streaming_daily_activity(spark, folder).collect()
+    assert 0 < sum(r["events"] for r in first) < sum(r[1] for r in expected)
+    pq.write_table(whole.slice(half), os.path.join(table, "part-1.parquet"))
+    assert sorted(map(tuple, jobs.streaming_daily_activity(spark, folder).collect())) == expected
+    assert sorted(map(tuple, jobs.streaming_daily_activity(spark, sf0001).collect())) == expected
+
+
+def test_a_late_event_merges_sessions_across_midnight(spark):
+    from tests import builders as b
+    wh = IncrementalWarehouse(spark, session.work_dir(spark, "gap-test"), derived=("gap_sessions",))
+    times = ["2026-02-02T23:30:00.000Z", "2026-02-03T00:20:00.000Z", "2026-02-02T23:55:00.000Z"]
+    for n, group in enumerate((times[:2], times[2:])):
+        src = b.source(spark, [b.batch([b.prompt(f"p{n}{i}", t) for i, t in enumerate(group)])])
+        wh.process(read_log_batches(spark, os.path.join(src, "log_batches.parquet")), n)
+    rows = wh.result("gap_sessions").select(F.col("start_ts").cast("string"), F.col("end_ts").cast("string"), "events").collect()
+    assert [tuple(r) for r in rows] == [("2026-02-02 23:30:00", "2026-02-03 00:20:00", 3)]
