@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from promptmeter.llm.token_counts import SEPARATORS, load
 
-CACHE_RUNS, CACHE_WORDS = 400_000, 600_000
+CACHE_RUNS, CACHE_WORDS = 400_000, 500_000
 SLICE = 1_500  # texts whose new words are encoded together
 
 
@@ -162,7 +162,8 @@ class TextEncoder:
         words = dict(zip(plain, self._words(plain)))
         self.ids |= self.words.encode(w for own in words.values() for w in own if w not in self.ids)
         for run, own in words.items():
-            self.known[run] = tuple(chain.from_iterable(map(self.ids.__getitem__, own)))
+            ids = [self.ids[word] for word in own]
+            self.known[run] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
         for run in set(runs) - words.keys():
             parts = [part for part in self.split_added.split(run) if part]
             self._learn([part for part in parts if part not in self.added and part not in self.known])

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from promptmeter.llm.text import WordHasher, runs
 
@@ -149,11 +149,26 @@ def _blocks(items: Iterable[tuple[object, str]], most: int) -> Iterator[list[tup
     yield block
 
 
-FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
+FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>,rest:string>"
 
 
-def _finder(automaton):
-    """A column function that adds one automaton's finds to those of earlier ones."""
+def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
+    """The text without the words from each start to each end. What follows a run goes with it, what stands before stays."""
+    data = text.encode()
+    firsts, lasts = runs(WordHasher(SEPARATORS).in_word[np.frombuffer(data, np.uint8)])
+    keep, at = [], 0
+    for start, end in zip(starts, ends):
+        keep.append(data[at:firsts[start]])
+        at = firsts[end] if end < len(firsts) else lasts[-1]
+    return b"".join([*keep, data[at:]]).decode()
+
+
+def _finder(automaton, min_span: int | None):
+    """A column function that adds one automaton's finds to those of earlier ones.
+
+    With ``min_span`` it also returns the text without longer runs, which
+    saves a second trip of all texts to Python.
+    """
 
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array, before: pa.Array) -> pa.Array:
@@ -165,11 +180,16 @@ def _finder(automaton):
             for span in found["spans"] if found else ():
                 hit[span["start"]:span["end"]] = True
             items = items.union(found["items"] if found else ())
-            spans = [{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in runs(hit)))]
-            out.append({"n_words": len(words), "spans": spans, "items": sorted(items)})
+            starts, ends = runs(hit)
+            spans = [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())]
+            rest = None
+            if min_span is not None:
+                long = ends - starts >= min_span
+                rest = _cut(text.as_py(), starts[long], ends[long]) if long.any() else text.as_py()
+            out.append({"n_words": len(words), "spans": spans, "items": sorted(items), "rest": rest})
         return pa.array(out, pa.struct([
             ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ("items", pa.list_(pa.string()))]))
+            ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
     return find
 
@@ -189,36 +209,26 @@ def find_test_items(docs: DataFrame, items: DataFrame, window: int = 10, block_w
     More items than that are taken in turn, each over what the one before
     found, written to the shared checkpoint folder in between.
     """
+    found = _find(docs.drop("n_words", "spans", "items"), items, window, block_words, None, text_col, item_col, item_text_col)
+    return found.select("*", "_found.n_words", "_found.spans", "_found.items").drop("_found")
+
+
+def _find(docs: DataFrame, items: DataFrame, window: int, block_words: int, min_span: int | None,
+          text_col: str, item_col: str, item_text_col: str) -> DataFrame:
     spark = docs.sparkSession
-    found = docs.drop("n_words", "spans", "items").withColumn("_found", F.lit(None).cast(FOUND))
+    found = docs.withColumn("_found", F.lit(None).cast(FOUND))
     rows = items.select(F.col(item_col).cast("string"), item_text_col).toLocalIterator()
     for n, block in enumerate(_blocks(((i or "", text) for i, text in rows), block_words)):
         if n:
             found = found.checkpoint()
         automaton = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-        found = found.withColumn("_found", _finder(automaton)(F.col(text_col), F.col("_found")))
-    return found.select("*", "_found.*").drop("_found")
-
-
-@F.arrow_udf(T.StringType())
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    in_word = WordHasher(SEPARATORS).in_word
-    out = []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-        if text and own:
-            data = text.encode()
-            starts, ends = runs(in_word[np.frombuffer(data, np.uint8)])
-            keep, at = [], 0
-            for span in own:  # what follows a removed run goes with it, what stands before it stays
-                keep.append(data[at:starts[span["start"]]])
-                at = starts[span["end"]] if span["end"] < len(starts) else ends[-1]
-            text = b"".join([*keep, data[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+        found = found.withColumn("_found", _finder(automaton, min_span)(F.col(text_col), F.col("_found")))
+    return found
 
 
 def remove_test_items(docs: DataFrame, items: DataFrame, window: int = 10, min_span: int = 10,
-                      max_coverage: float = 0.5, text_col: str = "text", **columns: str) -> DataFrame:
+                      max_coverage: float = 0.5, block_words: int = BLOCK_WORDS, text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Cut benchmark passages out of the documents.
 
     A run of marked words (see ``find_test_items``) is cut if it has at least
@@ -227,10 +237,8 @@ def remove_test_items(docs: DataFrame, items: DataFrame, window: int = 10, min_s
     out. Returns the input's columns; texts without such passages stay as
     they are, null ones included.
     """
-    found = find_test_items(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), items,
-                            window, text_col="_text", **columns)
-    marked = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
-    kept = found.where(marked <= max_coverage * F.col("n_words"))
-    long = F.filter("spans", lambda span: span["end"] - span["start"] >= min_span)
-    return (kept.withColumn("_text", _cut("_text", long))
-            .select(*(F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns)))
+    found = _find(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), items,
+                  window, block_words, min_span, "_text", item_col, item_text_col)
+    marked = F.aggregate("_found.spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return found.where(marked <= max_coverage * F.col("_found.n_words")).select(
+        *(F.col("_found.rest").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))
