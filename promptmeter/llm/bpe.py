@@ -23,8 +23,7 @@ from tokenizers import Tokenizer
 
 from promptmeter.llm.token_counts import SEPARATORS, load
 
-CACHE_RUNS, CACHE_WORDS = 400_000, 500_000
-SLICE = 1_500  # texts whose new words are encoded together
+CACHED = 400_000  # runs and words whose ids a worker keeps, about 100 MB
 
 
 class TrieEncoder:
@@ -131,8 +130,8 @@ def _runs(text: str) -> list[str]:
 class TextEncoder:
     """Encodes texts as the tokenizer does without added begin or end tokens, and decodes ids."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.words = tokenizer, TrieEncoder(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, cached: int = CACHED):
+        self.tokenizer, self.words, self.cached = tokenizer, TrieEncoder(tokenizer), cached
         added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.added = added
         self.split_added = re.compile("(" + "|".join(map(re.escape, added)) + ")" if added else "(?!)")
@@ -171,14 +170,14 @@ class TextEncoder:
                                     ((self.added[part],) if part in self.added else self.known[part]))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        if len(self.known) > CACHE_RUNS:
-            self.known.clear()
-        if len(self.ids) > CACHE_WORDS:
-            self.ids.clear()
-        new: set[str] = set()
+        runs: set[str] = set()
         for text in texts:
-            new.update(_runs(text))
-        self._learn([run for run in new if run not in self.known])
+            runs.update(_runs(text))
+        if len(self.known) > self.cached:  # what these texts use again is worth keeping
+            self.known = {run: self.known[run] for run in runs & self.known.keys()}
+        if len(self.ids) > self.cached:
+            self.ids.clear()
+        self._learn([run for run in runs if run not in self.known])
         for text in texts:
             yield list(chain.from_iterable(map(self.known.__getitem__, _runs(text))))
 
@@ -189,25 +188,27 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> TextEncoder:
-    return TextEncoder(load(path))
+def _encoder(path: str, cached: int = CACHED) -> TextEncoder:
+    return TextEncoder(load(path), cached)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "ids",
-           decoded_col: str | None = None) -> DataFrame:
+           decoded_col: str | None = None, cached: int = CACHED) -> DataFrame:
     """Add the token ids of each whole text, and with ``decoded_col`` the text they decode to.
 
     ``tokenizer_path`` names a word-level BPE file of the ``tokenizers``
     library, one that drops white space, present on every machine. Null and
     empty texts have no ids and decode to an empty text. Input columns with
-    the names of the new ones are replaced.
+    the names of the new ones are replaced. ``cached`` trades a worker's
+    memory for speed; results don't depend on it.
     """
+    at_once = max(500, cached // 266)  # texts whose new words are encoded together
     wanted = "struct<ids:array<int>,decoded:string>" if decoded_col else "struct<ids:array<int>>"
 
     @F.arrow_udf(wanted)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(tokenizer_path)
-        for texts in (batch[i:i + SLICE] for batch in batches for i in range(0, len(batch), SLICE)):
+        encoder = _encoder(tokenizer_path, cached)
+        for texts in (batch[i:i + at_once] for batch in batches for i in range(0, len(batch), at_once)):
             ids, decoded = [], []
             for own in encoder.encode([t or "" for t in texts.to_pylist()]):
                 ids.append(pa.array(own, pa.int32()))
