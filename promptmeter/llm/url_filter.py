@@ -10,15 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from promptmeter.llm.text import ascii_lower
 
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
+BLOCK_ABOVE = 0.5  # log-odds; host names unlike any labelled one come out around 0 or below
 
 # Invented hosts of the kinds that crawls leave out, and of ordinary sites.
 BLOCKED = """
@@ -72,7 +71,7 @@ def example_urls(spark: SparkSession) -> DataFrame:
 
 
 def _grams(host: Column, path: Column) -> Column:
-    """Character n-grams, with the ends of host and path marked and both told apart."""
+    """Buckets of character n-grams, with the ends of host and path marked and both told apart."""
 
     def of(text: Column, mark: str) -> Column:
         text = F.concat(F.lit(mark), text, F.lit(mark))
@@ -83,28 +82,51 @@ def _grams(host: Column, path: Column) -> Column:
 
         return F.concat(*map(grams, GRAM_SIZES))
 
-    return F.array_distinct(F.concat(of(host, "^"), of(path, "|")))
+    return F.array_distinct(F.transform(F.concat(of(host, "^"), of(path, "|")),
+                                        lambda gram: F.pmod(F.xxhash64(gram), F.lit(FEATURES)).cast("int")))
 
 
-def fit_filter(labelled: DataFrame) -> PipelineModel:
-    """Train on ``url`` and ``label`` (1: block, 0: allow). Rows with a null in either are passed over."""
-    host, path = split_url(F.col("url"))
-    rows = labelled.where("url IS NOT NULL AND label IS NOT NULL").select(
-        _grams(host, path).alias("_grams"), F.col("label").cast("double").alias("label"))
-    return Pipeline(stages=[
-        HashingTF(inputCol="_grams", outputCol="_counts", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="_counts", labelCol="label", predictionCol="_blocked", probabilityCol="_probability",
-                           rawPredictionCol="_raw", regParam=0.01, maxIter=50)]).fit(rows)
+class UrlModel(NamedTuple):
+    """Weights of the n-gram buckets; a URL whose sum is above ``BLOCK_ABOVE`` is blocked."""
+
+    bias: float
+    weights: list[float]
+
 
+def fit_filter(labelled: DataFrame, limit: int = 2_000, rounds: int = 1_000, decay: float = 0.01) -> UrlModel:
+    """Logistic regression on ``url`` and ``label`` (1: block, 0: allow), by gradient descent.
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: PipelineModel, url_col: str = "url") -> DataFrame:
+    At most ``limit`` labelled URLs are used, chosen by a hash of the URL.
+    Rows with a null in either column are passed over; without any, nothing is blocked.
+    """
+    host, path = split_url(F.col("url"))
+    rows = (labelled.where("url IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("url"), "label").limit(limit)
+            .select(_grams(host, path).alias("grams"), F.col("label").cast("double").alias("label")).collect())
+    if not rows:
+        return UrlModel(0.0, [0.0] * FEATURES)
+    has, labels = np.zeros((len(rows), FEATURES)), np.array([row["label"] for row in rows])
+    for own, row in zip(has, rows):
+        own[row["grams"]] = 1
+    spread = has.std(axis=0)
+    scale = np.divide(1, spread, out=np.zeros(FEATURES), where=spread > 0)  # rare n-grams say as much as common ones
+    scaled = (has - has.mean(axis=0)) * scale
+    step = 1 / (0.25 * np.linalg.norm(scaled @ scaled.T, 2) / len(rows) + decay + 0.25)
+    weights, bias = np.zeros(FEATURES), 0.0
+    for _ in range(rounds):
+        error = 1 / (1 + np.exp(-(scaled @ weights + bias))) - labels
+        weights -= step * (scaled.T @ error / len(rows) + decay * weights)
+        bias -= step * error.mean()
+    weights *= scale
+    return UrlModel(float(bias - has.mean(axis=0) @ weights), weights.tolist())
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
     The longest rule that fits decides, the one with the longer host among
     equally long ones; without any, ``rule`` is null and the model decides. A
     null URL or one without ``://`` has an empty host and path and is judged
-    like any other. Input columns with the names of the new ones are replaced;
-    names starting with ``_`` are reserved. Rules become one expression, so
+    like any other. Input columns with the names of the new ones are replaced. Rules become one expression, so
     their list should stay in the hundreds.
     """
     host, path = split_url(F.col(url_col))
@@ -112,7 +134,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: PipelineModel, ur
     for rule in sorted(rules, key=lambda r: (len(r.text), len(r.host))):
         own = ((F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)) & F.col("path").startswith(rule.path)
         fits, verdicts = F.when(own, rule.text).otherwise(fits), F.when(own, rule.verdict).otherwise(verdicts)
-    judged = pages.withColumns({"host": host, "path": path}).withColumn("_grams", _grams(F.col("host"), F.col("path")))
-    learned = F.when(F.col("_blocked") == 1, "block").otherwise("allow")
-    return (model.transform(judged).withColumns({"rule": fits, "verdict": F.coalesce(verdicts, learned)})
-            .drop("_grams", "_counts", "_raw", "_probability", "_blocked"))
+    judged = pages.withColumns({"host": host, "path": path})
+    weights = F.lit(model.weights)
+    total = F.aggregate(_grams(F.col("host"), F.col("path")), F.lit(model.bias), lambda s, gram: s + F.get(weights, gram))
+    learned = F.when(total > BLOCK_ABOVE, "block").otherwise("allow")
+    return judged.withColumns({"rule": fits, "verdict": F.coalesce(verdicts, learned)})
