@@ -108,21 +108,25 @@ def _loose_links(sets: DataFrame, similarity: float) -> DataFrame:
                                       T.StructField("likeness", T.DoubleType())])))
 
 
-def _groups(sets: DataFrame, loose: DataFrame) -> DataFrame:
-    """Deal the members of each loose cluster to groups of bounded size, as ``id`` and ``groups``.
-
-    A small cluster is one group. A large one is dealt out several times, and
-    its most central documents join all of its groups: in a family of copies,
-    those nearest to the original tie the others together.
-    """
+def _members(sets: DataFrame, loose: DataFrame) -> DataFrame:
+    """Each linked document with its loose cluster, how central it is there, and the cluster's number of parts."""
     cluster = components(loose)
     sides = loose.select("a", "likeness").union(loose.select("b", "likeness"))
     central = sides.groupBy(F.col("a").alias("id")).agg(F.avg("likeness").alias("central"))
     members = cluster.join(central, "id").join(sets.select("id", "n"), "id")
     sizes = (members.groupBy("component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"))
              .select("component", F.ceil(F.greatest(F.col("docs") / GROUP_DOCS, F.col("shingles") / GROUP_SHINGLES)).alias("parts")))
-    members = members.join(sizes, "component").checkpoint()
-    hubs = (members.where("parts > 1")
+    return members.join(sizes, "component").checkpoint()
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """Deal the members of each loose cluster to groups of bounded size, as ``id`` and ``groups``.
+
+    A small cluster is one group. A large one is dealt out several times, and
+    its most central documents join all of its groups: in a family of copies,
+    those nearest to the original tie the others together.
+    """
+    hubs =(members.where("parts > 1")
             .selectExpr("*", "row_number() over (partition by component order by central desc, id) as place")
             .where(F.col("place") <= HUBS).select("id", F.lit(True).alias("hub")))
     deals = [F.xxhash64("component", F.lit(deal), F.pmod(F.xxhash64("id", F.lit(deal)), "parts")) for deal in range(DEALS)]
@@ -133,6 +137,31 @@ def _groups(sets: DataFrame, loose: DataFrame) -> DataFrame:
         .otherwise(F.array(*deals)).alias("groups"))
 
 
+def _groups_of_the_rest(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Groups that settle what the first ones left apart in large clusters, as ``id`` and ``groups``.
+
+    Documents outside the largest component of their cluster are cut into
+    blocks, and each block meets each part of the cluster, so that no link
+    depends on how the cluster was dealt. Groups stay bounded; their number
+    grows with the documents left apart.
+    """
+    apart = (members.where("parts > 1").select("id", "n", "parts", F.col("component").alias("cluster"))
+             .join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = apart.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"))
+    rest = (sizes.groupBy("cluster").agg(F.max(F.struct("docs", "component", "shingles")).alias("main"),
+                                         F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
+            .select("cluster", F.col("main.component").alias("main"), F.ceil(F.greatest(
+                (F.col("docs") - F.col("main.docs")) / GROUP_DOCS,
+                (F.col("shingles") - F.col("main.shingles")) / GROUP_SHINGLES)).alias("blocks")).where("blocks > 0"))
+    block = F.pmod(F.xxhash64("id", F.lit("block")), "blocks")
+    part = F.pmod(F.xxhash64("id", F.lit("part")), "parts")
+    zero = F.lit(0).cast("bigint")
+    own_part = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda other: F.xxhash64("cluster", other, part))
+    own_block = F.transform(F.sequence(zero, F.col("parts") - 1), lambda other: F.xxhash64("cluster", block, other))
+    return apart.join(rest, "cluster").select("id", F.when(F.col("component") == F.col("main"), own_part).otherwise(
+        F.array_distinct(F.concat(own_part, own_block))).alias("groups"))
+
+
 def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one it reaches over links of at least ``percent`` % of intersection over union."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -180,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     sets = (profiles.join(classes, ["d1", "d2"]).where("id = first").dropDuplicates(["id"])
             .select("id", "n", "keys", "sketch").checkpoint())
     loose = _loose_links(sets, percent / 100).checkpoint()
-    groups = _groups(sets, loose)
+    members = _members(sets, loose)
 
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
@@ -191,10 +220,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         first = connect([np.frombuffer(own, np.uint64) for own in table["own"].to_pylist()], percent)
         return pa.table([table["id"], table["id"].take(pa.array(first))], ["a", "b"])
 
-    links = (rows.join(groups, "id").select("id", "groups", full_set("text").alias("own"))
-             .select("id", "own", F.explode("groups").alias("group")).groupBy("group")
-             .applyInArrow(link, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
-    found = components(links).withColumnRenamed("id", "first")
+    def links(groups: DataFrame) -> DataFrame:
+        return (rows.join(groups, "id").select("id", "groups", full_set("text").alias("own"))
+                .select("id", "own", F.explode("groups").alias("group")).groupBy("group")
+                .applyInArrow(link, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
+
+    found = components(links(_groups(members)))
+    found = components(found.union(links(_groups_of_the_rest(members, found)))
+                       .toDF("a", "b")).withColumnRenamed("id", "first")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return (profiles.select("id", "n", "d1", "d2").join(classes, ["d1", "d2"], "left").join(found, "first", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
