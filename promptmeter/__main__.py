@@ -5,7 +5,11 @@
         --out /reports/daily
 
 ``--out`` writes the result as a new Parquet folder; ``--show`` prints the
-first rows. ``--list`` prints the job names.
+first rows. ``--list`` prints the job names. With ``--warehouse``, a SQL
+statement runs over the tables that an ingest stored there:
+
+    python -m promptmeter --warehouse /warehouse --show 20 \
+        --sql "SELECT model, sum(cost_usd) FROM api_requests GROUP BY model"
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from promptmeter import jobs
+from promptmeter import jobs, session
+from promptmeter.plans.warehouse import Warehouse
 
 
 def job_names() -> list[str]:
@@ -32,15 +37,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--warehouse", help="folder of a stored warehouse, for --sql")
+    parser.add_argument("--sql", help="statement over the stored tables, instead of a job")
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
         print("\n".join(names))
         return 0
-    if args.job not in names or not args.source:
+    if bool(args.sql) != bool(args.warehouse) or args.sql and args.job:
+        parser.error("--sql and --warehouse go together, without a job")
+    if not args.sql and (args.job not in names or not args.source):
         parser.error(f"give a job ({', '.join(names[:5])}, ...) and a source folder")
-    spark = SparkSession.builder.appName(f"promptmeter-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.source)
+    spark = SparkSession.builder.appName(f"promptmeter-{args.job or 'sql'}").getOrCreate()
+    if args.sql:
+        Warehouse.read(session.prepare(spark), args.warehouse).create_views()
+        result = spark.sql(args.sql)
+    else:
+        result = getattr(jobs, args.job)(spark, args.source)
     if args.out:
         result.write.parquet(args.out)
     if args.show:

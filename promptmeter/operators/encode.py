@@ -45,28 +45,23 @@ def distinct_log_events(log_events: DataFrame) -> DataFrame:
             .select("log_id", F.col("_f.log_ts").alias("log_ts"), F.col("_f.message").alias("message")))
 
 
-def pack_log_batches(log_events: DataFrame, max_events: int = config.MAX_EVENTS_PER_BATCH,
-                     rows_per_task: int = 1_000_000) -> DataFrame:
-    """Group log events into time-ordered batches of at most ``max_events`` within one UTC hour.
-
-    Events of an hour are spread over hash buckets of the log id before
-    numbering, as many as that hour needs to keep about ``rows_per_task``
-    events per bucket (sized from the hour's count), so even the busiest hour
-    is numbered by many tasks. Each batch's events are sorted by (timestamp,
-    id), and the batch carries the UTC date of its first event.
+def pack_log_batches(log_events: DataFrame, max_events: int = config.MAX_EVENTS_PER_BATCH) -> DataFrame:
+    """Group log events into batches of at most ``max_events`` that follow each other in time within one UTC hour.
+
+    Events are numbered minute by minute, each minute going on from the
+    number of events before it in its hour, so the busiest hour is numbered by
+    many tasks. Each batch's events are sorted by (timestamp, id), and the
+    batch carries the UTC date of its first event.
     """
-    hour = F.date_trunc("hour", F.col("log_ts"))
-    ms = F.unix_millis(F.col("log_ts"))
-    ev = log_events.select("log_id", "message", ms.alias("ms"), hour.alias("_hour"))
-    spread = (ev.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
-              .select(F.col("_hour").alias("_h"),
-                      F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).alias("_spread")))
-    ev = (ev.join(spread, F.col("_hour").eqNullSafe(F.col("_h")), "left")
-          .withColumn("_b", F.pmod(F.xxhash64("log_id"), F.coalesce(F.col("_spread"), F.lit(1))))
-          .drop("_h", "_spread"))
-    w = Window.partitionBy("_hour", "_b").orderBy("ms", "log_id")
-    numbered = ev.withColumn("_batch", F.floor((F.row_number().over(w) - 1) / max_events))
-    grouped = numbered.groupBy("_hour", "_b", "_batch").agg(
+    ev = log_events.select("log_id", "message", F.unix_millis("log_ts").alias("ms"),
+                           F.date_trunc("hour", "log_ts").alias("_hour"), F.date_trunc("minute", "log_ts").alias("_minute"))
+    earlier = Window.partitionBy("_hour").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (ev.groupBy("_hour", "_minute").agg(F.count(F.lit(1)).alias("_n"))
+               .select(F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_minute").orderBy("ms", "log_id")) - 1
+    numbered = (ev.join(minutes, F.col("_minute").eqNullSafe(F.col("_m")))
+                .withColumn("_batch", F.floor((F.col("_before") + place) / max_events)))
+    grouped = numbered.groupBy("_hour", "_batch").agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("ms").alias("timestamp"), F.col("log_id").alias("id"), F.col("message").alias("message"))))
         .alias("_ev"))

@@ -152,6 +152,11 @@ class Warehouse:
             return tables.tool_events_from_tables(self.tool_decisions, self.tool_results)
         return tables.build_tool_events(self.flat_of(config.TOOL_DECISION, config.TOOL_RESULT), self.prefix)
 
+    def create_views(self) -> None:
+        """Register the nine tables as temporary views under their own names, for ``spark.sql``."""
+        for name in TABLES:
+            getattr(self, name).createOrReplaceTempView(name)
+
     def events_per_user(self, f: Filters | None = None) -> DataFrame:
         """Per user row in the selected practices: the user's event rows in the date range.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from promptmeter import schemas
 
@@ -33,16 +34,35 @@ def read_log_batches(spark: SparkSession, path: str, fmt: str | None = None,
     """Log batches from Parquet or JSON Lines with the explicit nested batch schema.
 
     JSON Lines: blank lines are skipped; a malformed line fails the read when
-    ``strict`` (the default) and is dropped otherwise.
+    ``strict`` (the default) and is left to ``read_malformed_lines`` otherwise.
     """
     kind = _format_of(path, fmt)
     if kind == "json":
-        mode = "FAILFAST" if strict else "DROPMALFORMED"
-        return spark.read.schema(schemas.LOG_BATCH).option("mode", mode).json(path)
+        if strict:
+            return spark.read.schema(schemas.LOG_BATCH).option("mode", "FAILFAST").json(path)
+        return _parsed_lines(spark, path).where(F.col(f"batch.{_CORRUPT}").isNull()).select(
+            *[F.col(f"batch.{name}") for name in schemas.LOG_BATCH.fieldNames()])
     df = spark.read.schema(schemas.LOG_BATCH).format(kind).load(path)
     return df.select(*schemas.LOG_BATCH.fieldNames())
 
 
+_CORRUPT = "_corrupt_line"
+
+
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line that isn't blank as ``line`` and ``batch``, whose corrupt field holds a malformed line."""
+    shape = StructType([*schemas.LOG_BATCH.fields, StructField(_CORRUPT, StringType())])
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(F.col("value").alias("line"),
+                        F.from_json("value", shape, {"columnNameOfCorruptRecord": _CORRUPT}).alias("batch"))
+
+
+def read_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a JSON Lines feed that a lenient ``read_log_batches`` leaves out, as ``line`` and ``file``."""
+    return (_parsed_lines(spark, path).where(F.col(f"batch.{_CORRUPT}").isNotNull())
+            .select("line", F.input_file_name().alias("file")))
+
+
 def read_employees(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The employee directory with its five text columns.
 

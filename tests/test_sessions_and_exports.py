@@ -136,17 +136,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert a == c
 
 
-def test_packing_laws_hold_when_busy_hours_are_split(spark, sf0001):
-    wh = Warehouse.from_source(spark, sf0001)
-    distinct = encode.distinct_log_events(wh.log_events)
-    packed = encode.pack_log_batches(distinct, rows_per_task=7)
-    rows = packed.collect()
-    ids = [e["id"] for r in rows for e in r["logEvents"]]
-    assert len(ids) == len(set(ids)) == distinct.count()
-    for r in rows:
-        keys = [(e["timestamp"], e["id"]) for e in r["logEvents"]]
-        assert 1 <= len(keys) <= 10 and keys == sorted(keys)
-        assert len({k[0] // 3_600_000 for k in keys}) == 1
+def test_batches_follow_each_other_in_time(spark, sf0001):
+    distinct = encode.distinct_log_events(Warehouse.from_source(spark, sf0001).log_events)
+    hours = {}
+    for row in encode.pack_log_batches(distinct, max_events=3).collect():
+        keys = [(e["timestamp"], e["id"]) for e in row["logEvents"]]
+        assert len({ms // 3_600_000 for ms, _ in keys}) == 1
+        hours.setdefault(keys[0][0] // 3_600_000, []).append(keys)
+    assert max(map(len, hours.values())) > 1
+    for batches in hours.values():
+        batches.sort()
+        in_order = [key for keys in batches for key in keys]
+        assert in_order == sorted(set(in_order)) and {len(keys) for keys in batches[:-1]} <= {3}
+    assert sum(len(keys) for batches in hours.values() for keys in batches) == distinct.count()
 
 
 def test_events_clustered_by_day_are_still_distinct(spark, sf0001):

@@ -6,9 +6,12 @@ import tempfile
 
 import pytest
 
+from promptmeter import session
+from promptmeter.__main__ import job_names, main
 from promptmeter.operators import ingest
+from promptmeter.plans.etl import run_etl
 from promptmeter.plans.warehouse import Warehouse
-from promptmeter.sources import read_log_batches
+from promptmeter.sources import read_log_batches, read_malformed_lines
 from tests import builders as b
 
 
@@ -35,7 +38,9 @@ def test_malformed_jsonl_line_fails_unless_lenient(spark):
     path = _jsonl(lines)
     with pytest.raises(Exception):
         read_log_batches(spark, path).count()
-    assert read_log_batches(spark, path, strict=False).count() == 1
+    (kept,) = read_log_batches(spark, path, strict=False).collect()
+    assert kept == read_log_batches(spark, _jsonl(lines[:1])).first()
+    assert [row["line"] for row in read_malformed_lines(spark, path).collect()] == lines[1:]
 
 
 def test_reading_a_missing_warehouse_is_an_error(spark):
@@ -44,7 +49,21 @@ def test_reading_a_missing_warehouse_is_an_error(spark):
 
 
 def test_command_line_lists_every_job():
-    from promptmeter.__main__ import job_names, main
     names = job_names()
     assert "model_scorecard" in names and "streaming_daily_activity" in names
     assert main(["--list"]) == 0
+
+
+def test_sql_over_a_stored_warehouse(spark, sf0001):
+    raw = Warehouse.from_source(spark, sf0001)
+    root = session.work_dir(spark, "sql")
+    run_etl(spark, raw.batches, raw.employees, root)
+    Warehouse.read(spark, root).create_views()
+    by_day = "SELECT count(*) AS n FROM events JOIN users USING (user_id) WHERE event_date >= DATE'2026-02-10'"
+    expected = raw.events.where("event_date >= '2026-02-10'").join(raw.users, "user_id").count()
+    assert spark.sql(by_day).first()["n"] == expected > 0
+    out = f"{session.work_dir(spark, 'sql-result')}/rows"
+    assert main(["--warehouse", root, "--sql", by_day, "--out", out]) == 0
+    assert spark.read.parquet(out).first()["n"] == expected
+    with pytest.raises(SystemExit):
+        main(["--sql", by_day])
