@@ -105,7 +105,10 @@ def test_shared_lines_stay_in_one_document(spark):
     assert line_dedup.dedup_lines(table(spark, rows).limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("group_docs, hubs", [(512, 16), (5, 1)])  # families in one group, and dealt to several
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_docs, hubs):
+    monkeypatch.setattr(near_dups, "GROUP_DOCS", group_docs)
+    monkeypatch.setattr(near_dups, "HUBS", hubs)
     rng = random.Random(6)
     rows = []
     for family in range(12):
