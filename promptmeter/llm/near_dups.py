@@ -21,7 +21,6 @@ from promptmeter.llm.text import ASCII_SPACE, WordHasher, mix, shingles
 
 ORDERS, DEPTH = 16, 8           # sorted orders, MinHash values in the key of each
 REGION_DEPTH = 3                # neighbours share at least so many leading values
-REGION_ROWS = 2_000             # a larger region is sorted in several parts
 NEIGHBOURS = 4                  # next rows that a row is compared with
 GROUP_DOCS, GROUP_SHINGLES = 512, 1_000_000  # most that are compared in full at once
 HUBS, DEALS = 16, 2
@@ -66,12 +65,23 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _neighbour_links(least: float):
-    """Links between rows of a region that stand close in the sorted order and whose sketches agree."""
+    """Links between rows of a region that stand close in the sorted order and whose sketches agree.
+
+    Also returns the rows at both ends of what a task sorted, as links to null
+    with their region, place and sketch: their neighbours may be in the next task.
+    """
+    names = ["a", "b", "likeness", "region", "place", "sketch"]
+
+    def ends(rows: pa.Table) -> list[pa.RecordBatch]:
+        nothing = [pa.nulls(len(rows), rows["id"].type), pa.nulls(len(rows), pa.float64())]
+        return pa.table([rows["id"], *nothing, rows["region"], rows["place"], rows["sketch"]], names).to_batches()
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        tail, seen = None, 0
         for batch in batches:
-            rows = pa.table([batch["region"], batch["id"], batch["sketch"]], ["region", "id", "sketch"])
+            rows = pa.Table.from_batches([batch])
+            yield from ends(rows.slice(0, max(0, NEIGHBOURS - seen)))
+            seen += len(rows)
             rows = (pa.concat_tables([tail, rows]) if tail else rows).combine_chunks()
             old = len(tail) if tail else 0
             region = rows["region"].to_numpy()
@@ -82,30 +92,40 @@ def _neighbour_links(least: float):
                 same = (sketch[at] == sketch[at + lag]).mean(axis=1) if len(at) else np.empty(0)
                 likeness = (same - 1 / 256) / (1 - 1 / 256)  # unequal values share a byte once in 256
                 at, likeness = at[likeness >= least], likeness[likeness >= least]
-                yield pa.record_batch([rows["id"].take(at).combine_chunks(), rows["id"].take(at + lag).combine_chunks(),
-                                       pa.array(likeness, pa.float64())], ["a", "b", "likeness"])
+                yield from pa.table([rows["id"].take(at), rows["id"].take(at + lag), pa.array(likeness, pa.float64()),
+                                     *(pa.nulls(len(at), rows[name].type) for name in names[3:])], names).to_batches()
             tail = rows.slice(max(0, len(rows) - NEIGHBOURS))
+        if tail:
+            yield from ends(tail.slice(max(0, NEIGHBOURS - seen + len(tail))))
 
     return links
 
 
 def _loose_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of neighbours in some sorted order that may be similar enough."""
+    """Pairs of neighbours in some sorted order that may be similar enough.
+
+    Tasks sort ranges of the whole order, so a region of any size is one
+    sequence. A second, small pass links the rows where one range ends and the
+    next begins.
+    """
     error = (similarity * (1 - similarity) / (ORDERS * DEPTH)) ** 0.5
     key = F.substring("keys", F.col("tree") * (4 * DEPTH) + 1, 4 * DEPTH)
     entries = (sets.select("id", "keys", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
                .select("id", "tree", key.alias("key"))
-               .withColumn("prefix", F.xxhash64("tree", F.substring("key", 1, 4 * REGION_DEPTH))))
-    regions = entries.groupBy("prefix").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / REGION_ROWS))
-    return (entries.join(regions, "prefix").withColumn("region", F.xxhash64("prefix", part))
-            .join(sets.select("id", "sketch"), "id")
-            .repartition("region").sortWithinPartitions("region", "key", "id")
-            .select("region", "id", "sketch")
-            .mapInArrow(_neighbour_links(similarity - 4 * error),
-                        T.StructType([T.StructField("a", sets.schema["id"].dataType),
-                                      T.StructField("b", sets.schema["id"].dataType),
-                                      T.StructField("likeness", T.DoubleType())])))
+               .select("id", "key", F.xxhash64("tree", F.substring("key", 1, 4 * REGION_DEPTH)).alias("region")))
+    shared = entries.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("region")
+    kind = sets.schema["id"].dataType
+    found = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("likeness", T.DoubleType()),
+                          T.StructField("region", T.LongType()), T.StructField("place", T.LongType()),
+                          T.StructField("sketch", T.BinaryType())])
+    neighbours = _neighbour_links(similarity - 4 * error)
+    within = (entries.join(shared, "region").join(sets.select("id", "sketch"), "id")
+              .repartitionByRange("region", "key", "id").sortWithinPartitions("region", "key", "id")
+              .select("region", F.monotonically_increasing_id().alias("place"), "id", "sketch")
+              .mapInArrow(neighbours, found).checkpoint())
+    across = (within.where("b IS NULL").select("region", "place", F.col("a").alias("id"), "sketch")
+              .repartition("region").sortWithinPartitions("region", "place").mapInArrow(neighbours, found))
+    return within.union(across).where("b IS NOT NULL").select("a", "b", "likeness")
 
 
 def _members(sets: DataFrame, loose: DataFrame) -> DataFrame:
@@ -200,7 +220,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Equal sets are joined by their digest first, so a text with any number of
     copies is compared once. No group that a task gets depends on how many
-    documents are alike: see ``REGION_ROWS`` and ``GROUP_DOCS``.
+    documents are alike: see ``_loose_links`` and ``GROUP_DOCS``.
     """
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

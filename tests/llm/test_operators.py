@@ -136,6 +136,36 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_docs, hubs):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(component))
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Small inputs are spread over all shuffle partitions, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def template_pages(spark, n):
+    """Pages of one template that differ by a serial number."""
+    page = " ".join(f"w{i}" for i in range(100))
+    return spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit(page + " "), F.col("id").cast("string")).alias("text"))
+
+
+def test_a_large_family_of_near_duplicates_is_one_group(spark, uncoalesced):
+    found = near_dups.near_duplicates(template_pages(spark, 5_000), width=3, percent=85)
+    assert [tuple(r) for r in found.groupBy("component_id").count().collect()] == [(0, 5_000)]
+
+
+def test_neighbours_are_linked_across_tasks(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr(near_dups, "ORDERS", 1)
+    for n in (12, 400):
+        sets = near_dups._profiles(template_pages(spark, n).withColumnRenamed("doc_id", "id"), 3).checkpoint()
+        regions = sets.groupBy(F.substring("keys", 1, 4 * near_dups.REGION_DEPTH)).count().where("count > 1").count()
+        groups = near_dups.components(near_dups._loose_links(sets, 0.85)).select("component").distinct().count()
+        assert groups == regions
+
+
 def test_fingerprints_estimate_the_common_shingles(spark):
     rng = random.Random(7)
     pairs = []
