@@ -111,11 +111,11 @@ class ItemAutomaton:
                 state, matched = following, matched + 1
             yield at, state, matched
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, set]:
-        """Which words lie in a window of some item, and the items whose windows occur."""
-        hit, found = np.zeros(len(words), bool), set()
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, set]:
+        """Which words lie in a window of some item, at which an item shorter than a window starts, and the items found."""
+        hit, short, found = np.zeros(len(words), bool), np.zeros(len(words), bool), set()
         if not len(self.vocabulary):
-            return hit, found
+            return hit, short, found
         codes = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[codes] == words
         # Only a run of words that items use, long enough for a window, can match.
@@ -131,9 +131,10 @@ class ItemAutomaton:
                     for length, item in self.short[above]:
                         if length <= matched:
                             hit[start + at + 1 - length:start + at + 1] = True
+                            short[start + at + 1 - length] = True
                             found.add(item)
                     above = self.short_above[self.link[above]]
-        return hit, found
+        return hit, short, found
 
 
 def _blocks(items: Iterable[tuple[object, str]], most: int) -> Iterator[list[tuple[object, str]]]:
@@ -149,7 +150,7 @@ def _blocks(items: Iterable[tuple[object, str]], most: int) -> Iterator[list[tup
     yield block
 
 
-FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>,rest:string>"
+FOUND = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,short:array<int>,items:array<string>,rest:string>"
 
 
 def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
@@ -166,8 +167,8 @@ def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
 def _finder(automaton, min_span: int | None):
     """A column function that adds one automaton's finds to those of earlier ones.
 
-    With ``min_span`` it also returns the text without longer runs, which
-    saves a second trip of all texts to Python.
+    With ``min_span`` it also returns the text without longer runs and those
+    that hold a whole short item, which saves a second trip of all texts to Python.
     """
 
     @F.arrow_udf(FOUND)
@@ -175,21 +176,24 @@ def _finder(automaton, min_span: int | None):
         hasher, out = WordHasher(SEPARATORS), []
         for text, found in zip(texts, before):
             words = hasher.words((text.as_py() or "").encode())
-            hit, items = automaton.value.find(words)
+            hit, short, items = automaton.value.find(words)
             found = found.as_py()
             for span in found["spans"] if found else ():
                 hit[span["start"]:span["end"]] = True
+            if found:
+                short[np.array(found["short"], int)] = True
             items = items.union(found["items"] if found else ())
             starts, ends = runs(hit)
             spans = [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())]
             rest = None
             if min_span is not None:
-                long = ends - starts >= min_span
-                rest = _cut(text.as_py(), starts[long], ends[long]) if long.any() else text.as_py()
-            out.append({"n_words": len(words), "spans": spans, "items": sorted(items), "rest": rest})
+                before_word = np.append(0, np.cumsum(short))
+                cut = (ends - starts >= min_span) | (before_word[ends] > before_word[starts])
+                rest = _cut(text.as_py(), starts[cut], ends[cut]) if cut.any() else text.as_py()
+            out.append({"n_words": len(words), "spans": spans, "short": np.flatnonzero(short).tolist(), "items": sorted(items), "rest": rest})
         return pa.array(out, pa.struct([
             ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ("items", pa.list_(pa.string())), ("rest", pa.string())]))
+            ("short", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
     return find
 
@@ -232,8 +236,8 @@ def remove_test_items(docs: DataFrame, items: DataFrame, window: int = 10, min_s
     """Cut benchmark passages out of the documents.
 
     A run of marked words (see ``find_test_items``) is cut if it has at least
-    ``min_span`` words; shorter items are too common to cut, but count as
-    covered. A document of which more than ``max_coverage`` is marked is left
+    ``min_span`` words or holds a whole item of fewer than ``window`` words.
+    Shorter pieces of longer items stay, but count as covered. A document of which more than ``max_coverage`` is marked is left
     out. Returns the input's columns; texts without such passages stay as
     they are, null ones included.
     """

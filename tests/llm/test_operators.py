@@ -96,6 +96,17 @@ def test_benchmark_passages_are_cut(spark):
     assert got == {0: f"{rest}. {rest}", 2: rest, 3: None}
 
 
+def test_short_benchmark_items_are_cut(spark):
+    rest = " ".join(f"own{i}" for i in range(30))
+    long = " ".join(f"item{i}" for i in range(14))
+    part = " ".join(f"item{i}" for i in range(11))
+    rows = [f"{rest}. What is two plus two? {rest}", f"{rest} two plus {rest}", f"{rest} {part} {rest}"]
+    items = spark.createDataFrame([(1, "what is two plus two"), (2, long)], "item_id int, text string")
+    for block in (100_000, 5):  # one automaton, several in turn
+        cut = decontaminate.remove_test_items(table(spark, rows), items, min_span=12, block_words=block).collect()
+        assert {r["doc_id"]: r["text"] for r in cut} == {0: f"{rest}. {rest}", 1: rows[1], 2: rows[2]}
+
+
 def test_shared_lines_stay_in_one_document(spark):
     line = "This line is long enough to be compared with others."
     rows = [f"start {i}\n  {line.upper() if i % 2 else line}\t\nend\n{line}" for i in range(6)] + ["short\nshort", None, ""]
