@@ -43,16 +43,18 @@ def identity_conflicts(flat: DataFrame) -> DataFrame:
 def duplicate_deliveries(batches: DataFrame) -> DataFrame:
     """Log ids delivered more than once: copies, distinct message texts and batches carrying them.
 
-    One aggregate per log id over a digest of the message and the batch it
-    came in. What is gathered for an id is as small as its number of copies,
-    and no message text is shuffled.
+    Copies are counted by log id, batch and a digest of the message first, so
+    no message text is shuffled and an id with very many copies, null included,
+    is spread over all tasks.
     """
     with_batch = batches.withColumn("_batch", F.monotonically_increasing_id())
     le = ingest.explode_log_events(with_batch, keep=("_batch",))
-    ids = le.select("log_id", "_batch", F.sha2("message", 256).alias("_digest")).groupBy("log_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.size(F.collect_set("_digest")).cast("bigint").alias("distinct_messages"),
-        F.size(F.collect_set("_batch")).cast("bigint").alias("batches"))
+    groups = (le.select("log_id", "_batch", F.sha2("message", 256).alias("_digest"))
+              .groupBy("log_id", "_batch", "_digest").agg(F.count(F.lit(1)).alias("_copies")))
+    ids = groups.groupBy("log_id").agg(
+        F.sum("_copies").alias("copies"),
+        F.count_distinct("_digest").alias("distinct_messages"),
+        F.count_distinct("_batch").alias("batches"))
     return ids.where(F.col("copies") > 1)
 
 

@@ -81,6 +81,15 @@ def test_date_range_excluding_every_event_zeroes_activity_only(spark, basic):
     assert rows(overview.request_kpis(wh.api_requests, f))[0]["total_requests"] == 3
 
 
+def test_copies_of_one_log_id_are_not_gathered_in_one_task(spark):
+    one, other = (b.prompt("1", "2026-02-02T10:00:00.000Z", length=n) for n in ("1", "2"))
+    untold = b.prompt(None, "2026-02-02T10:00:00.000Z", length="3")
+    src = b.source(spark, [b.batch([one, one, other, untold]), b.batch([one, untold]), b.batch([b.prompt("2", "2026-02-02T10:00:00.000Z")])])
+    found = jobs.duplicate_deliveries(spark, src)
+    assert sorted(map(tuple, found.collect()), key=str) == [("1", 4, 2, 2), (None, 2, 1, 2)]
+    assert "collect_" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("kwargs", [dict(start="2026-02-05", end="2026-02-01"), dict(models=[]),
                                     dict(practices=())])
 def test_invalid_filter_states_are_rejected(kwargs):
