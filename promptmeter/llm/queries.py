@@ -92,7 +92,7 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     captures = warc.assemble(warc.read_archives(spark, path))
 
     def page(record_id: str) -> Column:
-        return F.regexp_extract(record_id, r":(-?\d+):", 1).cast("long")
+        return F.regexp_extract(record_id, r"^<urn:capture:(-?\d*):", 1).try_cast("long")
 
     return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                            F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),

@@ -50,17 +50,27 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     with the smallest id is the response, the others revisit it without
     storing the payload again. A null payload is empty; white space and
     control characters in a URL are written as ``%20``, and a page without a
-    URL gets no target. Ids name the records, so they must be set and unique.
+    URL gets no target. Ids name the records. If any is null or repeated, the
+    names also get a number of each row, so that every row is a capture of its
+    own; the pages are then written to the checkpoint folder, which fixes the numbers.
     """
-    page = pages.select(F.col(id_col).alias("id"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "%20").alias("url"),
+    unclear = pages.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("rows")).where("id IS NULL OR rows > 1")
+    if unclear.isEmpty():
+        pages = pages.select(id_col, url_col, html_col, F.lit(None).cast("bigint").alias("_row"))
+    else:
+        pages = pages.select(id_col, url_col, html_col, F.monotonically_increasing_id().alias("_row")).checkpoint()
+    page = pages.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row")).alias("key"),
+                        F.col(id_col).alias("id"), F.regexp_replace(url_col, r"[\x00-\x20\x7F]", "%20").alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
     page = page.withColumns({"digest": base32_sha1(F.col("html")), "bytes": F.octet_length("html")})
-    first = (page.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("original"))
+    first = (page.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min("key").alias("original"))
              .withColumnRenamed("digest", "_digest"))
-    page = page.join(first, (F.col("digest") == F.col("_digest")) & (F.col("id") != F.col("original")), "left")
+    page = page.join(first, (F.col("digest") == F.col("_digest")) & ~F.col("key").eqNullSafe(F.col("original")), "left")
 
-    def name(part: str, key: str = "id") -> Column:
-        return F.concat(F.lit("<urn:capture:"), F.col(key).cast("string"), F.lit(f":{part}>"))
+    def name(part: str, key: str = "key") -> Column:
+        own = F.coalesce(F.col(key)["id"].cast("string"), F.lit(""))
+        number = F.coalesce(F.concat(F.lit(":"), F.col(key)["row"].cast("string")), F.lit(""))
+        return F.when(F.col(key).isNotNull(), F.concat(F.lit("<urn:capture:"), own, F.lit(f":{part}"), number, F.lit(">")))
 
     http = F.concat(F.lit("HTTP/1.1 200 OK" + CRLF + "Content-Type: text/html; charset=utf-8" + CRLF + "Content-Length: "),
                     F.col("bytes").cast("string"), F.lit(RECORD_END))
@@ -75,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         F.concat(F.lit("WARC-Refers-To: "), name("response", "original")), F.lit(f"WARC-Profile: {REVISIT_PROFILE}")))
     request = _record("request", name("request"), "application/http;msgtype=request", host, *common, concurrent)
     metadata = _record("metadata", name("metadata"), "application/warc-fields",
-                       F.concat(F.lit("capture: "), F.col("id").cast("string"), F.lit(CRLF)), *common, concurrent)
+                       F.concat(F.lit("capture: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(CRLF)), *common, concurrent)
     # The text writer ends each row with the separator, which is what ends a record.
     (page.select(F.concat_ws(RECORD_END, request, response, metadata))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))

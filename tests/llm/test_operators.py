@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.llm import (bpe, decontaminate, fingerprints, line_dedup, near_dups, pii, quality, token_counts,
                              url_filter, warc)
-from promptmeter.llm.queries import use_package
+from promptmeter.llm.queries import archived_captures, use_package
 from promptmeter.session import work_dir
 
 ODD = [None, "", " ", "\n\n", "a", "A b", "é 😀 ñ", "word " * 3000, "x" * 40_000, "<|endoftext|> in a text", "tab\tand\r\nbreak  "]
@@ -250,6 +250,17 @@ def test_archives_round_trip(spark):
         assert row["request"] is not None and len(row["metadata"]) == 1
 
 
+def test_pages_with_null_or_repeated_ids_are_captures_too(spark):
+    pages = [(1, "http://a.example/", "one"), (1, "http://a.example/", "two"), (1, "http://a.example/", "two"),
+             (None, "http://b.example/", "one"), (None, None, None), (2, "http://c.example/", "two")]
+    folder = work_dir(spark, "archive-ids")
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    got = archived_captures(spark, folder).collect()
+    assert sorted((str(r["page_id"]), r["payload_bytes"], r["record_type"], r["refers_to"], r["n_metadata"]) for r in got) == [
+        ("1", 3, "response", None, 1), ("1", 3, "response", None, 1), ("1", 3, "revisit", 1, 1),
+        ("2", 3, "revisit", 1, 1), ("None", 0, "response", None, 1), ("None", 3, "revisit", 1, 1)]
+
+
 def test_broken_archives_give_what_they_hold():
     stream = warc.RecordStream()
     record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 10\r\n\r\n"
