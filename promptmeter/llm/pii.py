@@ -23,7 +23,11 @@ PATTERNS = {
 }
 # What a text must contain for its pattern to be worth trying.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-NUMBER = r"(?<![0-9])[0-9](?:[\x20./-]?[0-9]){6,}+"
+PERSONAL_SHAPES = r"[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+DATE = r"[0-9]{4}[-/.][0-9]{2}[-/.][0-9]{2}"
+# A known shape is a number of its own, also next to others; what remains is taken up to the next known shape.
+SHAPE = rf"(?:{PERSONAL_SHAPES}|{DATE})(?![./-]?[0-9])"
+NUMBER = rf"(?<![0-9])(?:{SHAPE}|[0-9](?:(?!\x20{SHAPE})[\x20./-]?[0-9]){{6,}}+)"
 CONTEXT = 24
 
 PERSONAL_WORDS = r"(?i)\b(?:tel|telephone|phone|mobile|cell|fax|call|contact|ssn|passport|account|iban|card|born)\b[^0-9]*$"
@@ -93,8 +97,7 @@ def _votes(span: Column) -> list[Column]:
     """Each labeler's vote on a number: 1 personal, -1 not, 0 none."""
     value, before = span["value"], span["before"]
     vote = lambda yes, no: F.when(no, -1).when(yes, 1).otherwise(0)
-    shape = vote(value.rlike(r"^(?:[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -][0-9]{4}){3})$"),
-                 value.rlike(r"^(?:[0-9]{4}[-/.][0-9]{2}[-/.][0-9]{2}|[0-9]+\.[0-9]+)$"))
+    shape = vote(value.rlike(f"^(?:{PERSONAL_SHAPES})$"), value.rlike(rf"^(?:{DATE}|[0-9]+\.[0-9]+)$"))
     length = vote(F.length(_digits(value)).between(9, 16), F.length(_digits(value)) > 19)
     prefix = vote(value.rlike(KNOWN_PREFIXES), value.startswith("0000"))
     context = vote(before.rlike(PERSONAL_WORDS), before.rlike(OTHER_WORDS))
@@ -114,9 +117,20 @@ FACTS = 7
 
 
 def _numbers(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``_numbers``: numbers of seven digits or more that no pattern's span touches."""
-    free = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return docs.withColumn("_numbers", F.filter(_found(F.col(text), NUMBER), free))
+    """Add ``_numbers``: numbers of seven digits or more in the text between the patterns' spans."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def blank(state: Column, span: Column) -> Column:
+        """Put as many letters in place of a span, so that places stay."""
+        end = F.greatest(state["at"], span["end"])
+        between = F.substring(F.col(text), state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
+        covered = F.repeat(F.lit("x"), end - F.greatest(state["at"], span["start"]))
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(between, covered)).alias("parts"))
+
+    rest = F.aggregate("_base", start, blank, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(F.col(text), state["at"] + 1, F.length(text))))
+    docs = docs.withColumn("_rest", F.when(F.size("_base") > 0, rest).otherwise(F.col(text)))
+    return docs.withColumn("_numbers", _found(F.col("_rest"), NUMBER)).drop("_rest")
 
 
 def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[float], list[float]]:

@@ -214,6 +214,18 @@ def test_pattern_spans_equal_a_plain_search(spark):
         assert set(row["base_spans"]) <= set(row["spans"])
 
 
+def test_numbers_side_by_side_are_judged_one_by_one(spark):
+    # Made-up numbers.
+    cases = {"212-555-0143 192.168.0.1": ["212-555-0143"], "é 😀 192.168.0.1 212-555-0143": ["212-555-0143"],
+             "212-555-0143 212-555-0144": ["212-555-0143", "212-555-0144"], "2024-01-15 212 555 0143": ["2024-01-15", "212 555 0143"],
+             "5550143 212-555-0144": ["5550143", "212-555-0144"], "a@b.example +1 212 555 0143, 12345678": ["12345678"],
+             "1-800-555-0143-22": ["1-800-555-0143-22"], "123456": []}
+    docs = spark.createDataFrame([(text,) for text in cases], "_text string")
+    for row in pii._numbers(pii._pattern_spans(docs, "_text"), "_text").collect():
+        assert [n["value"] for n in row["_numbers"]] == cases[row["_text"]]
+        assert all(row["_text"][n["start"]:n["end"]] == n["value"] for n in row["_numbers"])
+
+
 def test_labelers_are_weighed_by_agreement():
     share, right, chances = pii.estimate([((1, 1, -1), 80), ((-1, -1, 1), 20), ((1, 1, 1), 40), ((-1, -1, -1), 40)])
     assert right[0] > right[2] and chances[0] > 0.5 > chances[1] and 0.5 < share < 0.9
