@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from promptmeter.llm.token_counts import SEPARATORS, load
 
 CACHED = 400_000  # runs and words whose ids a worker keeps, about 100 MB
+CHARS_AT_ONCE = 1_000_000  # of texts whose new words are encoded together
 
 
 class TrieEncoder:
@@ -101,6 +102,13 @@ class TrieEncoder:
                     return token, start
         raise ValueError(f"the vocabulary lacks symbols of {word!r}")
 
+    def forget(self, most: int) -> None:
+        """Drop what is known of tokens and their neighbours once it exceeds ``most`` entries."""
+        if len(self._fits) > most:
+            self._fits.clear()
+        if len(self._stable) > most:
+            self._stable = {"": True}
+
     def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Ids of each distinct non-empty word, given in the tokenizer's byte alphabet."""
         out, previous, tokens = {}, "", [("", 0)]  # tokens[i]: the last one of the first i symbols
@@ -177,6 +185,7 @@ class TextEncoder:
             self.known = {run: self.known[run] for run in runs & self.known.keys()}
         if len(self.ids) > self.cached:
             self.ids.clear()
+        self.words.forget(self.cached)
         self._learn([run for run in runs if run not in self.known])
         for text in texts:
             yield list(chain.from_iterable(map(self.known.__getitem__, _runs(text))))
@@ -192,25 +201,38 @@ def _encoder(path: str, cached: int = CACHED) -> TextEncoder:
     return TextEncoder(load(path), cached)
 
 
+def _portions(texts: pa.Array, most: int) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``most`` characters; a longer text stands alone."""
+    portion, size = [], 0
+    for text in texts:
+        own = text.as_py() or ""
+        if portion and size + len(own) > most:
+            yield portion
+            portion, size = [], 0
+        portion.append(own)
+        size += len(own)
+    if portion:
+        yield portion
+
+
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "ids",
-           decoded_col: str | None = None, cached: int = CACHED) -> DataFrame:
+           decoded_col: str | None = None, cached: int = CACHED, chars_at_once: int = CHARS_AT_ONCE) -> DataFrame:
     """Add the token ids of each whole text, and with ``decoded_col`` the text they decode to.
 
     ``tokenizer_path`` names a word-level BPE file of the ``tokenizers``
     library, one that drops white space, present on every machine. Null and
     empty texts have no ids and decode to an empty text. Input columns with
-    the names of the new ones are replaced. ``cached`` trades a worker's
-    memory for speed; results don't depend on it.
+    the names of the new ones are replaced. ``cached`` and ``chars_at_once``
+    trade a worker's memory for speed; results don't depend on them.
     """
-    at_once = max(500, cached // 266)  # texts whose new words are encoded together
     wanted = "struct<ids:array<int>,decoded:string>" if decoded_col else "struct<ids:array<int>>"
 
     @F.arrow_udf(wanted)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_path, cached)
-        for texts in (batch[i:i + at_once] for batch in batches for i in range(0, len(batch), at_once)):
+        for texts in (portion for batch in batches for portion in _portions(batch, chars_at_once)):
             ids, decoded = [], []
-            for own in encoder.encode([t or "" for t in texts.to_pylist()]):
+            for own in encoder.encode(texts):
                 ids.append(pa.array(own, pa.int32()))
                 if decoded_col:
                     decoded.append(encoder.decode(own))

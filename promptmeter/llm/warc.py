@@ -199,24 +199,30 @@ def assemble(records: DataFrame) -> DataFrame:
     count once.
     """
     records = records.where("record_id IS NOT NULL")
-    # Ids alone settle what belongs together; they are kept, so that archives aren't parsed for each join.
-    known = records.select("record_id", "type", "concurrent_to").dropDuplicates(["record_id"]).checkpoint()
+    is_capture = F.col("type").isin(*CAPTURE_TYPES)
+    # Captured pages stay out of what settles where records belong, so that they are moved at most once.
+    fields = ["record_id", "type", "uri", "date", "concurrent_to", "payload_bytes", "payload_digest"]
+    known = records.select(*fields, F.when(~is_capture, F.col("payload")).alias("payload")).checkpoint()
+    ids = known.select("record_id", is_capture.alias("capture")).distinct()
     named = known.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b"))
     links = named.union(named.select("b", "a")).distinct()
-    is_capture = F.col("type").isin(*CAPTURE_TYPES)
-    captures = known.where(is_capture).select(F.col("record_id").alias("b"))
-    others = known.where(~is_capture).select(F.col("record_id").alias("a"))
+    captures = ids.where("capture").select(F.col("record_id").alias("b"))
+    others = ids.where("NOT capture").select(F.col("record_id").alias("a"))
     direct = links.join(captures, "b").join(others, "a").select("a", F.col("b").alias("capture"))
     through = (links.join(direct.withColumnRenamed("a", "b"), "b").join(others, "a").select("a", "capture")
                .join(direct.select("a"), "a", "left_anti"))
-    owner = direct.union(through).groupBy("a").agg(F.min("capture").alias("capture")).union(captures.select("b", "b"))
+    owner = direct.union(through).groupBy("a").agg(F.min("capture").alias("capture"))
 
-    own = ["record_id", "type", "uri", "date", "refers_to", "payload_bytes", "payload_digest", "truncated", "payload"]
     part = F.struct("record_id", "uri", "date", "payload_bytes", "payload_digest", "payload")
-    grouped = (records.join(owner, F.col("record_id") == F.col("a")).groupBy("capture").agg(
-        F.min(F.when(is_capture, F.struct(*own))).alias("own"),
+    parts = (known.where(~is_capture).join(owner, F.col("record_id") == F.col("a")).groupBy("capture").agg(
         F.min(F.when(F.col("type") == "request", part)).alias("request"),
-        F.sort_array(F.collect_list(F.when(F.col("type") == "metadata", part))).alias("parts")))
-    repeated = F.col("parts")
-    return grouped.select("own.*", "request", F.filter("parts", lambda x, i: (i == 0) | (
-        x["record_id"] != F.get(repeated, i - 1)["record_id"])).alias("metadata"))
+        F.sort_array(F.collect_set(F.when(F.col("type") == "metadata", part))).alias("parts")))
+
+    # Of records with the same id one is taken, column by column, so that a payload nobody reads isn't carried.
+    order = F.struct("type", "uri", "date", "refers_to", "payload_bytes", "payload_digest", "truncated")
+    own = ["type", "uri", "date", "refers_to", "payload_bytes", "payload_digest", "truncated", "payload"]
+    pages = records.where(is_capture).groupBy("record_id").agg(*[F.min_by(c, order).alias(c) for c in own])
+    repeated = F.coalesce("parts", F.array().cast(parts.schema["parts"].dataType))
+    metadata = F.filter(repeated, lambda x, i: (i == 0) | (x["record_id"] != F.get(repeated, i - 1)["record_id"]))
+    return (pages.join(parts, F.col("record_id") == F.col("capture"), "left")
+            .select("record_id", *own, "request", metadata.alias("metadata")))
