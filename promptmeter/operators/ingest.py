@@ -22,6 +22,8 @@ from promptmeter.config import BODY_PREFIX
 
 MALFORMED = "malformed_message"
 BAD_TIMESTAMP = "bad_timestamp"
+# Body of the object that stands after each message while it is decoded; no client sends it.
+END_MARKER = "promptmeter.end-of-message"
 
 # Attributes shared by every kind, and the flat column each becomes.
 SHARED_ATTRIBUTES = {
@@ -62,12 +64,14 @@ def event_time(text: Column) -> Column:
 def _decode(message: Column) -> Column:
     """The message as a struct, NULL unless its text is exactly one JSON object.
 
-    Read as the only element of an array, text after the object or a second
-    one shows; the outer transform binds the array so that it is decoded once.
+    Read as the first element of an array whose second is a marker object. Text
+    after the message then shows: it either moves the marker, or closes the
+    array before it. The outer transform binds the array so that it is decoded once.
     """
-    decoded = F.from_json(F.concat(F.lit("["), message, F.lit("]")), T.ArrayType(schemas.MESSAGE),
-                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(decoded), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    marked = F.concat(F.lit("["), message, F.lit(f',{{"body":"{END_MARKER}"}}]'))
+    decoded = F.from_json(marked, T.ArrayType(schemas.MESSAGE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["body"] == END_MARKER)
+    return F.get(F.transform(F.array(decoded), lambda found: F.when(whole(found), F.get(found, F.lit(0)))), F.lit(0))
 
 
 def _classify(parsed: DataFrame) -> DataFrame:

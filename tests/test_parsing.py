@@ -15,6 +15,9 @@ MESSAGES = [
     ('{"body": "x"} trailing', ingest.MALFORMED),
     ('{"body": "x"}{"a": 1}', ingest.MALFORMED),
     ('{"body": "x"},{"a": 1}', ingest.MALFORMED),
+    ('{"body":"x"}]', ingest.MALFORMED),
+    ('{"body":"x"} ]', ingest.MALFORMED),
+    ('{"body":"x"}] [{"a":1}', ingest.MALFORMED),
     ("{'body': 'x'}", ingest.MALFORMED),
     ('{"body": "x"', ingest.MALFORMED),
     ('["x"]', ingest.MALFORMED),
