@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from promptmeter.llm import bpe, decontaminate, fingerprints, line_dedup, near_dups, pii, quality, token_counts, url_filter, warc
+from promptmeter.llm import bpe, decontaminate, fingerprints, lexical_search, line_dedup, near_dups, pii, quality, repeated_spans, token_counts, url_filter, warc
 from promptmeter.llm.successors import slice_by_id
 from promptmeter.session import work_dir
 
@@ -148,3 +148,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(number, pii.PATTERNS), _sha256(listed("base_spans")).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in strings of 50 bytes that an earlier document has, and a digest of the rest."""
+    cut = repeated_spans.cut_repeats(_read(spark, folder, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
