@@ -27,12 +27,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def gram_names(data: np.ndarray) -> np.ndarray:
-    """A 64-bit name of the gram at each offset, each doubling made of the names before."""
+    """A 48-bit name of the gram at each offset, each doubling made of the names before. Grams may share one by chance."""
     names, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < GRAM:
         names = names[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + names[size:]
         size *= 2
-    return mix(names)
+    return mix(names) >> np.uint64(16)
 
 
 def naming_grams(names: np.ndarray, grams: int) -> np.ndarray:
@@ -64,8 +64,8 @@ def _grams(length: int) -> BatchFunction:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, grams = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc, text, copy in zip(batch["id"].to_pylist(), batch["text"], batch["copy"].to_pylist()):
-                own = [] if copy or doc is None else [np.unique(names[place]) for _, names, place in _pieces(text.as_py() or b"", length)]
+            for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
+                own = [] if doc is None else [np.unique(names[place]) for _, names, place in _pieces(text.as_py() or b"", length)]
                 if own:
                     grams.append(np.unique(np.concatenate(own)))
                     docs.append(np.full(len(grams[-1]), doc))
@@ -102,7 +102,7 @@ def _strings(length: int) -> BatchFunction:
         for batch in batches:
             found, least = [], {}
             for doc, text, shared in zip(batch["id"].to_pylist(), batch["text"], batch["grams"]):
-                if not shared.is_valid:
+                if not (shared.is_valid and text.is_valid):
                     continue
                 text, wanted = text.as_py(), shared.values.field("gram").to_numpy()
                 hot = wanted[shared.values.field("hot").to_numpy(zero_copy_only=False)]
@@ -235,19 +235,22 @@ def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_
     digests = texts.where(F.octet_length("text") >= length).select("id", F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = digests.join(first, "digest").where("id > first").select("id", F.lit(True).alias("copy")).distinct().checkpoint()
-    texts = texts.repartition("id").join(copies, "id", "left")
+    texts = texts.join(copies, "id", "left").select(
+        "id", F.octet_length("text").cast("bigint").alias("n_bytes"), "copy", F.when(F.col("copy").isNull(), F.col("text")).alias("text"))
 
-    grams = texts.mapInArrow(_grams(length), "gram bigint, id bigint, spread bigint, known boolean")
+    grams = texts.select("id", "text").mapInArrow(_grams(length), "gram bigint NOT NULL, id bigint, spread bigint NOT NULL, known boolean NOT NULL")
     portions = F.count(F.lit(1)).over(Window.partitionBy("gram", "spread"))
     counted = grams.withColumn("portions", portions)
-    hot = counted.where(F.col("portions") > HOT_GRAM).select("gram", F.lit(True).alias("hot")).distinct()
+    # Counting what the other branch reads lets both share one exchange.
+    hot = counted.where(F.col("portions") > HOT_GRAM).groupBy("gram").agg((F.count("id") + F.count_if("known")).alias("lone"))
     shared = (counted.where("id IS NOT NULL AND (known OR portions > 1)").join(hot, "gram", "left").groupBy("id")
-              .agg(F.collect_list(F.struct("gram", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("grams")))
-    strings = texts.join(shared, "id", "left").select("id", "text", "grams").mapInArrow(
+              .agg(F.collect_list(F.struct("gram", F.col("lone").isNotNull().alias("hot"))).alias("grams")))
+    # All columns go along, so that the texts are exchanged once for both joins.
+    strings = texts.join(shared, "id", "left").mapInArrow(
         _strings(length), "key bigint, id bigint, start bigint, end bigint, string binary")
     spans = (strings.repartition("key").sortWithinPartitions("key").mapInArrow(_refine(length), "id bigint, start bigint, end bigint")
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length("text").cast("bigint").alias("end")))
     cut = F.arrow_udf(_cut, "struct<n_removed:bigint,n_spans:bigint,kept:binary>")
-    return (texts.join(spans, "id", "left").withColumn("cut", cut("text", F.when(F.col("copy"), whole).otherwise(F.col("spans"))))
-            .select(F.col("id").alias(id_col), F.octet_length("text").cast("bigint").alias("n_bytes"), "cut.*"))
+    whole = F.struct(F.col("n_bytes").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"), F.lit(b"").alias("kept"))
+    return (texts.join(spans, "id", "left").withColumn("cut", cut("text", "spans")).withColumn("cut", F.when(F.col("copy"), whole).otherwise(F.col("cut")))
+            .select(F.col("id").alias(id_col), "n_bytes", "cut.*"))
