@@ -9,7 +9,7 @@ first rows. ``--list`` prints the job names. With ``--warehouse``, a SQL
 statement runs over the tables that an ingest stored there:
 
     python -m promptmeter --warehouse /warehouse --show 20 \
-        --sql "SELECT model, sum(cost_usd) FROM api_requests GROUP BY model"
+        --sql "SELECT model, sum(cost_usd) FROM api_requests WHERE model <> :m GROUP BY model" --param m=haze-2
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--warehouse", help="folder of a stored warehouse, for --sql")
     parser.add_argument("--sql", help="statement over the stored tables, instead of a job")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="text value for :NAME in the statement; may be repeated")
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
@@ -50,8 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give a job ({', '.join(names[:5])}, ...) and a source folder")
     spark = SparkSession.builder.appName(f"promptmeter-{args.job or 'sql'}").getOrCreate()
     if args.sql:
-        Warehouse.read(session.prepare(spark), args.warehouse).create_views()
-        result = spark.sql(args.sql)
+        values = dict(given.partition("=")[::2] for given in args.param)
+        result = Warehouse.read(session.prepare(spark), args.warehouse).query(args.sql, values)
     else:
         result = getattr(jobs, args.job)(spark, args.source)
     if args.out:

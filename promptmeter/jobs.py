@@ -8,6 +8,8 @@ streams) put their output in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter import config, session
@@ -15,15 +17,16 @@ from promptmeter.operators import encode
 from promptmeter.operators import filters as flt
 from promptmeter.operators import tables
 from promptmeter.operators.sessionize import gap_sessions as sessionize_by_gap
-from promptmeter.plans import errors, export, models, overview, quality, tools, trends, usage, users
+from promptmeter.plans import (arrivals, concurrency, cube, errors, export, models, overview, quality, retention, tools,
+                               trends, turns, usage, users)
 from promptmeter.plans.etl import run_etl
 from promptmeter.plans.retries import retry_outcomes as link_retries
 from promptmeter.plans.snapshot import dashboard_snapshot as store_snapshot
 from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
-from promptmeter.plans.warehouse import Warehouse
-from promptmeter.sources import read_employees, source_path, write_table
+from promptmeter.plans.warehouse import TABLES, Warehouse
+from promptmeter.sources import read_employees, read_relay_batches, source_path, write_table
 from promptmeter.streaming import source as stream_source
-from promptmeter.streaming.warehouse import IncrementalWarehouse, run as run_stream
+from promptmeter.streaming.warehouse import DIMENSIONS, IncrementalWarehouse, run as run_stream
 
 
 def _wh(spark: SparkSession, src: str) -> Warehouse:
@@ -299,6 +302,39 @@ def version_adoption(spark: SparkSession, src: str) -> DataFrame:
 
 # --- usage and quality ----------------------------------------------------------------------
 
+def usage_cube(spark: SparkSession, src: str) -> DataFrame:
+    wh = _wh(spark, src)
+    return cube.usage_cube(wh.flat, wh.employees)
+
+
+def request_concurrency(spark: SparkSession, src: str) -> DataFrame:
+    return concurrency.request_concurrency(_wh(spark, src).batches)
+
+
+def prompt_turns(spark: SparkSession, src: str) -> DataFrame:
+    return turns.prompt_turns(_wh(spark, src).batches)
+
+
+def tool_transitions(spark: SparkSession, src: str) -> DataFrame:
+    return turns.tool_transitions(_wh(spark, src).batches)
+
+
+def tool_driven_spend(spark: SparkSession, src: str) -> DataFrame:
+    return turns.tool_driven_spend(_wh(spark, src).batches)
+
+
+def user_retention(spark: SparkSession, src: str) -> DataFrame:
+    return retention.user_retention(_wh(spark, src).flat)
+
+
+def model_routing_savings(spark: SparkSession, src: str) -> DataFrame:
+    return models.model_routing_savings(_wh(spark, src).api_requests)
+
+
+def arrival_completeness(spark: SparkSession, src: str) -> DataFrame:
+    return arrivals.arrival_completeness(read_relay_batches(session.prepare(spark), source_path(src, "relay_batches")))
+
+
 def session_summary(spark: SparkSession, src: str) -> DataFrame:
     return usage.session_summary(_wh(spark, src).flat)
 
@@ -403,6 +439,14 @@ def incremental_ingest(spark: SparkSession, src: str) -> DataFrame:
     return _stream_into(spark, src, ("users",), "incremental_ingest", emp).events()
 
 
+def streaming_warehouse(spark: SparkSession, src: str) -> DataFrame:
+    """Stream the feed into all nine tables and the rejects; returns the size of each as stored."""
+    emp = read_employees(spark, source_path(src, "employees"))
+    wh = _stream_into(spark, src, DIMENSIONS, "streaming_warehouse", emp)
+    profiles = [usage.table_profile(name, wh.table(name)) for name in (*TABLES, "rejects")]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def streaming_daily_activity(spark: SparkSession, src: str) -> DataFrame:
     wh = _stream_into(spark, src, ("daily_activity",), "streaming_daily_activity")
     return wh.result("daily_activity").select("day", "events", "active_users", "active_sessions").orderBy("day")
@@ -450,5 +494,24 @@ def dashboard_snapshot(spark: SparkSession, src: str) -> DataFrame:
     return store_snapshot(stored, SNAPSHOT_FILTERS, f"{root}/snapshot")
 
 
+# Which tools fail on which operating system.
+TOOLS_BY_SYSTEM = """
+SELECT r.resource_os_type AS os_type, t.tool_name, COUNT(*) AS runs,
+       COUNT(CASE WHEN LOWER(t.success) = :ok THEN 1 END) AS successes
+FROM tool_results t
+JOIN events e ON e.log_id = t.log_id
+JOIN (SELECT DISTINCT session_id, resource_os_type FROM resources) r ON r.session_id = e.session_id
+GROUP BY r.resource_os_type, t.tool_name
+"""
+
+
+def warehouse_sql(spark: SparkSession, src: str) -> DataFrame:
+    """Ingest the feed and run a statement with a bound value over the stored tables."""
+    wh = _wh(spark, src)
+    target = session.job_dir(spark, "warehouse_sql", src)
+    run_etl(spark, wh.batches, wh.employees, target)
+    return Warehouse.read(spark, target).query(TOOLS_BY_SYSTEM, {"ok": "true"})
+
+
 def retry_outcomes(spark: SparkSession, src: str) -> DataFrame:
     return link_retries(_wh(spark, src).flat_of(config.API_REQUEST, config.API_ERROR, config.USER_PROMPT))

@@ -40,6 +40,17 @@ def selected_errors_by(calls: DataFrame, keys: list[str], f: Filters = DEFAULT)
             .select("model", *keys, "errors"))
 
 
+def errors_of_used_models(calls: DataFrame, key: str, f: Filters = DEFAULT) -> DataFrame:
+    """``key, errors`` over the selected models that have requests, for keys with very many values such as error texts.
+
+    The models come from an aggregate of their own, so that the keys of one model aren't gathered in one task.
+    """
+    selected = calls.where(model_selected(f))
+    used = selected.where(is_request()).select("model").distinct()
+    per = selected.where(is_error()).groupBy("model", key).agg(F.count(F.lit(1)).alias("errors"))
+    return per.join(used, "model", "left_semi").groupBy(key).agg(F.sum("errors").alias("errors"))
+
+
 def per_model_counts(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
     """``model, requests, errors`` for selected models that have requests."""
     per = calls.where(model_selected(f)).groupBy("model").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.config import STATUS_MEANINGS, TOP_ERROR_MESSAGES
 from promptmeter.functions import rounded_ratio
-from promptmeter.operators.calls import per_model_counts, selected_errors_by
+from promptmeter.operators.calls import errors_of_used_models, per_model_counts, selected_errors_by
 from promptmeter.operators.filters import DEFAULT, Filters
 from promptmeter.plans.models import model_error_counts
 
@@ -53,7 +53,7 @@ def errors_by_attempt(calls: DataFrame, f: Filters = DEFAULT) -> DataFrame:
 
 def top_error_messages(calls: DataFrame, f: Filters = DEFAULT, top: int = TOP_ERROR_MESSAGES) -> DataFrame:
     """The ``top`` most frequent exact error texts (whole texts, never truncated)."""
-    return (_errors_by(calls, "error", f, "error_msg")
+    return (errors_of_used_models(calls, "error", f).select(F.col("error").alias("error_msg"), F.col("errors").alias("n"))
             .orderBy(F.col("n").desc(), F.col("error_msg").asc_nulls_first()).limit(top))
 
 

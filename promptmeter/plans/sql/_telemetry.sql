@@ -21,7 +21,7 @@ classified AS (
 ),
 -- Well-formed events with the shared attributes as text.
 flat AS (
-  SELECT log_id, log_ts, j,
+  SELECT log_id, log_ts, message, j,
     json_extract_string(j, '$.body') AS body,
     json_extract_string(j, '$.attributes."event.name"') AS event_name,
     date_trunc('millisecond', TRY_CAST(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS event_ts,

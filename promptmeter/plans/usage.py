@@ -102,3 +102,12 @@ def session_cost_distribution(sessions: DataFrame, accuracy: int = 1000) -> Data
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50_cost_usd", "p90_cost_usd",
                                                                        "p99_cost_usd"))],
                       "max_cost_usd")
+
+
+def table_profile(name: str, table: DataFrame) -> DataFrame:
+    """``table, rows, distinct_rows, filled_values`` of a stored table: its size, and how full it is."""
+    filled = sum((F.col(f"`{c}`").isNotNull().cast("bigint") for c in table.columns), F.lit(0))
+    distinct = table.groupBy(*[f"`{c}`" for c in table.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return distinct.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                        F.coalesce(F.sum(F.col("_copies") * filled), F.lit(0)).alias("filled_values")).select(
+        F.lit(name).alias("table"), "rows", "distinct_rows", "filled_values")

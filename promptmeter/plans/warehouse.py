@@ -157,6 +157,16 @@ class Warehouse:
         for name in TABLES:
             getattr(self, name).createOrReplaceTempView(name)
 
+    def query(self, statement: str, parameters: dict[str, object] | None = None) -> DataFrame:
+        """The result of a caller's SQL over the nine tables, which go by their own names.
+
+        ``:name`` in the statement stands for a value of ``parameters``. Values
+        are bound as data and never become part of the text. Unknown tables and
+        columns are errors.
+        """
+        self.create_views()
+        return self.spark.sql(statement, args=parameters or {})
+
     def events_per_user(self, f: Filters | None = None) -> DataFrame:
         """Per user row in the selected practices: the user's event rows in the date range.
 

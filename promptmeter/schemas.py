@@ -23,6 +23,9 @@ LOG_BATCH = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 
+# A batch that a machine's offline relay delivered, with the time when it was received.
+RELAY_BATCH = T.StructType([*LOG_BATCH.fields, T.StructField("arrivedAt", T.LongType())])
+
 LOG_BATCH_DDL = (
     "messageType string, owner string, logGroup string, logStream string, "
     "subscriptionFilters array<string>, "

@@ -46,6 +46,11 @@ def read_log_batches(spark: SparkSession, path: str, fmt: str | None = None,
     return df.select(*schemas.LOG_BATCH.fieldNames())
 
 
+def read_relay_batches(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Batches delivered by offline relays: log batches with ``arrivedAt`` in epoch milliseconds."""
+    return spark.read.schema(schemas.RELAY_BATCH).format(_format_of(path, fmt)).load(path)
+
+
 _CORRUPT = "_corrupt_line"
 
 

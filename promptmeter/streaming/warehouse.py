@@ -9,6 +9,9 @@ for its batch id, so replaying a batch after a crash changes nothing:
   rewrites it);
 * events: the batch's distinct event rows minus rows already stored, found
   by a null-safe anti-join that reads only the days the batch touches;
+* sessions and resources (on request): each batch adds the distinct rows it saw under its
+  own partition, and readers collapse what several batches saw; a resource key
+  first seen late becomes a column of the files from then on, NULL in earlier rows;
 * calls: requests and errors, one row per log id, merged the same way;
 * users: a versioned state ``users_state/v=<id>`` built from the latest
   earlier version plus the batch (earliest event per user wins);
@@ -34,6 +37,7 @@ from promptmeter.operators.sessionize import gap_sessions
 from promptmeter.sources import storage
 
 KIND_TABLES = tuple(tables.KIND_TABLES)
+DIMENSIONS = ("sessions", "resources")
 DERIVED = ("daily_activity", "model_cost_windows", "error_rate_windows", "gap_sessions")
 CALL_COLUMNS = ("log_id", "kind", "model", "event_ts", "event_date", "cost_usd")
 
@@ -88,6 +92,23 @@ class IncrementalWarehouse:
             return self.spark.createDataFrame([], "log_id string, log_ts timestamp, message string, reason string")
         return df.select("log_id", "log_ts", "message", "reason")
 
+    def sessions(self) -> DataFrame:
+        df = self._read("sessions")
+        empty = tables.build_sessions(_empty_flat(self.spark))
+        return empty if df is None else df.select(*empty.columns).distinct()
+
+    def resources(self) -> DataFrame:
+        """Distinct resource rows with a column for each key that any batch had."""
+        if self._read("resources") is None:
+            return tables.build_resources(_empty_flat(self.spark), [])
+        df = self.spark.read.option("mergeSchema", True).parquet(self.path("resources")).drop("_batch")
+        first = ["session_id", "user_id", *map(tables.resource_column, tables.STANDARD_RESOURCE_KEYS)]
+        return df.select(*[c for c in first if c in df.columns], *sorted(set(df.columns) - set(first))).distinct()
+
+    def table(self, name: str) -> DataFrame:
+        """One of the nine warehouse tables or ``rejects``, by name."""
+        return self.kind_table(name) if name in KIND_TABLES else getattr(self, name)()
+
     def _users_versions(self) -> list[int]:
         base = self.path("users_state")
         out = []
@@ -134,6 +155,11 @@ class IncrementalWarehouse:
         storage.overwrite_partitions(kinds.select("*", tag).sortWithinPartitions("_kind"),
                                      self.path("kinds"), "_batch")
 
+        if "sessions" in self.derived:
+            storage.overwrite_partitions(tables.build_sessions(flat).select("*", tag), self.path("sessions"), "_batch")
+        if "resources" in self.derived:
+            storage.overwrite_partitions(tables.build_resources(flat).select("*", tag), self.path("resources"), "_batch")
+
         new_events = tables.build_events(flat)
         days = [r[0] for r in new_events.select("event_date").distinct().collect()]
         self._merge(new_events, "events", schemas.EVENT_COLUMNS, days)
@@ -299,4 +325,4 @@ def run(spark: SparkSession, stream: DataFrame, warehouse: IncrementalWarehouse,
     return q
 
 
-__all__ = ["IncrementalWarehouse", "run", "DERIVED", "KIND_TABLES"]
+__all__ = ["IncrementalWarehouse", "run", "DERIVED", "DIMENSIONS", "KIND_TABLES"]

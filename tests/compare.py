@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-SOURCES = ("log_batches", "employees", "tool_groups")
+SOURCES = ("log_batches", "relay_batches", "employees", "tool_groups")
 
 
 def duck(folder: str, sql: str):

@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from promptmeter import jobs, session
+from promptmeter import jobs, schemas, session
+from promptmeter.plans import usage
+from promptmeter.plans.warehouse import TABLES, Warehouse
 from promptmeter.sources import read_log_batches
 from promptmeter.streaming import source
-from promptmeter.streaming.warehouse import DERIVED, IncrementalWarehouse, run
+from promptmeter.streaming.warehouse import DERIVED, DIMENSIONS, IncrementalWarehouse, run
+from tests import builders
 
 
 def _land(folder: str, out: str, parts: int, first: int, last: int) -> None:
@@ -35,7 +38,7 @@ def streamed(spark, sf0001):
     landing = tempfile.mkdtemp(prefix="landing-")
     root = session.work_dir(spark, "stream-test")
     emp = read_employees(spark, source_path(sf0001, "employees"))
-    wh = IncrementalWarehouse(spark, f"{root}/tables", employees=emp, derived=DERIVED)
+    wh = IncrementalWarehouse(spark, f"{root}/tables", employees=emp, derived=(*DERIVED, *DIMENSIONS))
 
     def stream():
         return source.read_log_batch_stream(spark, landing, max_files_per_trigger=1)
@@ -55,6 +58,31 @@ def test_events_and_users_equal_the_batch_tables(spark, sf0001, streamed):
     _same(streamed.users(), jobs.users_table(spark, sf0001))
 
 
+def test_sessions_and_resources_equal_the_batch_tables(spark, sf0001, streamed):
+    _same(streamed.sessions(), jobs.sessions_table(spark, sf0001))
+    batch = jobs.resources_table(spark, sf0001)
+    assert set(streamed.resources().columns) == set(batch.columns)
+    _same(streamed.resources().select(*batch.columns), batch)
+
+
+def test_a_late_resource_key_adds_a_column(spark):
+    root = session.work_dir(spark, "late-key")
+    wh = IncrementalWarehouse(spark, root, derived=DIMENSIONS)
+    seen = [{"session": "s1"}, {"session": "s2", "resource": {"host.id": "h2"}}, {"session": "s1"}]
+    for i, given in enumerate(seen):
+        ts = f"2026-02-03T10:00:0{i}.000Z"
+        batch = builders.batch([builders.event(f"e{i}", ts, builders.message("user_prompt", ts, **given))])
+        wh.process(spark.createDataFrame([batch], schemas.LOG_BATCH), i)
+    rows = {r["session_id"]: r["resource_host_id"] for r in wh.resources().collect()}
+    assert rows == {"s1": None, "s2": "h2"} and wh.resources().count() == 2
+
+
+def test_stored_tables_are_as_large_and_full_as_the_batch_tables(spark, sf0001):
+    batch = Warehouse.from_source(spark, sf0001)
+    expected = [usage.table_profile(name, getattr(batch, name)).first() for name in (*TABLES, "rejects")]
+    assert jobs.streaming_warehouse(spark, sf0001).collect() == expected
+
+
 def test_kind_tables_keep_every_delivered_copy_once(spark, sf0001, streamed):
     for name in ("api_requests", "api_errors", "tool_results", "tool_decisions", "user_prompts"):
         _same(streamed.kind_table(name), getattr(jobs, f"{name}_table")(spark, sf0001))
