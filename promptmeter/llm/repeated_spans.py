@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from promptmeter.llm.text import PIECE_BYTES, mix, runs
 
 GRAM = 16
-REFINED_BYTES = 1 << 22     # of text whose suffixes are sorted together, at least one gram's
+REFINED_BYTES = 1 << 20     # of text whose suffixes are sorted together, at least one gram's
+GRAM_MARK = b"\xff"
 HOT_GRAM = 2_000            # a gram found in more portions of the corpus has its strings spread one by one
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _BASE = 0x9E3779B97F4A7C15
@@ -57,8 +58,8 @@ def _pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndar
 def _grams(length: int) -> BatchFunction:
     """Distinct naming grams of each document.
 
-    Those that several documents of a portion hold are ``known`` to be shared;
-    one row without a document speaks for them to all other portions.
+    Those that several documents of a portion hold are known to be shared: their
+    rows are spread by document, and one row without a document speaks for them to all other portions.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,31 +72,30 @@ def _grams(length: int) -> BatchFunction:
                     docs.append(np.full(len(grams[-1]), doc))
             docs, grams = np.concatenate(docs), np.concatenate(grams)
             distinct, own, held = np.unique(grams, return_inverse=True, return_counts=True)
-            known, markers = held[own] > 1, distinct[held > 1]
-            ids = pa.array(np.concatenate([docs, np.zeros(len(markers), np.int64)]),
-                           mask=np.arange(len(docs) + len(markers)) >= len(docs))
-            yield pa.record_batch([pa.array(np.concatenate([grams, markers])), ids,
-                                   pa.array(np.concatenate([np.where(known, docs, 0), np.zeros(len(markers), np.int64)])),
-                                   pa.array(np.concatenate([known, np.zeros(len(markers), bool)]))], ["gram", "id", "spread", "known"])
+            known, markers = held[own] > 1, np.zeros(np.count_nonzero(held > 1), np.int64)
+            ids = pa.array(np.concatenate([docs, markers]), mask=np.arange(len(docs) + len(markers)) >= len(docs))
+            spread = pa.array(np.concatenate([docs, markers]), mask=~np.concatenate([known, markers > 0]))
+            yield pa.record_batch([pa.array(np.concatenate([grams, distinct[held > 1]])), ids, spread], ["gram", "id", "spread"])
 
     return run
 
 
-def _spread(hot: np.ndarray, starts: np.ndarray, ends: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Take the strings of hot grams apart: one entry for each start, without a gram."""
+def _spread(hot: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Take the strings of hot grams apart, one entry for each start; the last array says which entries those are."""
     alone = np.isin(grams, hot)
     size = np.where(alone, ends - starts, 1)
     nth, alone = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size), np.repeat(alone, size)
     starts = np.repeat(starts, size) + nth
-    return starts, np.where(alone, starts + 1, np.repeat(ends, size)), np.repeat(grams, size), alone
+    return starts, np.where(alone, starts + 1, np.repeat(ends, size)), np.repeat(places, size), np.repeat(grams, size), alone
 
 
 def _strings(length: int) -> BatchFunction:
     """The text of all strings that a shared gram names, in one piece as far as they overlap.
 
-    If a smaller id of the same portion has the same piece, it is known to
-    repeat and only its place is handed on, so that a passage found everywhere
-    makes one row for each portion.
+    In a piece one byte stands for the gram, which the key tells. It is no part
+    of UTF-8, so equal strings have it at the same place. If a smaller id of the
+    same portion has the same piece, it is known to repeat and only its place is
+    handed on, so that a passage found everywhere makes one row for each portion.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,18 +108,20 @@ def _strings(length: int) -> BatchFunction:
                 hot = wanted[shared.values.field("hot").to_numpy(zero_copy_only=False)]
                 for offset, names, place in _pieces(text, length):
                     starts = np.flatnonzero(np.diff(place, prepend=-1))
-                    ends, grams = np.append(starts[1:], len(place)), names[place[starts]]
-                    kept = np.isin(grams, wanted)
-                    starts, ends, grams, alone = _spread(hot, starts[kept], ends[kept], grams[kept])
-                    for start, end, gram, own in zip((starts + offset).tolist(), (ends + offset + length - 1).tolist(), grams.tolist(), alone.tolist()):
-                        string = text[start:end]
-                        found.append((zlib.crc32(string) if own else gram, doc, start, end, string))
-                        if doc < least.get(string, doc + 1):
-                            least[string] = doc
-            rows = [row if row[1] == least[row[4]] else (row[1], *row[1:4], None) for row in found]
+                    ends, places = np.append(starts[1:], len(place)), place[starts]
+                    kept = np.isin(names[places], wanted)
+                    starts, ends, places, grams, alone = _spread(hot, starts[kept], ends[kept], places[kept], names[places[kept]])
+                    for start, end, at, gram, own in zip((starts + offset).tolist(), (ends + offset + length - 1).tolist(),
+                                                         (places + offset).tolist(), grams.tolist(), alone.tolist()):
+                        piece = text[start:at] + GRAM_MARK + text[at + GRAM:end]
+                        key = gram ^ zlib.crc32(piece) << 31 if own else gram
+                        found.append((key, doc, start, end, piece))
+                        if doc < least.get((key, piece), doc + 1):
+                            least[key, piece] = doc
+            rows = [(*row[:3], None, row[4]) if row[1] == least[row[0], row[4]] else (row[1], *row[1:4], None) for row in found]
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 5, types)],
-                                  ["key", "id", "start", "end", "string"])
+                                  ["key", "id", "start", "end", "piece"])
 
     return run
 
@@ -155,21 +157,44 @@ def equal_strings(data: bytes, length: int) -> np.ndarray:
 
 
 def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Where strings start that a smaller id among the rows has too, as stretches of covered bytes."""
-    ids, starts, strings = rows["id"].to_numpy(), rows["start"].to_numpy(), rows["string"].to_pylist()
-    sizes = np.array([len(string) for string in strings], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    row = np.repeat(np.arange(len(ids)), sizes)
-    whole = np.flatnonzero(np.arange(sizes.sum()) - begins[row] <= sizes[row] - length)
-    pointer = equal_strings(b"".join(strings), length)[whole]
-    least = np.full(pointer.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, pointer, ids[row[whole]])
-    repeated = np.zeros(sizes.sum(), bool)
-    repeated[whole] = ids[row[whole]] > least[pointer]
-    first, end = runs(repeated)
-    own = row[first]
-    return pa.record_batch([pa.array(ids[own]), pa.array(starts[own] + first - begins[own]),
-                            pa.array(starts[own] + end - begins[own] + length - 1)], ["id", "start", "end"])
+    """The stretches of each row's text that a smaller id among the rows of the same key has too."""
+    ids, starts, keys = (rows[c].to_numpy() for c in ("id", "start", "key"))
+    encoded = rows["piece"].combine_chunks().dictionary_encode()
+    texts, code = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    key = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+    distinct, own = np.unique(key * len(texts) + code, return_inverse=True)     # pieces that differ, key by key
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, own, ids)
+    sizes = np.array([len(text) for text in texts])[code] + GRAM - 1
+    later = ids > least[own]                                                     # all of the piece is found earlier
+    out = [(ids[later], starts[later], starts[later] + sizes[later])]
+
+    # Of the others, pieces partly agree only where a key has several.
+    key_of, text_of = distinct // len(texts), distinct % len(texts)
+    several = np.flatnonzero(np.bincount(key_of)[key_of] > 1)
+    if len(several):
+        pieces, short = [texts[i] for i in text_of[several]], length - GRAM + 1
+        size = np.array([len(piece) for piece in pieces])
+        begin, piece = np.cumsum(size) - size, np.repeat(np.arange(len(several)), size)
+        whole = np.flatnonzero(np.arange(size.sum()) - begin[piece] <= size[piece] - short)
+        same = equal_strings(b"".join(pieces), short)[whole]
+        # Equal strings of different keys name different grams.
+        same = np.unique(same * (int(key_of[-1]) + 1) + key_of[several[piece[whole]]], return_inverse=True)[1]
+        first = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, same, least[several[piece[whole]]])
+        repeated = np.zeros(size.sum(), bool)
+        repeated[whole] = least[several[piece[whole]]] > first[same]
+        begins, ends = runs(repeated)
+        spanned = several[piece[begins]]
+        begins, ends = begins - begin[piece[begins]], ends - begin[piece[ends - 1]] + length - 1
+        # A document may hold the same piece more than once.
+        holders = np.flatnonzero(~later)
+        holders = holders[np.argsort(own[holders], kind="stable")]
+        low, high = np.searchsorted(own[holders], spanned), np.searchsorted(own[holders], spanned, side="right")
+        times = high - low
+        row = holders[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        out.append((ids[row], starts[row] + np.repeat(begins, times), starts[row] + np.repeat(ends, times)))
+    return pa.record_batch([pa.array(np.concatenate(column)) for column in zip(*out)], ["id", "start", "end"])
 
 
 def _refine(length: int) -> BatchFunction:
@@ -179,13 +204,13 @@ def _refine(length: int) -> BatchFunction:
         waiting: list[pa.Table] = []
         size = 0
         for batch in batches:
-            known = pc.is_null(batch["string"])
+            known = pc.is_null(batch["piece"])
             yield batch.filter(known).select(["id", "start", "end"])
             rows = pa.Table.from_batches([batch.filter(pc.invert(known))])
             if not rows.num_rows:
                 continue
             waiting.append(rows)
-            size += rows["string"].nbytes
+            size += rows["piece"].nbytes
             if size > REFINED_BYTES:
                 rows = pa.concat_tables(waiting)
                 keys = rows["key"].to_numpy()
@@ -193,7 +218,7 @@ def _refine(length: int) -> BatchFunction:
                 if cut:
                     yield _repeats(rows.slice(0, cut), length)
                 waiting = [rows.slice(cut)]
-                size = sum(len(s.as_py()) for s in rows["string"].slice(cut)) if cut else 0
+                size = sum(len(s.as_py()) for s in rows["piece"].slice(cut)) if cut else 0
         if waiting:
             yield _repeats(pa.concat_tables(waiting), length)
 
@@ -238,16 +263,16 @@ def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_
     texts = texts.join(copies, "id", "left").select(
         "id", F.octet_length("text").cast("bigint").alias("n_bytes"), "copy", F.when(F.col("copy").isNull(), F.col("text")).alias("text"))
 
-    grams = texts.select("id", "text").mapInArrow(_grams(length), "gram bigint NOT NULL, id bigint, spread bigint NOT NULL, known boolean NOT NULL")
+    grams = texts.select("id", "text").mapInArrow(_grams(length), "gram bigint NOT NULL, id bigint, spread bigint")
     portions = F.count(F.lit(1)).over(Window.partitionBy("gram", "spread"))
     counted = grams.withColumn("portions", portions)
     # Counting what the other branch reads lets both share one exchange.
-    hot = counted.where(F.col("portions") > HOT_GRAM).groupBy("gram").agg((F.count("id") + F.count_if("known")).alias("lone"))
-    shared = (counted.where("id IS NOT NULL AND (known OR portions > 1)").join(hot, "gram", "left").groupBy("id")
+    hot = counted.where(F.col("portions") > HOT_GRAM).groupBy("gram").agg(F.count("id").alias("lone"))
+    shared = (counted.where("id IS NOT NULL AND (spread IS NOT NULL OR portions > 1)").join(hot, "gram", "left").groupBy("id")
               .agg(F.collect_list(F.struct("gram", F.col("lone").isNotNull().alias("hot"))).alias("grams")))
     # All columns go along, so that the texts are exchanged once for both joins.
     strings = texts.join(shared, "id", "left").mapInArrow(
-        _strings(length), "key bigint, id bigint, start bigint, end bigint, string binary")
+        _strings(length), "key bigint, id bigint, start bigint, end bigint, piece binary")
     spans = (strings.repartition("key").sortWithinPartitions("key").mapInArrow(_refine(length), "id bigint, start bigint, end bigint")
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     cut = F.arrow_udf(_cut, "struct<n_removed:bigint,n_spans:bigint,kept:binary>")
