@@ -136,6 +136,7 @@ def equal_strings(data: bytes, length: int) -> np.ndarray:
     head = np.frombuffer(data + bytes(length + 8), np.uint8).astype(np.uint64)
     for size in (1, 2, 4):
         head = (head[:-size] << np.uint64(8 * size)) | head[size:]
+    head >>= np.uint64(8 * max(0, 8 - length))
     order = np.argsort(head)
     first = np.diff(head[order], prepend=~head[order[:1]]) != 0
     pointer = np.empty(len(head), np.int64)
