@@ -50,7 +50,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token ids of each document and the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Workers also hold what earlier stages left, so little is encoded and kept at once.
-    encoded = bpe.encode(docs, path, decoded_col="decoded", cached=50_000, chars_at_once=100_000)
+    encoded = bpe.encode(docs, path, decoded_col="decoded", cached=20_000, chars_at_once=100_000)
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
