@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from promptmeter.llm.token_counts import SEPARATORS, load
 
 CACHED = 400_000  # runs and words whose ids a worker keeps, about 100 MB
-CHARS_AT_ONCE = 1_000_000  # of texts whose new words are encoded together
+CHARS_AT_ONCE = 5_000_000  # of texts whose new words are encoded together
 
 
 class TrieEncoder:
