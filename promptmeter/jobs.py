@@ -11,21 +11,23 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from promptmeter import config, session
+from promptmeter import config, schemas, session
 from promptmeter.operators import encode
 from promptmeter.operators import filters as flt
 from promptmeter.operators import tables
 from promptmeter.operators.sessionize import gap_sessions as sessionize_by_gap
-from promptmeter.plans import (arrivals, concurrency, cube, errors, export, models, overview, quality, retention, tools,
+from promptmeter.plans import (arrivals, concurrency, cube, erasure, errors, export, models, overview, quality, retention, tools,
                                trends, turns, usage, users)
 from promptmeter.plans.etl import run_etl
 from promptmeter.plans.retries import retry_outcomes as link_retries
 from promptmeter.plans.snapshot import dashboard_snapshot as store_snapshot
 from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
 from promptmeter.plans.warehouse import TABLES, Warehouse
-from promptmeter.sources import read_employees, read_relay_batches, source_path, write_table
+from promptmeter.sources import read_employees, read_log_batches, read_relay_batches, source_path, write_table
 from promptmeter.streaming import source as stream_source
+from promptmeter.streaming.budget import BudgetAlerts
 from promptmeter.streaming.warehouse import DIMENSIONS, IncrementalWarehouse, run as run_stream
 
 
@@ -412,6 +414,17 @@ def export_employees(spark: SparkSession, src: str) -> DataFrame:
     return export.export_employees(spark, _wh(spark, src).employees, session.job_dir(spark, "export_employees", src))
 
 
+def erase_leavers(spark: SparkSession, src: str) -> DataFrame:
+    """Write both feeds anew without people who left the company; returns the remaining batches of both."""
+    session.prepare(spark)
+    readers = {"log_batches": read_log_batches, "relay_batches": read_relay_batches}
+    feeds = {name: read(spark, source_path(src, name)) for name, read in readers.items()}
+    out = erasure.erase_leavers(spark, feeds, read_employees(spark, source_path(src, "employees")),
+                                session.job_dir(spark, "erase_leavers", src))
+    rewritten = [read(spark, source_path(out, name)).select(F.lit(name).alias("feed"), "*") for name, read in readers.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rewritten)
+
+
 def gap_sessions(spark: SparkSession, src: str) -> DataFrame:
     return sessionize_by_gap(_wh(spark, src).events)
 
@@ -471,6 +484,16 @@ def streaming_gap_sessions(spark: SparkSession, src: str) -> DataFrame:
             .orderBy("user_id", "start_ts"))
 
 
+def streaming_budget_alerts(spark: SparkSession, src: str) -> DataFrame:
+    """Stream relayed telemetry and alert when a user's known spend of a day first exceeds 0.50 USD."""
+    root = session.job_dir(session.prepare(spark), "streaming_budget_alerts", src)
+    alerts = BudgetAlerts(spark, f"{root}/tables")
+    stream = stream_source.read_log_batch_stream(spark, source_path(src, "relay_batches") + "*",
+                                                 max_files_per_trigger=FILES_PER_TRIGGER, schema=schemas.RELAY_BATCH)
+    run_stream(spark, stream, alerts, f"{root}/checkpoint")
+    return alerts.alerts()
+
+
 # --- warehouse maintenance and reports over stored tables ---------------------------------
 
 def users_merge(spark: SparkSession, src: str) -> DataFrame:

@@ -74,6 +74,14 @@ def _decode(message: Column) -> Column:
     return F.get(F.transform(F.array(decoded), lambda found: F.when(whole(found), F.get(found, F.lit(0)))), F.lit(0))
 
 
+def senders(events: Column) -> Column:
+    """For each of a batch's log events: whether its message is a JSON object, and the user id and email that it carries."""
+    decoded = F.transform(events, lambda e: F.struct(_decode(e["message"]).alias("m")))
+    return F.transform(decoded, lambda d: F.struct(
+        d["m"].isNotNull().alias("readable"), d["m"]["attributes"]["user.id"].alias("user_id"),
+        d["m"]["attributes"]["user.email"].alias("user_email")))
+
+
 def _classify(parsed: DataFrame) -> DataFrame:
     ts_text = F.col("_m.attributes").getItem("event.timestamp")
     malformed = F.col("_m").isNull()

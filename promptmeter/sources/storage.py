@@ -40,7 +40,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str, cluster: bool = False) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str | list[str], cluster: bool = False) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
     ``cluster`` first gathers each partition value's rows in one task (one
