@@ -19,29 +19,34 @@ GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
 BLOCK_ABOVE = 0.5  # log-odds; host names unlike any labelled one come out around 0 or below
 
-# Invented hosts of the kinds that crawls leave out, and of ordinary sites.
+# Invented hosts of the kinds that crawls leave out: gambling, medicine and diets, credit, adult content, copies of
+# brands and programs, advertising and tracking, bulk mail and link trade.
 BLOCKED = """
-www.casino-royal.example/play m.casino-spin.example/en/2214 best-casino.example/slots
-www.win-casino.example/de/731.html blog.online-casino.example/vip www.free-bets.example/fr/4
-m.sports-bets.example/live www.bets-now.example/es/9015/ m.free-spins.example/slots poker-club.example/en/5/
-www.cheap-pills.example/order blog.pills-shop.example/en/2214 www.cheap-meds.example/sale
-m.diet-pills.example/de/731.html www.cheap-viagra.example/buy m.fast-loans.example/fr/4 payday-loans.example/cash
-www.easy-cash.example/es/9015/ blog.replica-watches.example/sale www.cheap-replica.example/en/5/
-m.adult-cams.example/live www.hot-dating.example/en/2214 m.xxx-videos.example/watch free-porn.example/de/731.html
-www.win-prize.example/claim blog.lottery-win.example/fr/4 www.crack-keygen.example/download
-m.free-followers.example/es/9015/ www.seo-backlinks.example/cheap m.spam-mailer.example/en/5/
+www.casino-royal.example/play m.casinospin.example/en/2214 best-casino.example/slots www.win-jackpot.example/de/731.html
+blog.online-slots.example/vip www.sportsbetting.example/fr/4 m.bet-bonus.example/live poker-club.example/en/5/ roulette24.example/
+www.buy-pills.example/order blog.pillshop.example/en/2214 www.discount-meds.example/sale m.diet-miracle.example/de/731.html
+cheap-viagra.example/buy weightloss-secret.example/es/12 m.fast-loans.example/fr/4 payday-credit.example/cash
+www.easy-cash.example/es/9015/ free-crypto.example/double get-rich-quick.example/en/1 blog.replica-watches.example/sale
+www.cheap-replica.example/en/5/ m.adult-cams.example/live www.hot-dating.example/en/2214 xxx-videos.example/watch
+free-porn.example/de/731.html sexy-chat.example/fr/88 www.win-prize.example/claim lottery-winner.example/fr/4
+www.crack-keygen.example/download warez-torrent.example/en/3/ serial-codes.example/free adserver.example/banner/12
+www.banner-ads.example/click m.popup-ads.example/en/7 ad-tracker.example/pixel.gif clicktracking.example/r/2214
+www.affiliate-clicks.example/go traffic-exchange.example/de/5 m.free-followers.example/es/9015/ www.seo-backlinks.example/cheap
+link-farm.example/en/44 blog.spam-mailer.example/en/5/ bulk-spam.example/list email-blast.example/fr/6 fake-reviews.example/buy
 """.split()
 ALLOWED = """
 www.university.example/research/papers library.example/catalogue/42 news.example/2024/05/report.html blog.gardening.example/tomatoes
 docs.software.example/en/guide www.museum.example/fr/visite weather.example/de/berlin m.recipes.example/soup/ wiki.example/Main_Page
-www.cityhall.example/services shop.bookstore.example/en/novels forum.cycling.example/thread/881 www.theatre.example/es/programa
+www.city-hall.example/services shop.bookstore.example/en/novels forum.cycling.example/thread/881 www.theatre.example/es/programa
 health.clinic.example/advice blog.travels.example/rome/ maps.example/route?from=a www.orchestra.example/en/concerts photos.example/album/12
-www.anderton.example/en/1201 m.thorne.example/fr/77.html blog.shandon.example/de/903 tionale.example/en/44/ www.wharton.example/es/5511
-reading.example/en/710 www.hereford.example/8120 m.thering.example/en/3/ blog.whitby.example/fr/9.html www.stedman.example/de/66
-school.example/timetable www.railway.example/en/tickets science.example/articles/1999 www.farmers.example/market code.example/project/readme
+school.example/timetable www.railway.example/en/tickets science.example/articles/1999 www.farmers-market.example/en/44 code.example/project/readme
 history.example/en/castles www.hospital.example/contact opera.example/it/stagione www.biology.example/notes/cells astronomy.example/stars
 press.example/statement-12 www.parliament.example/debates/7 garden.example/roses m.football.example/results kitchen.example/bread
-www.harbour.example/tides blog.painting.example/colour music.example/scores/bach www.mountain.example/huts linguistics.example/verbs
+www.harbour.example/tides blog.painting.example/colour music.example/scores/bach www.mountain-huts.example/de/731.html linguistics.example/verbs
+www.smith-and-sons.example/en/2214 m.riverside.example/fr/4 blog.oakwood.example/de/903 brookfield.example/en/5/ www.lindqvist.example/es/9015/
+www.hamilton.example/8120 m.moreau.example/fr/9.html blog.steinbach.example/de/66 fernandez.example/es/12 www.northgate.example/en/1
+carpentry.example/oak www.bakery.example/order insurance-law.example/en/7 tax-office.example/forms/12 www.language-school.example/de/5
+radio.example/live video-lectures.example/watch/3 open-data.example/download games-history.example/play charity.example/en/3/ zoo.example/
 """.split()
 
 
@@ -110,12 +115,15 @@ def fit_filter(labelled: DataFrame, limit: int = 2_000, rounds: int = 1_000, dec
     spread = has.std(axis=0)
     scale = np.divide(1, spread, out=np.zeros(FEATURES), where=spread > 0)  # rare n-grams say as much as common ones
     scaled = (has - has.mean(axis=0)) * scale
-    step = 1 / (0.25 * np.linalg.norm(scaled @ scaled.T, 2) / len(rows) + decay + 0.25)
-    weights, bias = np.zeros(FEATURES), 0.0
+    # The weights are a sum of labelled rows, so the descent is on one factor for each row instead of one for each n-gram.
+    likeness = scaled @ scaled.T
+    step = 1 / (0.25 * np.linalg.norm(likeness, 2) / len(rows) + decay + 0.25)
+    factors, bias = np.zeros(len(rows)), 0.0
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-(scaled @ weights + bias))) - labels
-        weights -= step * (scaled.T @ error / len(rows) + decay * weights)
+        error = 1 / (1 + np.exp(-(likeness @ factors + bias))) - labels
+        factors -= step * (error / len(rows) + decay * factors)
         bias -= step * error.mean()
+    weights = scaled.T @ factors
     weights *= scale
     return UrlModel(float(bias - has.mean(axis=0) @ weights), weights.tolist())
 
