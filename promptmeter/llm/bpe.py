@@ -9,10 +9,12 @@ the word before it.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -135,6 +137,18 @@ def _runs(text: str) -> list[str]:
     return [text] if SEPARATORS.search(text) else text.split()
 
 
+@contextmanager
+def _no_collection() -> Iterator[None]:
+    """Pause the search for reference cycles: what is learned has none, and each search would visit all that is kept."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class TextEncoder:
     """Encodes texts as the tokenizer does without added begin or end tokens, and decodes ids."""
 
@@ -178,17 +192,17 @@ class TextEncoder:
                                     ((self.added[part],) if part in self.added else self.known[part]))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        runs: set[str] = set()
-        for text in texts:
-            runs.update(_runs(text))
+        split = [_runs(text) for text in texts]
+        runs = set(chain.from_iterable(split))
         if len(self.known) > self.cached:  # what these texts use again is worth keeping
             self.known = {run: self.known[run] for run in runs & self.known.keys()}
         if len(self.ids) > self.cached:
             self.ids.clear()
         self.words.forget(self.cached)
-        self._learn([run for run in runs if run not in self.known])
-        for text in texts:
-            yield list(chain.from_iterable(map(self.known.__getitem__, _runs(text))))
+        with _no_collection():
+            self._learn([run for run in runs if run not in self.known])
+        for own in split:
+            yield list(chain.from_iterable(map(self.known.__getitem__, own)))
 
     def decode(self, ids: list[int]) -> str:
         if self.tokenizer.decoder is None:  # the library then puts a space between tokens
