@@ -139,15 +139,16 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind and the places of all spans."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.fit_numbers(docs))
+    found = pii.find_personal_data(docs, pii.fit_labelers(docs))
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def number(kind: str) -> Column:
-        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(number, pii.PATTERNS), _sha256(listed("base_spans")).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(number, pii.PATTERNS), _sha256(listed("base_spans")).alias("base_sha256"), listed("spans").alias("spans"),
+                        *map(number, pii.KINDS), (F.size("spans") > 0).alias("has_personal_data"))
 
 
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
