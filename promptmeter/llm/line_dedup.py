@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from promptmeter.llm.text import ASCII_SPACE, ascii_lower
 
 
+COMMON_LINES = 1000  # most lines that are sent to every task
+
+
 def line_key(line: Column) -> Column:
     """What two lines must have in common to count as the same: white space at the ends and ASCII case don't matter."""
     return ascii_lower(F.btrim(line, F.lit(ASCII_SPACE)))
@@ -32,8 +35,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     id all keep their lines. A null id is below every other.
 
     The text crosses the network once at most. What is grouped per line is two
-    hashes and an id, counted before it is shuffled, so a line that a large
-    part of all documents share makes no large task.
+    hashes and an id, counted before it is shuffled. Lines with a thousandth of
+    all places or more, of which there are a thousand at most, go to every task,
+    so a line that a large part of all documents share makes no large task.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.split(text, "\n", -1)
@@ -44,14 +48,23 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
                 .where(F.length("_key") >= min_chars)
                 .select("_id", *_hashes(F.col("_key")))
                 .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
-                .where(F.col("_docs") >= min_docs).drop("_docs"))
+                .where(F.col("_docs") >= min_docs).checkpoint())
+    total = frequent.agg(F.sum("_docs")).first()[0] or 0
+    common = F.col("_docs") * COMMON_LINES >= total
+    everywhere = F.broadcast(frequent.where(common).select("_h1", "_h2", F.struct("_keeper").alias("_common")))
+    others = frequent.where(~common).select("_h1", "_h2", F.struct("_keeper").alias("_other"))
 
     places = (docs.select(*row, F.posexplode(lines).alias("_at", "_line"))
               .withColumn("_key", line_key(F.col("_line")))
               .where(F.length("_key") >= min_chars)
               .select("_id", "_text", "_at", *_hashes(F.col("_key"))))
-    dropped = (places.join(frequent, ["_h1", "_h2"])
-               .where(~F.col("_id").eqNullSafe(F.col("_keeper")))
+    # A place that has found its line goes on under a hash of its own, which spreads such places over all tasks.
+    own = F.xxhash64("_id", "_text", "_at")
+    found = (places.join(everywhere, ["_h1", "_h2"], "left")
+             .withColumn("_h1", F.when(F.col("_common").isNull(), F.col("_h1")).otherwise(own))
+             .join(others, ["_h1", "_h2"], "left")
+             .withColumn("_line", F.coalesce("_common", "_other")).where(F.col("_line").isNotNull()))
+    dropped = (found.where(~F.col("_id").eqNullSafe(F.col("_line._keeper")))
                .groupBy("_id", "_text").agg(F.collect_set("_at").alias("_gone")))
 
     joined = docs.withColumns({"_own_id": F.col(id_col), "_own_text": F.xxhash64(text)}).join(

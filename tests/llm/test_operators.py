@@ -116,6 +116,24 @@ def test_shared_lines_stay_in_one_document(spark):
     assert line_dedup.dedup_lines(table(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("common", [line_dedup.COMMON_LINES, 1, 8])
+def test_shared_lines_equal_a_plain_count(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON_LINES", common)
+    rng = random.Random(6)
+    lines = [f"{'A line' if n % 2 else 'ein Satz'} {n} that is shared by some of the pages" for n in range(30)] + ["short", "", "é" * 40]
+    rows = ["\n".join(rng.choice([" ", "", "\t"]) + (lines[0] if rng.random() < 0.3 else rng.choice(lines)) for _ in range(rng.randint(0, 6)))
+            for _ in range(80)]
+    holders = {}
+    key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+    for n, text in enumerate(rows):
+        for line in text.split("\n"):
+            holders.setdefault(key(line), set()).add(n)
+    stays = lambda n, line: len(key(line)) < 40 or len(holders[key(line)]) < 5 or n == max(holders[key(line)])
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(table(spark, rows)).collect()}
+    assert got == {n: "\n".join(line for line in text.split("\n") if stays(n, line)) for n, text in enumerate(rows)}
+
+
+
 @pytest.mark.parametrize("group_docs, hubs", [(512, 16), (5, 1)])  # families in one group, and dealt to several
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_docs, hubs):
     monkeypatch.setattr(near_dups, "GROUP_DOCS", group_docs)
@@ -207,7 +225,7 @@ def test_pattern_spans_equal_a_plain_search(spark):
 
     rows = ODD + texts(8, 300, ["a", "b.c", "@", "@x.y", ".", "_", "+1", "22", "256", "4111 1111 1111 1111", " ", "-", "(", "é", "😀", "10.0.0.1"])
     docs = table(spark, rows, "spans")
-    for row in pii.find_personal_data(docs, pii.fit_numbers(docs)).collect():
+    for row in pii.find_personal_data(docs, pii.fit_labelers(docs)).collect():
         expected = sorted((m.start(), n, m.end(), kind) for n, (kind, pattern) in enumerate(patterns.items())
                           for m in re.finditer(pattern, row["text"] or "") if holds(kind, m[0]))
         assert [(s["start"], s["end"], s["kind"]) for s in row["base_spans"]] == [(a, b, k) for a, _, b, k in expected]
@@ -219,11 +237,11 @@ def test_numbers_side_by_side_are_judged_one_by_one(spark):
     cases = {"212-555-0143 192.168.0.1": ["212-555-0143"], "é 😀 192.168.0.1 212-555-0143": ["212-555-0143"],
              "212-555-0143 212-555-0144": ["212-555-0143", "212-555-0144"], "2024-01-15 212 555 0143": ["2024-01-15", "212 555 0143"],
              "5550143 212-555-0144": ["5550143", "212-555-0144"], "a@b.example +1 212 555 0143, 12345678": ["12345678"],
-             "1-800-555-0143-22": ["1-800-555-0143-22"], "123456": []}
+             "1-800-555-0143-22": ["1-800-555-0143-22"], "123456": [], "ab12345678 12345678cd x-12345678": []}
     docs = spark.createDataFrame([(text,) for text in cases], "_text string")
-    for row in pii._numbers(pii._pattern_spans(docs, "_text"), "_text").collect():
-        assert [n["value"] for n in row["_numbers"]] == cases[row["_text"]]
-        assert all(row["_text"][n["start"]:n["end"]] == n["value"] for n in row["_numbers"])
+    for row in pii._candidates(docs, "_text").collect():
+        assert [n["value"] for n in row["_number"]] == cases[row["_text"]]
+        assert all(row["_text"][n["start"]:n["end"]] == n["value"] for n in row["_number"])
 
 
 def test_labelers_are_weighed_by_agreement():
