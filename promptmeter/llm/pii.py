@@ -293,28 +293,52 @@ def train(examples: list[tuple[int, float, int]], count: int, rounds: int = 500,
     return weights
 
 
-def fit_labelers(docs: DataFrame, text_col: str = "text") -> dict[str, list[float]]:
-    """Learn from all documents which candidates of each kind are personal.
+def personal_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``base`` and ``candidates`` to every row: what the patterns find, and what the labelers are asked about.
 
-    What leaves Spark are counts: one for each kind, set of votes and facts. A
-    kind without candidates gets weights that accept nothing.
+    Both hold ``start``, ``kind`` as a number and ``end``; candidates also the
+    ``votes`` and the ``facts`` for the classifier. Store these columns without
+    the text to learn and decide from one search of the texts.
     """
-    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("_text"))
+    found = _candidates(_pattern_spans(docs.withColumn("_text", F.coalesce(text_col, F.lit(""))), "_text"), "_text")
 
-    def judged(kind: str) -> Column:
+    def judged(kind: str, number: int) -> Column:
         return F.transform(f"_{kind}", lambda s: F.struct(
-            F.lit(kind).alias("kind"), _votes(kind, s).alias("votes"), _facts(kind, s).alias("facts")))
+            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"),
+            _votes(kind, s).alias("votes"), _facts(kind, s).alias("facts")))
+
+    candidates = F.concat(*(judged(kind, len(PATTERNS) + n) for n, kind in enumerate(KINDS)))
+    return found.withColumns({"base": F.col("_base"), "candidates": candidates}).drop("_text", "_base", *(f"_{kind}" for kind in KINDS))
+
 
-    counts = (_candidates(texts, "_text").select(F.inline(F.concat(*map(judged, KINDS))))
-              .groupBy("kind", "votes", "facts").count().orderBy("kind", "votes", "facts").collect())
+def fit_labelers(found: DataFrame) -> dict[str, list[float]]:
+    """Learn from all ``candidates`` which ones of each kind are personal.
+
+    What leaves Spark are counts: one for each kind, set of votes and facts. A
+    kind without candidates gets weights that accept nothing.
+    """
+    counts = (found.select(F.inline("candidates")).groupBy("kind", "votes", "facts").count()
+              .orderBy("kind", "votes", "facts").collect())
     weights = {}
-    for kind, asked in KINDS.items():
-        own = [row for row in counts if row["kind"] == kind]
+    for number, (kind, asked) in enumerate(KINDS.items(), len(PATTERNS)):
+        own = [row for row in counts if row["kind"] == number]
         _, _, chances = estimate([(tuple(row["votes"]), row["count"]) for row in own])
         weights[kind] = train([(row["facts"], chance, row["count"]) for row, chance in zip(own, chances)], len(asked.facts))
     return weights
 
 
+def accept(found: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
+    """Turn ``base`` and ``candidates`` into ``base_spans`` and ``spans``, as ``find_personal_data`` returns them."""
+    kinds = F.array(*map(F.lit, [*PATTERNS, *KINDS]))
+    named = lambda spans: F.transform(spans, lambda s: F.struct(F.get(kinds, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    personal = F.array(*(F.array(*(F.lit(sum(w * x for w, x in zip(weights[kind], _inputs(facts, len(asked.facts)))) > 0)
+                                   for facts in range(1 << len(asked.facts)))) for kind, asked in KINDS.items()))
+    extra = F.transform(F.filter("candidates", lambda s: F.get(F.get(personal, s["kind"] - len(PATTERNS)), s["facts"])),
+                        lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    return (found.withColumns({"base_spans": named(F.col("base")), "spans": named(F.sort_array(F.concat("base", extra)))})
+            .drop("base", "candidates"))
+
+
 def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text_col: str = "text") -> DataFrame:
     """Add ``base_spans`` and ``spans`` to every row: arrays of ``kind``, ``start`` and ``end``.
 
@@ -323,19 +347,7 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]], text_co
     also has what the classifier takes for personal among the candidates:
     ``number``, ``secret``, ``name`` and ``address``. Matches of one kind don't
     overlap; a match that fails its check is dropped. Null and empty texts have
-    none. Input columns of these names are replaced; names starting with ``_``
-    are reserved.
+    none. Input columns of these names are replaced, as are ``base`` and
+    ``candidates``; names starting with ``_`` are reserved.
     """
-    kinds = F.array(*map(F.lit, [*PATTERNS, *KINDS]))
-    named = lambda spans: F.transform(spans, lambda s: F.struct(F.get(kinds, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-
-    def accepted(kind: str, number: int) -> Column:
-        own, count = weights[kind], len(KINDS[kind].facts)
-        personal = F.array(*(F.lit(sum(w * x for w, x in zip(own, _inputs(facts, count))) > 0) for facts in range(1 << count)))
-        return F.transform(F.filter(f"_{kind}", lambda s: F.get(personal, _facts(kind, s))),
-                           lambda s: F.struct(s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end")))
-
-    found = _candidates(_pattern_spans(docs.withColumn("_text", F.coalesce(text_col, F.lit(""))), "_text"), "_text")
-    extra = [accepted(kind, len(PATTERNS) + n) for n, kind in enumerate(KINDS)]
-    return (found.withColumns({"base_spans": named(F.col("_base")), "spans": named(F.sort_array(F.concat("_base", *extra)))})
-            .drop("_text", "_base", *(f"_{kind}" for kind in KINDS)))
+    return accept(personal_candidates(docs, text_col), weights)

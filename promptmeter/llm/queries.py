@@ -139,7 +139,8 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind and the places of all spans."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.fit_labelers(docs))
+    judged = pii.personal_candidates(docs).drop("text").checkpoint()
+    found = pii.accept(judged, pii.fit_labelers(judged))
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

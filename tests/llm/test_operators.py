@@ -225,7 +225,7 @@ def test_pattern_spans_equal_a_plain_search(spark):
 
     rows = ODD + texts(8, 300, ["a", "b.c", "@", "@x.y", ".", "_", "+1", "22", "256", "4111 1111 1111 1111", " ", "-", "(", "é", "😀", "10.0.0.1"])
     docs = table(spark, rows, "spans")
-    for row in pii.find_personal_data(docs, pii.fit_labelers(docs)).collect():
+    for row in pii.find_personal_data(docs, pii.fit_labelers(pii.personal_candidates(docs))).collect():
         expected = sorted((m.start(), n, m.end(), kind) for n, (kind, pattern) in enumerate(patterns.items())
                           for m in re.finditer(pattern, row["text"] or "") if holds(kind, m[0]))
         assert [(s["start"], s["end"], s["kind"]) for s in row["base_spans"]] == [(a, b, k) for a, _, b, k in expected]

@@ -35,7 +35,7 @@ def _documents():
 
 def test_recall_by_kind_and_clean_texts(spark):
     docs = spark.createDataFrame(_documents(), "id int, kind string, text string, value string")
-    found = pii.find_personal_data(docs, pii.fit_labelers(docs)).collect()
+    found = pii.find_personal_data(docs, pii.fit_labelers(pii.personal_candidates(docs))).collect()
     for kind in pii.KINDS:
         own = [row for row in found if row["kind"] == kind]
         hits = [row for row in own if (kind, row["value"]) in {(s["kind"], row["text"][s["start"]:s["end"]]) for s in row["spans"]}]
