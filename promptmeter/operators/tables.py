@@ -198,6 +198,16 @@ KIND_TABLES = {
 }
 
 
+# The event kind that each of these tables holds.
+TABLE_KINDS = {
+    "user_prompts": config.USER_PROMPT,
+    "api_requests": config.API_REQUEST,
+    "tool_decisions": config.TOOL_DECISION,
+    "tool_results": config.TOOL_RESULT,
+    "api_errors": config.API_ERROR,
+}
+
+
 def pseudonymous_user_ids(employees: DataFrame) -> DataFrame:
     """Directory rows plus ``user_id``: unsalted SHA-256 hex of the email bytes as stored."""
     return employees.select(*schemas.EMPLOYEE_COLUMNS, F.sha2(F.col("email"), 256).alias("user_id"))

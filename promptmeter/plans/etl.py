@@ -35,6 +35,8 @@ def parse_once(spark: SparkSession, batches: DataFrame, prefix: str = config.BOD
     """Unnest and parse every log event once into a staging table; return it read back.
 
     Well-formed rows keep the flat columns; rejects keep their raw message.
+    The copy is partitioned by ``part``, the table that holds an event's own
+    fields, so that each of these tables and the rejects read their part only.
     """
     parsed = ingest.parse_batches(batches)
     rejected = F.col("reject_reason").isNotNull()
@@ -42,9 +44,13 @@ def parse_once(spark: SparkSession, batches: DataFrame, prefix: str = config.BOD
         *ingest.flat_projection(prefix),
         F.when(rejected, F.col("message")).alias("message"),
         "reject_reason")
+    part = F.when(F.col("reject_reason").isNotNull(), REJECTS)
+    for name, kind in tables.TABLE_KINDS.items():
+        part = part.when(F.col("body") == ingest.body_of(kind, prefix), name)
+    staged = staged.withColumn("part", part.otherwise("other"))
     path = session.work_dir(spark, "etl-staging")
-    staged.write.parquet(path)
-    return spark.read.parquet(path)
+    staged.write.partitionBy("part").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def build_all(flat: DataFrame, employees: DataFrame, prefix: str = config.BODY_PREFIX) -> dict[str, DataFrame]:
@@ -74,14 +80,16 @@ def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, targe
     """
     session.prepare(spark)
     parsed = parse_once(spark, batches, prefix)
-    rejects = (parsed.where(F.col("reject_reason").isNotNull())
+    rejects = (parsed.where(F.col("part") == REJECTS)
                .select("log_id", "log_ts", "message", F.col("reject_reason").alias("reason")))
     if strict:
         n = rejects.count()
         if n:
             raise RejectedEventsError(n)
-    flat = parsed.where(F.col("reject_reason").isNull()).select(*schemas.FLAT_COLUMNS)
+    flat = parsed.where(F.col("part") != REJECTS).select(*schemas.FLAT_COLUMNS)
     built = build_all(flat, employees, prefix)
+    for name, build in tables.KIND_TABLES.items():
+        built[name] = build(parsed.where(F.col("part") == name), prefix)
     built["events"] = tables.build_events(flat, rows_per_task)
     built[REJECTS] = rejects
     return write_tables(spark, built, target)

@@ -1,7 +1,13 @@
 """Batch ingest counts and the users merge against the table queries."""
 
+import pytest
+
 from promptmeter import jobs, session
+from promptmeter.__main__ import main
 from promptmeter.operators import ingest
+from promptmeter.operators.filters import Filters
+from promptmeter.plans import models, trends, users
+from promptmeter.plans.etl import parse_once, run_etl
 from promptmeter.plans.users_merge import UsersTable, increments, merge_increments
 from promptmeter.plans.warehouse import Warehouse
 
@@ -19,8 +25,6 @@ def test_etl_counts_equal_the_table_queries(spark, sf001):
 
 
 def test_stored_warehouse_answers_like_the_raw_feed(spark, sf001):
-    from promptmeter.plans import models, trends, users
-    from promptmeter.plans.etl import run_etl
     raw = Warehouse.from_source(spark, sf001)
     root = session.work_dir(spark, "stored")
     run_etl(spark, raw.batches, raw.employees, root)
@@ -41,3 +45,30 @@ def test_users_merge_is_order_free_and_idempotent(spark, sf0001):
     first = _sorted(table.users(raw.employees))
     table.merge(ingest.flat_from_batches(parts[1]))
     assert _sorted(table.users(raw.employees)) == first == _sorted(raw.users)
+
+
+def test_reports_over_stored_tables_take_filters(spark, sf0001, tmp_path, capsys):
+    raw = Warehouse.from_source(spark, sf0001)
+    target = session.work_dir(spark, "reports")
+    run_etl(spark, raw.batches, raw.employees, target)
+    days = ["--start", "2026-02-10", "--end", "2026-02-12"]
+    main(["--warehouse", target, "--report", "daily_activity", *days, "--out", str(tmp_path / "days")])
+    expected = trends.daily_activity(raw.events, Filters("2026-02-10", "2026-02-12"))
+    assert _sorted(spark.read.parquet(str(tmp_path / "days"))) == _sorted(expected)
+
+    model = models.model_scorecard(raw.calls).first()["model"]
+    main(["--warehouse", target, "--report", "model_scorecard", "--model", model, "--out", str(tmp_path / "models")])
+    assert [row["model"] for row in spark.read.parquet(str(tmp_path / "models")).collect()] == [model]
+
+    for wrong in (["--report", "daily_activity", "--start", "2026-02-12", "--end", "2026-02-10"], ["--report", "no_such_report"],
+                  ["--sql", "SELECT 1", "--report", "daily_activity"], ["--sql", "SELECT 1", "--model", "m"], []):
+        with pytest.raises(SystemExit):
+            main(["--warehouse", target, *wrong])
+
+
+def test_each_table_reads_its_part_of_the_staging_copy(spark, sf0001):
+    parsed = parse_once(spark, Warehouse.from_source(spark, sf0001).batches)
+    requests = parsed.where("part = 'api_requests'")
+    assert 0 < len(requests.inputFiles()) and requests.count() == parsed.where("body LIKE '%api_request'").count()
+    plan = requests._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
