@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from promptmeter import config
 
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+# Stands for the minute of log events without a time; far before any timestamp.
+NO_MINUTE = -2**40
 
 
 def iso_millis(ts: Column) -> Column:
@@ -39,32 +41,44 @@ def encode_messages(flat: DataFrame) -> DataFrame:
 
 
 def distinct_log_events(log_events: DataFrame) -> DataFrame:
-    """One log event per log id (the earliest envelope time, then the smallest message)."""
+    """One log event per log id (the earliest envelope time, then the smallest message).
+
+    Messages are dealt out by log id before they are compared: copies are rare,
+    so looking for them in each part of the feed first would only sort all of it once more.
+    """
     first = F.min(F.struct("log_ts", "message"))
-    return (log_events.groupBy("log_id").agg(first.alias("_f"))
+    return (log_events.repartition("log_id").groupBy("log_id").agg(first.alias("_f"))
             .select("log_id", F.col("_f.log_ts").alias("log_ts"), F.col("_f.message").alias("message")))
 
 
+def _collected(numbered: DataFrame, within: str) -> DataFrame:
+    """Each batch's events as an array sorted by (timestamp, id); ``within`` tells apart batches of equal number."""
+    event = F.struct(F.col("ms").alias("timestamp"), F.col("log_id").alias("id"), F.col("message").alias("message"))
+    return numbered.groupBy(within, "_batch").agg(F.array_sort(F.collect_list(event)).alias("_ev")).select("_ev")
+
+
 def pack_log_batches(log_events: DataFrame, max_events: int = config.MAX_EVENTS_PER_BATCH) -> DataFrame:
     """Group log events into batches of at most ``max_events`` that follow each other in time within one UTC hour.
 
     Events are numbered minute by minute, each minute going on from the
     number of events before it in its hour, so the busiest hour is numbered by
-    many tasks. Each batch's events are sorted by (timestamp, id), and the
-    batch carries the UTC date of its first event.
+    many tasks. A batch within one minute is put together where that minute was
+    numbered; only the events of batches that span minutes are moved again.
+    Each batch's events are sorted by (timestamp, id), and the batch carries
+    the UTC date of its first event.
     """
-    ev = log_events.select("log_id", "message", F.unix_millis("log_ts").alias("ms"),
-                           F.date_trunc("hour", "log_ts").alias("_hour"), F.date_trunc("minute", "log_ts").alias("_minute"))
+    ms = F.unix_millis("log_ts")
+    ev = log_events.select("log_id", "message", ms.alias("ms"), F.coalesce(F.floor(ms / 60_000), F.lit(NO_MINUTE)).alias("_minute"))
+    hour = F.floor(F.col("_minute") / 60).alias("_hour")
     earlier = Window.partitionBy("_hour").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (ev.groupBy("_hour", "_minute").agg(F.count(F.lit(1)).alias("_n"))
-               .select(F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    minutes = (ev.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n")).select("_minute", hour, "_n")
+               .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
     place = F.row_number().over(Window.partitionBy("_minute").orderBy("ms", "log_id")) - 1
-    numbered = (ev.join(minutes, F.col("_minute").eqNullSafe(F.col("_m")))
-                .withColumn("_batch", F.floor((F.col("_before") + place) / max_events)))
-    grouped = numbered.groupBy("_hour", "_batch").agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("ms").alias("timestamp"), F.col("log_id").alias("id"), F.col("message").alias("message"))))
-        .alias("_ev"))
+    numbered = (ev.withColumn("_place", place).join(minutes, "_minute")
+                .withColumn("_batch", F.floor((F.col("_before") + F.col("_place")) / max_events)))
+    start = F.col("_batch") * max_events
+    in_one_minute = (start >= F.col("_before")) & (start + max_events <= F.col("_before") + F.col("_n"))
+    grouped = _collected(numbered.where(in_one_minute), "_minute").unionByName(_collected(numbered.where(~in_one_minute), "_hour"))
     events = F.transform("_ev", lambda e: F.struct(
         e["id"].alias("id"), e["timestamp"].alias("timestamp"), e["message"].alias("message")))
     first_day = F.to_date(F.timestamp_millis(F.col("_ev")[0]["timestamp"]))

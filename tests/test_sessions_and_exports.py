@@ -14,6 +14,7 @@ from promptmeter.operators import encode, ingest
 from promptmeter.operators.sessionize import gap_sessions
 from promptmeter.plans import export
 from promptmeter.plans.warehouse import Warehouse
+from promptmeter.sources import read_log_batches, storage
 from tests import builders as b
 
 
@@ -151,6 +152,22 @@ def test_batches_follow_each_other_in_time(spark, sf0001):
     assert sum(len(keys) for batches in hours.values() for keys in batches) == distinct.count()
 
 
+def test_messages_are_not_sorted_before_they_are_dealt_out(spark, sf0001):
+    plan = jobs.pack_log_batches(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    reading = re.findall(r"Exchange(?:(?!Exchange)[\s\S])*?FileScan", plan)
+    assert reading and not any("Sort" in part for part in reading)
+
+
+def test_packing_fills_batches_across_minutes_and_keeps_events_without_a_time(spark):
+    # made-up log events: 7 in one minute, 25 in the next, 4 in the next hour, 3 without a time
+    times = [0] * 7 + [60_000] * 25 + [3_600_000] * 4 + [None] * 3
+    rows = [(f"e{i:02}", ms, "{}") for i, ms in enumerate(times)]
+    events = spark.createDataFrame(rows, "log_id string, ms long, message string").select("log_id", F.timestamp_millis("ms").alias("log_ts"), "message")
+    packed = sorted([e["id"] for e in r["logEvents"]] for r in encode.pack_log_batches(events).collect())
+    ids = [r[0] for r in rows]
+    assert packed == [ids[:10], ids[10:20], ids[20:30], ids[30:32], ids[32:36], ids[36:]]
+
+
 def test_events_clustered_by_day_are_still_distinct(spark, sf0001):
     from promptmeter.operators import tables
     wh = Warehouse.from_source(spark, sf0001)
