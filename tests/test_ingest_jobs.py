@@ -72,3 +72,10 @@ def test_each_table_reads_its_part_of_the_staging_copy(spark, sf0001):
     assert 0 < len(requests.inputFiles()) and requests.count() == parsed.where("body LIKE '%api_request'").count()
     plan = requests._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan
+
+
+def test_a_write_to_a_few_folders_does_not_sort_its_rows(spark):
+    session.prepare(spark)
+    spark.sql("CREATE TABLE IF NOT EXISTS folders_without_sort (body STRING, part STRING) USING parquet PARTITIONED BY (part)")
+    plan = spark.sql("EXPLAIN INSERT INTO folders_without_sort SELECT 'b' || id, 'p' || (id % 7) FROM range(100)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
