@@ -2,7 +2,9 @@
 
 ``export_log_batches`` writes telemetry as JSON Lines batches and proves the
 round trip with an order-independent fingerprint of the parsed content, so
-the check is one aggregate over each side rather than a row-by-row diff.
+the check is one aggregate over each side rather than a row-by-row diff. What
+is exported is encoded and chosen once, into a working copy that both the packing
+and the check read.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmeter import session
 from promptmeter.operators import encode, ingest
 from promptmeter.sources import (
     storage,
@@ -24,9 +27,11 @@ class RoundTripError(AssertionError):
     """The written files do not read back to the exported content."""
 
 
-def batches_for_export(flat: DataFrame) -> DataFrame:
-    """Encode flat rows, keep one log event per log id, and pack them into batches."""
-    return encode.pack_log_batches(encode.distinct_log_events(encode.encode_messages(flat)))
+def stage_log_events(spark: SparkSession, flat: DataFrame) -> DataFrame:
+    """Encode flat rows and keep one log event per log id, as a working copy under the shared checkpoint folder."""
+    path = session.work_dir(spark, "export-staging")
+    encode.distinct_log_events(encode.encode_messages(flat)).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def export_log_batches(spark: SparkSession, flat: DataFrame, path: str, verify: bool = True) -> DataFrame:
@@ -36,12 +41,12 @@ def export_log_batches(spark: SparkSession, flat: DataFrame, path: str, verify:
     current export, so a rerun replaces the earlier one for every reader.
     """
     out = storage.new_run(path)
-    write_log_batches_jsonl(batches_for_export(flat), out)
+    chosen = stage_log_events(spark, flat)
+    write_log_batches_jsonl(encode.pack_log_batches(chosen), out)
     back = read_back_log_batches_jsonl(spark, out)
     if verify:
-        chosen = ingest.flat_events(encode.distinct_log_events(encode.encode_messages(flat)))
         got = ingest.flat_events(ingest.explode_log_events(back))
-        a = encode.fingerprint(chosen, encode.flat_content()).collect()[0]
+        a = encode.fingerprint(ingest.flat_events(chosen), encode.flat_content()).collect()[0]
         b = encode.fingerprint(got, encode.flat_content()).collect()[0]
         if tuple(a) != tuple(b):
             raise RoundTripError(f"exported {tuple(a)} but read back {tuple(b)}")

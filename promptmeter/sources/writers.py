@@ -23,10 +23,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def write_log_batches_jsonl(batches: DataFrame, path: str) -> None:
-    """Write batches as JSON Lines with the source field names."""
+    """Write batches as gzipped JSON Lines with the source field names.
+
+    Messages repeat their keys, so plain text would be about ten times as large.
+    """
     cols = schemas.LOG_BATCH.fieldNames()
     (batches.select(*cols).write.mode("errorifexists")
-     .option("ignoreNullFields", False).json(path))
+     .option("ignoreNullFields", False).option("compression", "gzip").json(path))
 
 
 def read_back_log_batches_jsonl(spark: SparkSession, path: str) -> DataFrame:

@@ -97,6 +97,15 @@ def test_exported_batches_obey_the_packing_laws_and_round_trip(spark, sf0001):
         "log_id").distinct().count()
 
 
+def test_exports_are_compressed_and_read_back_by_the_feed_reader(spark, sf0001):
+    root = session.work_dir(spark, "compressed")
+    back = export.export_log_batches(spark, Warehouse.from_source(spark, sf0001).flat, root)
+    files = back.inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)
+    again = read_log_batches(spark, storage.latest_run(spark, root), fmt="json")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, back.collect()))
+
+
 def test_employee_csv_round_trip_keeps_awkward_values(spark):
     # made-up directory rows with commas, quotes, line breaks, spaces and non-ASCII letters
     rows = [("a@x.example", 'Ann "The" Smith, Jr.', "Web", None, "Norway"),
