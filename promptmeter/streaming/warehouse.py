@@ -160,7 +160,7 @@ class IncrementalWarehouse:
         if "resources" in self.derived:
             storage.overwrite_partitions(tables.build_resources(flat).select("*", tag), self.path("resources"), "_batch")
 
-        new_events = tables.build_events(flat)
+        new_events = self._staged(tables.build_events(flat), "events", batch_id)
         days = [r[0] for r in new_events.select("event_date").distinct().collect()]
         self._merge(new_events, "events", schemas.EVENT_COLUMNS, days)
 
@@ -182,6 +182,12 @@ class IncrementalWarehouse:
         if "gap_sessions" in self.derived:
             self._refresh_gap_sessions(new_events, batch_id)
 
+    def _staged(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``df`` as a working copy of this micro-batch, for frames that several steps read: each would build them again."""
+        path = self.path(f"_staging/{name}/{batch_id}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _merge(self, new: DataFrame, name: str, keys, days: list) -> None:
         """Append rows of ``new`` not already stored (null-safe on ``keys``), reading only ``days``."""
         new = new.dropDuplicates(list(keys)) if tuple(keys) == ("log_id",) else new
@@ -271,16 +277,19 @@ class IncrementalWarehouse:
                             F.greatest(F.coalesce("s_hi", "hi"), "hi").alias("hi")))
         else:
             hit, span = None, touched
+        span = self._staged(span, "spans", batch_id)
         bounds = span.agg(F.to_date(F.min("lo")), F.to_date(F.max("hi"))).collect()[0]
         if bounds[0] is None:
             return
         ev = self.events().where(F.col("event_date").between(bounds[0], bounds[1]))
         ev = ev.join(span, "user_id").where(F.col("event_ts").between(F.col("lo"), F.col("hi")))
-        fresh = gap_sessions(ev.select(*schemas.EVENT_COLUMNS), self.gap_minutes)
+        ev = self._staged(ev.select(*schemas.EVENT_COLUMNS), "span_events", batch_id)
+        fresh = gap_sessions(ev, self.gap_minutes)
         fresh = fresh.withColumn("_day", F.to_date("start_ts"))
         if stored is None:
             storage.overwrite_partitions(fresh, self.path("gap_sessions"), "_day")
             return
+        fresh = self._staged(fresh, "new_sessions", batch_id)
         day_rows = fresh.select("_day").union(hit.select(F.to_date("start_ts").alias("_day"))).distinct()
         rewrite_days = [r[0] for r in day_rows.collect()]
         keep = (stored.where(F.col("_day").isin(rewrite_days))

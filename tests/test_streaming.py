@@ -11,7 +11,7 @@ from promptmeter import jobs, schemas, session
 from promptmeter.plans import usage
 from promptmeter.plans.warehouse import TABLES, Warehouse
 from promptmeter.sources import read_log_batches
-from promptmeter.streaming import source
+from promptmeter.streaming import source, warehouse
 from promptmeter.streaming.warehouse import DERIVED, DIMENSIONS, IncrementalWarehouse, run
 from tests import builders
 
@@ -123,3 +123,19 @@ def test_a_late_event_merges_sessions_across_midnight(spark):
         wh.process(read_log_batches(spark, os.path.join(src, "log_batches.parquet")), n)
     rows = wh.result("gap_sessions").select(F.col("start_ts").cast("string"), F.col("end_ts").cast("string"), "events").collect()
     assert [tuple(r) for r in rows] == [("2026-02-02 23:30:00", "2026-02-03 00:20:00", 3)]
+
+
+def test_a_micro_batch_builds_its_sessions_once(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(start):
+        built.add(1)
+        return start
+
+    counted = F.udf(count, "timestamp").asNondeterministic()
+    build = warehouse.gap_sessions
+    monkeypatch.setattr(warehouse, "gap_sessions", lambda *given: build(*given).withColumn("start_ts", counted("start_ts")))
+    wh = IncrementalWarehouse(spark, session.work_dir(spark, "built-once"), derived=("gap_sessions",))
+    for n, ts in enumerate(("2026-02-02T10:00:00.000Z", "2026-02-02T12:00:00.000Z")):
+        wh.process(spark.createDataFrame([builders.batch([builders.prompt(f"p{n}", ts)])], schemas.LOG_BATCH), n)
+    assert built.value == wh.result("gap_sessions").count() == 2
