@@ -72,7 +72,7 @@ def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 def run_etl(spark: SparkSession, batches: DataFrame, employees: DataFrame, target: str,
             strict: bool = False, prefix: str = config.BODY_PREFIX,
-            rows_per_task: int = 2_000_000) -> DataFrame:
+            rows_per_task: int = 250_000) -> DataFrame:
     """Write the nine tables and the rejects as a new run under ``target``; return ``table, rows``.
 
     The run becomes visible to ``Warehouse.read(target)`` only once all ten

@@ -183,3 +183,15 @@ def test_events_clustered_by_day_are_still_distinct(spark, sf0001):
     a = sorted(map(tuple, tables.build_events(wh.flat).collect()), key=repr)
     c = sorted(map(tuple, tables.build_events(wh.flat, rows_per_task=5).collect()), key=repr)
     assert a == c
+
+
+def test_clustered_events_spread_many_short_days_evenly(spark):
+    from promptmeter.operators import tables
+    day = F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % 60).cast("int"))
+    flat = spark.range(6000).select(
+        F.col("id").cast("string").alias("log_id"), F.lit("s").alias("session_id"), F.lit("u").alias("user_id"),
+        day.cast("timestamp").alias("event_ts"), F.lit("user_prompt").alias("event_name"),
+        F.lit("1.0").alias("scope_version"), day.alias("event_date"))
+    parts = tables.build_events(flat, rows_per_task=200).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 6000
+    assert max(r["count"] for r in parts) <= 400
