@@ -2,15 +2,15 @@
 
 A new activity session starts at a user's first event and at every event
 more than ``gap`` after the previous one. A plain window partitioned by user
-would send all of a heavy user's events to one task; instead events are cut
-into (user, time bucket) slices:
+would send all of a heavy user's events to one task; instead events are first
+reduced to (user, time bucket) slices, no wider than the gap:
 
-1. inside a slice, ``lag`` finds each event's predecessor;
-2. the first event of a slice takes the last time of the user's previous
-   non-empty slice, found by a window over the per-slice summary (one row per
-   user and bucket, bounded by the time span, not by the event count);
-3. session numbers are a per-slice running count of starts plus the starts of
-   all earlier slices (again from the summary).
+1. no session can start inside a slice after its first event, so a slice
+   belongs to one session as a whole;
+2. a window over the slices (one row per user and bucket, bounded by the time
+   span, not by the event count) compares each slice's first time with the last
+   time of the user's previous one and numbers the sessions;
+3. the slices' counts, kept per client session, are summed up by session.
 
 The result equals the single-window definition for any bucket width.
 """
@@ -30,29 +30,18 @@ BUCKET_MS = 60_000
 def gap_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """``user_id, start_ts, end_ts, events, client_sessions`` per activity session."""
     gap_ms = gap_minutes * 60_000
-    ev = (events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-          .select("user_id", "session_id", "event_ts", "log_id",
-                  F.unix_millis("event_ts").alias("_ms"))
-          .withColumn("_bucket", F.floor(F.col("_ms") / F.lit(bucket_ms))))
-    in_slice = Window.partitionBy("user_id", "_bucket").orderBy("_ms", "log_id")
-    ev = ev.withColumn("_prev", F.lag("_ms").over(in_slice))
-
-    slices = ev.groupBy("user_id", "_bucket").agg(F.max("_ms").alias("_last"))
+    width = max(1, min(bucket_ms, gap_ms))
+    by_client = (events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+                 .groupBy("user_id", F.floor(F.unix_millis("event_ts") / F.lit(width)).alias("_bucket"), "session_id")
+                 .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"), F.count(F.lit(1)).alias("_n")))
+
+    slices = by_client.groupBy("user_id", "_bucket").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     by_user = Window.partitionBy("user_id").orderBy("_bucket")
-    slices = slices.withColumn("_carry", F.lag("_last").over(by_user)).drop("_last")
-
-    ev = ev.join(slices, ["user_id", "_bucket"], "inner")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    ev = ev.withColumn("_start", (prev.isNull() | ((F.col("_ms") - prev) > gap_ms)).cast("long"))
-    ev = ev.withColumn("_local", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-
-    starts = ev.groupBy("user_id", "_bucket").agg(F.sum("_start").alias("_n"))
-    starts = starts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ev = ev.join(starts.select("user_id", "_bucket", "_offset"), ["user_id", "_bucket"], "inner")
-    ev = ev.withColumn("_session", F.col("_offset") + F.col("_local"))
-
-    return ev.groupBy("user_id", "_session").agg(
-        F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("client_sessions"),
+    pause = F.unix_millis("_first") - F.unix_millis(F.lag("_last").over(by_user))
+    slices = slices.withColumn("_start", F.coalesce(pause > gap_ms, F.lit(True)).cast("long"))
+    slices = slices.select("user_id", "_bucket", F.sum("_start").over(by_user).alias("_session"))
+
+    return by_client.join(slices, ["user_id", "_bucket"]).groupBy("user_id", "_session").agg(
+        F.min("_first").alias("start_ts"), F.max("_last").alias("end_ts"),
+        F.sum("_n").alias("events"), F.count_distinct("session_id").alias("client_sessions"),
     ).select("user_id", "start_ts", "end_ts", "events", "client_sessions")

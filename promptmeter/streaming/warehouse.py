@@ -138,7 +138,12 @@ class IncrementalWarehouse:
     # -- one micro-batch -------------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_batches(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # The JVM never compiles a method of more than 8,000 bytes; with this limit Spark splits such steps up.
+        batch.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+        parsed = ingest.parse_batches(batch)
+        # Only rejects keep their raw message, which would take about half of the copy.
+        parsed = parsed.withColumn("message", F.when(F.col("reject_reason").isNotNull(), F.col("message")))
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._apply(parsed, batch_id)
         finally:
@@ -148,11 +153,7 @@ class IncrementalWarehouse:
         tag = F.lit(batch_id).cast("long").alias("_batch")
         storage.overwrite_partitions(ingest.rejected(parsed).select("*", tag), self.path("rejects"), "_batch")
         flat = ingest.well_formed(parsed, self.prefix)
-        kinds = None
-        for name, build in tables.KIND_TABLES.items():
-            rows = build(flat, self.prefix).withColumn("_kind", F.lit(name))
-            kinds = rows if kinds is None else kinds.unionByName(rows, allowMissingColumns=True)
-        storage.overwrite_partitions(kinds.select("*", tag).sortWithinPartitions("_kind"),
+        storage.overwrite_partitions(tables.build_kinds(flat, self.prefix).select("*", tag).sortWithinPartitions("_kind"),
                                      self.path("kinds"), "_batch")
 
         if "sessions" in self.derived:
@@ -283,7 +284,7 @@ class IncrementalWarehouse:
             return
         ev = self.events().where(F.col("event_date").between(bounds[0], bounds[1]))
         ev = ev.join(span, "user_id").where(F.col("event_ts").between(F.col("lo"), F.col("hi")))
-        ev = self._staged(ev.select(*schemas.EVENT_COLUMNS), "span_events", batch_id)
+        ev = self._staged(ev.select("user_id", "session_id", "event_ts"), "span_events", batch_id)
         fresh = gap_sessions(ev, self.gap_minutes)
         fresh = fresh.withColumn("_day", F.to_date("start_ts"))
         if stored is None:

@@ -55,6 +55,14 @@ def test_gap_sessions_match_a_single_pass_over_each_user(spark, bucket_ms):
     assert [n for _, n in edge] == [2, 2]
 
 
+def test_gap_sessions_reduce_events_before_ordering_them(spark):
+    events = spark.range(10).select(F.col("id").cast("string").alias("log_id"), F.lit("s").alias("session_id"),
+                                    F.lit("u").alias("user_id"), F.timestamp_seconds("id").alias("event_ts"))
+    plan = gap_sessions(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan
+    assert not re.search(r"Window(?:(?!Aggregate)[\s\S])*?Range \(", plan)
+
+
 def test_retry_links_error_to_next_request_before_next_prompt(spark):
     evs = [b.prompt("p1", "2026-02-02T10:00:00.000Z"),
            b.error("e1", "2026-02-02T10:00:01.000Z"),

@@ -139,3 +139,17 @@ def test_a_micro_batch_builds_its_sessions_once(spark, monkeypatch):
     for n, ts in enumerate(("2026-02-02T10:00:00.000Z", "2026-02-02T12:00:00.000Z")):
         wh.process(spark.createDataFrame([builders.batch([builders.prompt(f"p{n}", ts)])], schemas.LOG_BATCH), n)
     assert built.value == wh.result("gap_sessions").count() == 2
+
+
+def test_one_scan_gives_the_rows_of_each_kind_table(spark, sf0001):
+    from promptmeter.operators import tables
+    flat = Warehouse.from_source(spark, sf0001).flat
+    kinds = tables.build_kinds(flat).persist()
+    for name, build in tables.KIND_TABLES.items():
+        expected = build(flat)
+        own = kinds.where(F.col("_kind") == name)
+        assert own.select(*expected.columns).dtypes == expected.dtypes
+        _same(own.select(*expected.columns), expected)
+        others = [c for c in kinds.columns if c not in (*expected.columns, "_kind")]
+        assert own.dropna("all", subset=others).count() == 0
+    kinds.unpersist()
